@@ -25,3 +25,29 @@ def list_leads(spark: SparkSession, location: str, start: str = REPORT_FROM, end
 def reclassify_leads(spark: SparkSession, location: str) -> DataFrame:
     """Stored leads with their channel under today's UTM rules."""
     return op.reclassify_leads(_tables(spark, location).leads)
+
+
+def ingest_lead_posts(spark: SparkSession, location: str) -> DataFrame:
+    """Lead form posts that become new leads, normalised, classified and keyed."""
+    t = _tables(spark, location)
+    parsed = op.parse_lead_posts(t.lead_posts)
+    return op.new_leads(parsed, op.lead_post_outcomes(parsed, t.leads))
+
+
+def lead_post_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """What happened to each lead form post: new, deduped or rejected."""
+    t = _tables(spark, location)
+    return op.lead_post_outcomes(op.parse_lead_posts(t.lead_posts), t.leads).drop("reason")
+
+
+def patch_leads(spark: SparkSession, location: str) -> DataFrame:
+    """Every lead's status and revenue after the admin patch requests."""
+    t = _tables(spark, location)
+    return op.patch_leads(t.leads, op.lead_patches(t.change_requests, t.leads)).select(
+        "id", "status", "revenue")
+
+
+def delete_leads(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of each admin request to delete a lead."""
+    t = _tables(spark, location)
+    return op.delete_lead_outcomes(t.change_requests, t.leads)
