@@ -38,3 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A path below the checkpoint root, for one job's state or output."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the shared checkpoint folder when the
+    context has no checkpoint directory yet."""
+    sc = spark.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
