@@ -2,7 +2,7 @@
 
 import pytest
 
-from candyfloss.plans import campaigns, leads, overview, reference_sql, sales
+from candyfloss.plans import campaigns, leads, overview, reference_sql, reports, sales
 
 from oracle import assert_same_rows, duckdb_rows
 
@@ -31,6 +31,7 @@ CASES = [
     ("list_reports", sales.list_reports, True),
     ("list_leads", leads.list_leads, True),
     ("reclassify_leads", leads.reclassify_leads, False),
+    ("monthly_analysis", reports.monthly_analysis, False),
 ]
 
 
@@ -41,3 +42,11 @@ def test_query_matches_sql(spark, request, data, name, fn, ordered):
     got = fn(spark, location).collect()
     want = duckdb_rows(location, reference_sql(name))
     assert_same_rows(got, want, ordered=ordered)
+
+
+def test_validate_tables_matches_sql(spark, odd, medium):
+    from candyfloss.plans import validation
+    for location in (medium, odd):
+        got = validation.validate_tables(spark, location).collect()
+        want = duckdb_rows(location, reference_sql("validate_tables"))
+        assert_same_rows(got, want)
