@@ -48,12 +48,14 @@ def instant_in_range(c: Column, start, end) -> Column:
 
 
 def channel_spend(daily: DataFrame, campaigns: DataFrame, channels: DataFrame,
-                  start=None, end=None, by_month: bool = False) -> DataFrame:
+                  start=None, end=None, by_month: bool = False,
+                  pre_aggregate: bool = True) -> DataFrame:
     """Spend, clicks and impressions per channel code (and month) in a date range.
 
     Every campaign status counts.  The daily table is first reduced to one row
     per campaign (and month) with a partial aggregate, so the joins to the two
-    dimensions see at most one row per campaign instead of one per day.
+    dimensions see at most one row per campaign instead of one per day.  A
+    stream allows a single aggregation, so ``pre_aggregate=False`` joins first.
     """
     d = daily
     if start is not None or end is not None:
@@ -66,7 +68,7 @@ def channel_spend(daily: DataFrame, campaigns: DataFrame, channels: DataFrame,
         F.sum("cost").alias("spend"),
         F.sum("clicks").alias("clicks"),
         F.sum("impressions").alias("impressions"),
-    )
+    ) if pre_aggregate else d.select(*keys, F.col("cost").alias("spend"), "clicks", "impressions")
     with_code = (
         per_campaign
         .join(campaigns.select(F.col("id").alias("campaign_id"), "channel_id"), "campaign_id")
@@ -127,9 +129,16 @@ def channel_overview(daily: DataFrame, leads: DataFrame, campaigns: DataFrame,
     label for ``__none__``, else the code itself.  Ordered by spend, then leads,
     descending, then by code.
     """
-    keys = (["month"] if by_month else []) + ["channel_code"]
     spend = channel_spend(daily, campaigns, channels, start, end, by_month)
     lead_counts = channel_leads(leads, start, end, by_month)
+    return overview_from_parts(spend, lead_counts, channels, by_month)
+
+
+def overview_from_parts(spend: DataFrame, lead_counts: DataFrame, channels: DataFrame,
+                        by_month: bool = False) -> DataFrame:
+    """The overview from spend per channel and lead counts per channel (as
+    produced by ``channel_spend`` and ``channel_leads``)."""
+    keys = (["month"] if by_month else []) + ["channel_code"]
     merged = spend.join(lead_counts, keys, "full_outer")
     names = channels.select(F.col("code").alias("channel_code"), F.col("name").alias("dim_name"))
     named = merged.join(names, "channel_code", "left")
