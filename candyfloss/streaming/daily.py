@@ -26,7 +26,9 @@ from candyfloss.sources.tables import load_table
 from candyfloss.streaming.common import final_state, run_versioned, stream_table, work_folder
 
 ENVELOPE = ["origin", "id", "arrival", "kind", "campaign_id", "target_date", "request_key", "body"]
-IDENTITY = ["origin", "origin_id", "_line", "kind"]
+# A write is identified by where it came from and the key it writes: summed
+# social-ads rows of different dates in one payload can share a line position.
+IDENTITY = ["origin", "origin_id", "_line", "kind", "campaign_id", "date"]
 
 
 def _envelope(df: DataFrame, origin: str, id_col: str, arrival: str, kind: str) -> DataFrame:

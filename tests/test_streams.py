@@ -48,14 +48,6 @@ def _land(pieces, dst, which):
             chunks[i].coalesce(1).write.mode("append").parquet(table_path(dst, name))
 
 
-@pytest.fixture()
-def fresh_checkpoints(spark):
-    old = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stream-ck-"))
-    yield
-    spark.conf.set("spark.checkpoint.dir", old)
-
-
 CASES = [
     ("lead_posts", ["lead_posts"], streams.stream_lead_posts, leads.ingest_lead_posts),
     ("attribution", ["shop_sales"], streams.stream_customer_attribution, sales.update_customer_attribution),
@@ -67,8 +59,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("label,streamed,stream_fn,batch_fn", CASES, ids=[c[0] for c in CASES])
-def test_stream_equals_batch_after_restart(spark, small, fresh_checkpoints, label, streamed,
+def test_stream_equals_batch_after_restart(spark, small, label, streamed,
                                            stream_fn, batch_fn):
+    # Each case lands its tables in a fresh folder; stream state and
+    # checkpoints are keyed by that folder, so every case starts clean.
     dst, pieces = _split(spark, small, streamed)
     _land(pieces, dst, [2, 3])
     stream_fn(spark, dst, max_files=1).collect()
