@@ -2,9 +2,9 @@
 
 Each upload is split into records in its own row (see ``sources.csv_files``);
 file-level facts (separator, header match, status) are plain columns of that
-row.  The data records are then exploded into one row per line and parsed
-with top-level column expressions, so whole-stage code generation shares
-repeated sub-expressions.  The per-file report joins file facts with per-file
+row.  The data records are then exploded into one row per line and cut and
+parsed with top-level column expressions, so whole-stage code generation
+compiles them and shares repeated sub-expressions.  The per-file report joins file facts with per-file
 line counts; its first errors come from a per-file ``row_number`` limit, which
 Spark applies before the shuffle, so even a file of only bad lines moves at
 most the capped number of errors.
@@ -56,36 +56,39 @@ def _pos(field: str) -> Column:
 def read_files(uploads: DataFrame, kind: str, aliases: dict[str, list[str]],
                required: list[str]) -> DataFrame:
     """Uploads of one kind with ``status``, ``total_rows``, ``columns_mapped``,
-    the header positions ``_p_<field>`` and the data ``records``.
+    the header positions ``_p_<field>``, ``sep`` and the raw ``records``.
 
     ``status`` is ``missing_columns`` when a required header is absent, else
     ``no_data`` when no data line remains, else ``ok``.
     """
-    files = csv_files.read_bodies(uploads.filter(F.col("kind") == F.lit(kind)))
-    files = files.withColumn("_lh", csv_files.lowered_header(F.col("header")))
+    files = csv_files.spread(uploads.filter(F.col("kind") == F.lit(kind)), "upload_id")
+    files = csv_files.split_records(files)
+    files = files.select("*", csv_files.lowered_header(F.col("header")).alias("_lh"))
     positions = csv_files.header_positions(F.col("_lh"), aliases)
-    files = files.withColumns({f"_p_{f}": p for f, p in positions.items()})
+    files = files.select("*", *[p.alias(f"_p_{f}") for f, p in positions.items()]).drop("_lh")
     missing = F.lit(False)
     for f in required:
         missing = missing | _pos(f).isNull()
     return files.select(
         "*",
         (F.when(missing, F.lit("missing_columns"))
-          .when(F.coalesce(F.size("records"), F.lit(0)) == 0, F.lit("no_data"))
+          .when(F.col("n_records") <= F.lit(1), F.lit("no_data"))
           .otherwise(F.lit("ok"))).alias("status"),
-        F.when(F.col("header").isNull(), F.lit(0)).otherwise(F.size("records")).cast("bigint")
-        .alias("total_rows"),
+        F.greatest(F.col("n_records") - F.lit(1), F.lit(0)).cast("bigint").alias("total_rows"),
         csv_files.columns_mapped(F.col("header"), {f: _pos(f) for f in aliases}).alias("columns_mapped"),
-    ).drop("_lh")
+    )
 
 
 def _lines(files: DataFrame, aliases: dict[str, list[str]], keep: list[str]) -> DataFrame:
     """One row per data line of ``ok`` files with the raw cell of every field."""
-    exploded = files.filter(F.col("status") == F.lit("ok")).select(
-        *keep, *[_pos(f) for f in aliases], F.inline("records"))
-    return exploded.select(
+    positions = [f"_p_{f}" for f in aliases]
+    exploded = csv_files.explode_data_lines(
+        files, [*keep, "sep", *positions], F.col("status") == F.lit("ok"))
+    cut = exploded.select(*keep, "line", *positions,
+                          csv_files.raw_cells(F.col("_rec"), F.col("sep")).alias("_cells"))
+    return cut.select(
         *keep, "line",
-        *[csv_files.cell(F.col("cells"), _pos(f)).alias(f"_raw_{f}") for f in aliases],
+        *[csv_files.unquote(csv_files.cell(F.col("_cells"), _pos(f))).alias(f"_raw_{f}") for f in aliases],
         *[_pos(f).isNotNull().alias(f"_has_{f}") for f in aliases],
     )
 

@@ -1,9 +1,12 @@
 """Read CSV files that arrive as whole bodies in a table column.
 
-Uploads land as one row per file with the text in ``body``.  Each file is split
-into records and cells with linear-time regular expressions (possessive
-quantifiers, no backtracking), entirely inside Spark's expression engine, so a
-table of many files parallelises across tasks like any other scan.
+Uploads land as one row per file with the text in ``body``.  A file is split
+into records with one linear-time regular expression (possessive quantifiers,
+no backtracking); the records are exploded into one row per line, and each
+line is cut into cells with column expressions that whole-stage code
+generation compiles.  Only the cells a job maps are unquoted.  A table of many
+files parallelises across tasks like any other scan, and a single small
+landing file is spread over the cluster's cores before parsing.
 
 Reading rules, as the marketing back end reads its uploads:
 
@@ -21,12 +24,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candyfloss.functions.cleansing import trim_text
+from candyfloss.functions.cleansing import WS, trim_text
 
 # One record: quoted sections (which may hold line breaks) or any other
 # characters up to a line break.  Possessive quantifiers keep it linear.
 _RECORD = r'(?:"(?:[^"]++|"")*+"?+|[^"\n]++)++'
 _QUOTED_OR_CR = r'"((?:[^"]++|"")*+)"?+|\r'
+_SEPARATORS = (";", ",")
 
 
 def _cells_pattern(sep: str) -> str:
@@ -35,6 +39,13 @@ def _cells_pattern(sep: str) -> str:
     return sep + r'((?:"(?:[^"]++|"")*+"?+|[^"' + sep + r']++)*+)'
 
 
+def _blank_pattern(sep: str) -> str:
+    # A record whose cells all unquote to white space: separators, white space
+    # and quoted sections holding only white space.  A quote right after a
+    # quote is an escaped quote, which is text.
+    return rf'^(?:[{WS[1:-1]}{sep}]++|"{WS}*+(?:"(?!")|$))*+$'
+
+
 def separator(text: Column) -> Column:
     """``;`` when the first line has more semicolons than commas, else ``,``."""
     first = F.regexp_extract(text, r"^[^\n]*", 0)
@@ -50,35 +61,55 @@ def unquote(cell: Column) -> Column:
     return F.regexp_replace(stripped, '""', '"')
 
 
-def split_records(text: Column, sep: Column) -> Column:
-    """``array<array<string>>``: the non-blank records of a body, as cells."""
-    raw = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+def _by_separator(sep: Column, make) -> Column:
+    out = make(_SEPARATORS[-1])
+    for s in _SEPARATORS[:-1]:
+        out = F.when(sep == F.lit(s), make(s)).otherwise(out)
+    return out
+
+
+def raw_cells(record: Column, sep: Column) -> Column:
+    """``array<string>``: the cells of one record, still quoted."""
+    return _by_separator(sep, lambda s: F.regexp_extract_all(
+        F.concat(F.lit(s), record), F.lit(_cells_pattern(s)), 1))
 
-    def cells(record):
-        semi = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_cells_pattern(";")), 1)
-        comma = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_cells_pattern(",")), 1)
-        return F.transform(F.when(sep == F.lit(";"), semi).otherwise(comma), unquote)
 
-    parsed = F.transform(raw, cells)
-    return F.filter(parsed, lambda r: F.exists(r, lambda c: trim_text(c) != F.lit("")))
+def is_blank(record: Column, sep: Column) -> Column:
+    """Whether every cell of a record is blank once unquoted and trimmed."""
+    return _by_separator(sep, lambda s: record.rlike(_blank_pattern(s)))
 
 
-def read_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``sep``, ``header`` (cells of line 1) and ``records`` (data lines).
+def split_records(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``sep``, ``header`` (unquoted cells of line 1), ``n_records`` (non-blank
+    records, header included) and ``records`` (the raw text of each non-blank
+    record, header first).
 
-    ``records`` is ``array<struct<line: bigint, cells: array<string>>>`` with
-    ``line`` counted over non-blank records, the header being line 1.
+    Every expression here is per file and each is computed once: later steps
+    read the columns, never their definitions.
     """
     text = F.regexp_replace(F.col(body), r"^\x{FEFF}", "")
-    with_sep = df.withColumn("_text", text).withColumn("sep", separator(F.col("_text")))
-    recs = with_sep.withColumn("_recs", split_records(F.col("_text"), F.col("sep")))
-    numbered = F.transform(
-        F.col("_recs"),
-        lambda r, i: F.struct((i + F.lit(1)).cast("bigint").alias("line"), r.alias("cells")))
-    return (recs
-            .withColumn("header", F.get(F.col("_recs"), 0))
-            .withColumn("records", F.filter(numbered, lambda x: x["line"] > F.lit(1)))
-            .drop("_text", "_recs"))
+    step = df.select("*", separator(text).alias("sep"),
+                     F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("_raw"))
+    step = step.select("*", F.filter("_raw", lambda r: ~is_blank(r, F.col("sep"))).alias("records")) \
+        .drop("_raw")
+    first = F.get(F.col("records"), 0)
+    return step.select(
+        "*",
+        F.when(first.isNotNull(), F.transform(raw_cells(first, F.col("sep")), unquote)).alias("header"),
+        F.size("records").alias("n_records"),
+    )
+
+
+def explode_data_lines(files: DataFrame, keep: list[str], take: Column) -> DataFrame:
+    """One row per data record of the files where ``take`` holds: ``keep``
+    columns, ``line`` (the header is line 1) and ``_rec`` (the raw record).
+
+    The records leave their file through a generator, so nothing above it
+    can re-evaluate the per-file parse.
+    """
+    data = F.when(take, F.slice("records", 2, F.greatest(F.size("records") - F.lit(1), F.lit(0))))
+    return (files.select(*keep, F.posexplode(data).alias("_i", "_rec"))
+            .select(*keep, (F.col("_i") + F.lit(2)).cast("bigint").alias("line"), "_rec"))
 
 
 def lowered_header(header: Column) -> Column:
@@ -110,3 +141,17 @@ def columns_mapped(header: Column, positions: dict[str, Column]) -> Column:
     entries = F.array(*[F.struct(F.lit(f).alias("key"), cell(header, p).alias("value"))
                         for f, p in positions.items()])
     return F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-distribute a table of files over the cluster's cores when its scan
+    yields fewer partitions than there are cores.
+
+    Parsing is CPU work per file, so a landing table stored as one small file
+    would otherwise parse in a single task.  A table already split into at
+    least as many partitions as cores is left as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
