@@ -2,7 +2,7 @@
 
 All of them are native Spark expressions (regular expressions, casts and
 ``make_timestamp``), so they run inside whole-stage code generation.  Every one
-reproduces how the marketing back end reads a cell; the quirks are deliberate
+reproduces how uploaded cells have always been read; the quirks are deliberate
 and documented per function.
 """
 

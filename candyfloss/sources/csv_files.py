@@ -8,7 +8,7 @@ generation compiles.  Only the cells a job maps are unquoted.  A table of many
 files parallelises across tasks like any other scan, and a single small
 landing file is spread over the cluster's cores before parsing.
 
-Reading rules, as the marketing back end reads its uploads:
+Reading rules, as the shop staff's upload form has always read them:
 
 * a leading BOM is ignored;
 * the separator is ``;`` when the first line has more ``;`` than ``,``, else ``,``;
