@@ -50,3 +50,24 @@ def test_validate_tables_matches_sql(spark, odd, medium):
         got = validation.validate_tables(spark, location).collect()
         want = duckdb_rows(location, reference_sql("validate_tables"))
         assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name,fn", [
+    ("attribute_sales", sales.attribute_sales), ("first_touch", sales.first_touch),
+    ("update_customer_attribution", sales.update_customer_attribution),
+    ("campaign_metrics", campaigns.campaign_metrics), ("channel_overview", overview.channel_overview),
+], ids=["attribute_sales", "first_touch", "update_customer_attribution", "campaign_metrics",
+        "channel_overview"])
+def test_same_answer_without_broadcast(spark, medium, name, fn):
+    """Dimensions too large to broadcast: both sides shuffle on the key, and the
+    code-less rows spread over partitions; the answer must not change."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = fn(spark, medium)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan or name == "channel_overview"
+        got = df.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert_same_rows(got, duckdb_rows(medium, reference_sql(name)))
