@@ -10,7 +10,6 @@ applied to the two small result tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candyfloss.operators import overview as ov
 from candyfloss.plans import REPORT_FROM, REPORT_TO

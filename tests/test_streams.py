@@ -1,7 +1,6 @@
 """Streaming jobs end with the same tables as their batch jobs, whatever the
 file boundaries, the order files land in, and a restart in between."""
 
-import os
 import tempfile
 
 import pytest
