@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candyfloss.operators import admin, validation
 from candyfloss.operators import attribution as attr
 from candyfloss.operators import daily as daily_ops
 from candyfloss.operators import imports
@@ -23,8 +24,9 @@ from candyfloss.operators import leads as lead_ops
 from candyfloss.operators import replay as replay_ops
 from candyfloss.plans import daily as daily_plans
 from candyfloss.plans import reports as report_plans
+from candyfloss.plans import validation as validation_plans
 from candyfloss.session import pin_utc
-from candyfloss.sources.tables import Tables, schema_of, table_path
+from candyfloss.sources.tables import Tables, load_table, schema_of, table_path
 
 # Upload ids already appended to the sales table, kept beside it so that a
 # rerun over the same uploads appends nothing twice.
@@ -172,6 +174,51 @@ def replay_admin(spark: SparkSession, location: str, target: str) -> dict[str, s
     }
 
 
+def fold_attribution(spark: SparkSession, location: str, target: str) -> dict[str, str]:
+    """Fold every stored sale into the stored first-touch state and write the
+    new ``customer_attribution`` (``updated_at`` moves on touched phones)."""
+    _check(location, target)
+    pin_utc(spark)
+    t = Tables(spark, location)
+    state = attr.merge_attribution(t.customer_attribution, t.shop_sales, t.campaigns)
+    return {"customer_attribution": _write(_stored(state, "customer_attribution"), target,
+                                           "customer_attribution")}
+
+
+def seed_channels(spark: SparkSession, location: str, target: str, seed=None) -> dict[str, str]:
+    """Write ``channels`` with every standard channel present; running it on
+    its own output changes nothing."""
+    _check(location, target)
+    t = Tables(spark, location)
+    rows = [(i, c, n, k) for i, (c, n, k) in enumerate(seed or admin.STANDARD_CHANNELS)]
+    seed_df = spark.createDataFrame(rows, "seed_order int, code string, name string, category string")
+    return {"channels": _write(_stored(admin.seed_channels(t.channels, seed_df), "channels"), target,
+                               "channels")}
+
+
+def validate(spark: SparkSession, location: str, target: str) -> dict[str, str]:
+    """Split each stored table into the rows no rule objects to (written as
+    the table) and ``<table>_rejects``, whose ``reasons`` list every broken rule
+    and column.  Rules name rows by their first column, so every row sharing
+    a rejected key is rejected with it."""
+    _check(location, target)
+    pin_utc(spark)
+    tables = {name: load_table(spark, location, name) for name in validation_plans.STORED_TABLES}
+    found = validation.table_violations(tables)
+    out = {}
+    for name, df in tables.items():
+        key = df.columns[0]
+        reasons = (found.filter(F.col("table_name") == F.lit(name))
+                   .groupBy("row_key")
+                   .agg(F.sort_array(F.collect_set(F.struct("rule", "column"))).alias("reasons")))
+        joined = df.join(reasons, df[key].cast("string").eqNullSafe(reasons["row_key"]), "left")
+        out[name] = _write(joined.filter(F.col("reasons").isNull()).select(*df.columns), target, name)
+        out[f"{name}_rejects"] = _write(
+            joined.filter(F.col("reasons").isNotNull()).select(*df.columns, "reasons"), target,
+            f"{name}_rejects")
+    return out
+
+
 def monthly_reports(spark: SparkSession, location: str, target: str) -> dict[str, str]:
     """Append one monthly report per sales month to ``<target>/reports.parquet``
     (starting from the stored reports when the target has none yet)."""
@@ -183,4 +230,5 @@ def monthly_reports(spark: SparkSession, location: str, target: str) -> dict[str
     return {"reports": path}
 
 
-__all__ = ["import_sales", "ingest_leads", "monthly_reports", "refresh_daily", "replay_admin"]
+__all__ = ["fold_attribution", "import_sales", "ingest_leads", "monthly_reports", "refresh_daily",
+           "replay_admin", "seed_channels", "validate"]

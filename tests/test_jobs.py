@@ -67,3 +67,31 @@ def test_daily_refresh_and_replay_write_tables(spark, small, tmp_path):
     assert outcomes.count() == load_table(spark, small, "change_requests").count()
     campaigns = spark.read.parquet(out["campaigns"])
     assert campaigns.select("id").distinct().count() == campaigns.count()
+
+
+def test_validate_splits_every_row(spark, odd, tmp_path):
+    out = jobs.validate(spark, odd, str(tmp_path / "checked"))
+    for name in ("campaigns", "leads", "promo_codes"):
+        total = load_table(spark, odd, name).count()
+        valid = spark.read.parquet(out[name]).count()
+        rejects = spark.read.parquet(out[f"{name}_rejects"])
+        assert valid + rejects.count() == total
+        assert rejects.filter(F.size("reasons") == 0).count() == 0
+
+
+def test_seed_channels_job_is_idempotent(spark, small, tmp_path):
+    first = str(tmp_path / "first")
+    out = jobs.seed_channels(spark, small, first)
+    merged = str(tmp_path / "merged")
+    _overlay(spark, small, first, merged)
+    again = jobs.seed_channels(spark, merged, str(tmp_path / "again"))
+    a = sorted(r.code for r in spark.read.parquet(out["channels"]).collect())
+    b = sorted(r.code for r in spark.read.parquet(again["channels"]).collect())
+    assert a == b and len(a) == len(set(a))
+
+
+def test_fold_attribution_job_matches_query(spark, small, tmp_path):
+    from candyfloss.plans import sales as sales_plans
+    out = jobs.fold_attribution(spark, small, str(tmp_path / "attr"))
+    written = spark.read.parquet(out["customer_attribution"]).drop("updated_at")
+    assert written.exceptAll(sales_plans.update_customer_attribution(spark, small)).count() == 0
