@@ -1,9 +1,9 @@
 """Schema checks on stored tables: NOT NULL, allowed values, lengths, money
 precision, uniqueness and references.
 
-Each constraint becomes a small filter or anti-join producing violation rows
-``(table_name, row_key, rule, column)``; all of them are unioned into one
-report.  Uniqueness counts each value once with a partial aggregate and then
+Row rules of a table are checked together in one pass over it; uniqueness
+and references become aggregates and joins.  Each produces violation rows
+``(table_name, row_key, rule, column)``, all unioned into one report.  Uniqueness counts each value once with a partial aggregate and then
 reports every row holding a repeated value, so a value repeated in a third of
 the table is still one aggregate row per task before the shuffle.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # NOT NULL columns per table.
@@ -95,30 +95,55 @@ def _violations(df: DataFrame, name: str, rule: str, column: str) -> DataFrame:
                      F.lit(rule).alias("rule"), F.lit(column).alias("column"))
 
 
+def _row_rules(df: DataFrame, name: str) -> list[tuple[str, str, Column]]:
+    """(rule, column, broken) for every rule that one row can break alone."""
+    rules: list[tuple[str, str, Column]] = []
+    for c in NOT_NULL.get(name, []):
+        if c in df.columns:
+            rules.append(("not_null", c, F.col(c).isNull()))
+    for (t, c), allowed in ENUMS.items():
+        if t == name and c in df.columns:
+            rules.append(("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(allowed)))
+    for c, n in LENGTHS.get(name, {}).items():
+        if c in df.columns:
+            rules.append(("length", c, F.length(c) > n))
+    for c in MONEY.get(name, []):
+        if c in df.columns:
+            v = F.col(c)
+            fits = v.try_cast("decimal(14,2)")
+            rules.append(("precision", c, v.isNotNull() & (fits.isNull() | (fits.cast(df.schema[c].dataType) != v))))
+    return rules
+
+
+def row_violations(df: DataFrame, name: str) -> DataFrame:
+    """Every row rule of a table checked in one pass over it.
+
+    Each row yields an array of the rules it breaks (usually empty), which a
+    generator turns into violation rows, so the table is scanned once however
+    many columns carry rules.
+    """
+    rules = _row_rules(df, name)
+    if not rules:
+        return _violations(df.limit(0), name, "", "")
+    broken = F.filter(
+        F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column")))
+                  for rule, c, cond in rules]),
+        lambda x: x.isNotNull())
+    return df.select(F.lit(name).alias("table_name"), F.col(_key(name)).cast("string").alias("row_key"),
+                     F.inline(broken))
+
+
 def table_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every broken constraint of every row, one row each.
 
     ``tables`` maps table names to DataFrames read as stored (money columns
-    with whatever precision the files have).
+    with whatever precision the files have).  Per table: one pass for the row
+    rules, an aggregate and a semi-join per uniqueness rule, and an anti-join
+    per reference.
     """
     parts: list[DataFrame] = []
     for name, df in tables.items():
-        for c in NOT_NULL.get(name, []):
-            if c in df.columns:
-                parts.append(_violations(df.filter(F.col(c).isNull()), name, "not_null", c))
-        for (t, c), allowed in ENUMS.items():
-            if t == name and c in df.columns:
-                parts.append(_violations(df.filter(F.col(c).isNotNull() & ~F.col(c).isin(allowed)),
-                                         name, "enum", c))
-        for c, n in LENGTHS.get(name, {}).items():
-            if c in df.columns:
-                parts.append(_violations(df.filter(F.length(c) > n), name, "length", c))
-        for c in MONEY.get(name, []):
-            if c in df.columns:
-                v = F.col(c)
-                fits = v.try_cast("decimal(14,2)")
-                bad = v.isNotNull() & (fits.isNull() | (fits.cast(df.schema[c].dataType) != v))
-                parts.append(_violations(df.filter(bad), name, "precision", c))
+        parts.append(row_violations(df, name))
         for cols in UNIQUE.get(name, []):
             if not all(c in df.columns for c in cols):
                 continue
