@@ -25,12 +25,12 @@ def monthly_stats(sales: DataFrame, campaigns: DataFrame, channels: DataFrame) -
 
     A month with neither campaigns nor orders gives no row.
     """
-    months = camp.sales_months(sales)
+    stats = sales_ops.month_sales_stats(sales)
+    months = stats.select("period", camp.month_start(F.col("period")).alias("month_start"))
     selectable = camp.campaigns_with_channel(campaigns, channels)
     counts = (camp.campaigns_in_months(selectable.select("id", "status", "start_date", "end_date"), months)
               .groupBy("period").agg(F.count(F.lit(1)).alias("campaigns_count")))
-    stats = sales_ops.month_sales_stats(sales)
-    joined = months.select("period").join(counts, "period", "left").join(stats, "period", "left")
+    joined = stats.join(counts, "period", "left")
     out = joined.select(
         F.col("period").alias("period_label"),
         F.coalesce(F.col("campaigns_count"), F.lit(0)).cast("bigint").alias("campaigns_count"),
@@ -42,11 +42,13 @@ def monthly_stats(sales: DataFrame, campaigns: DataFrame, channels: DataFrame) -
     return out.filter((F.col("campaigns_count") > 0) | (F.col("total_orders") > 0))
 
 
-def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, bands: DataFrame,
-                   products: DataFrame) -> DataFrame:
+def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataFrame) -> DataFrame:
     """One brief per month: totals, campaigns by revenue with ROI and grade,
-    and the top products, plus a JSON of grades for the report's insights."""
-    graded = month_campaigns.join(bands.select("period", "id", "band"), ["period", "id"])
+    and the top products, plus a JSON of grades for the report's insights.
+
+    ``month_campaigns`` holds the rows of ``campaigns.month_campaign_rows``;
+    each campaign's grade is a column of its own row."""
+    graded = month_campaigns.withColumn("band", camp.roi_band(F.col("roi_percent")))
     rank = Window.partitionBy("period").orderBy(F.col("revenue").desc(), F.col("id"))
     listed = graded.withColumn("_rn", F.row_number().over(rank)).filter(F.col("_rn") <= BRIEF_CAMPAIGNS)
     line = F.format_string(

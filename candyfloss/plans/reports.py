@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candyfloss.operators import campaigns as camp
 from candyfloss.operators import reports as op
@@ -26,10 +27,11 @@ def monthly_briefs(spark: SparkSession, location: str) -> DataFrame:
     """Per month: the statistics, a written brief and the graded campaigns as JSON."""
     t = _tables(spark, location)
     stats = op.monthly_stats(t.shop_sales, t.campaigns, t.channels)
-    months = camp.month_campaigns(t.campaigns, t.channels, t.campaign_daily, t.shop_sales)
-    bands = camp.roi_bands(months)
+    months = stats.select(F.col("period_label").alias("period"),
+                          camp.month_start(F.col("period_label")).alias("month_start"))
+    rows = camp.month_campaign_rows(t.campaigns, t.channels, t.campaign_daily, t.shop_sales, months)
     products = sales_ops.top_products(t.shop_sales)
-    return op.monthly_briefs(stats, months, bands, products)
+    return op.monthly_briefs(stats, rows, products)
 
 
 def append_monthly_reports(spark: SparkSession, location: str, target: str, now=None) -> DataFrame:
