@@ -1,6 +1,7 @@
 """Streaming jobs end with the same tables as their batch jobs, whatever the
 file boundaries, the order files land in, and a restart in between."""
 
+import os
 import tempfile
 
 import pytest
@@ -69,3 +70,23 @@ def test_stream_equals_batch_after_restart(spark, small, label, streamed,
     got = stream_fn(spark, dst, max_files=1).collect()
     want = batch_fn(spark, small).collect()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("label,streamed,stream_fn,batch_fn", CASES[:3], ids=[c[0] for c in CASES[:3]])
+def test_replayed_batch_changes_nothing(spark, small, label, streamed, stream_fn, batch_fn):
+    """Spark re-runs a micro-batch whose commit was not recorded; the state
+    version it rewrites must be the same."""
+    from candyfloss.streaming.common import work_folder
+
+    dst, pieces = _split(spark, small, streamed)
+    _land(pieces, dst, [0, 1, 2, 3])
+    first = stream_fn(spark, dst, max_files=1).collect()
+    job = {"lead_posts": "lead_posts", "attribution": "customer_attribution", "uploads": "sales_uploads"}[label]
+    commits = os.path.join(work_folder(spark, job, dst), "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):  # the test's own checkpoint files
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    again = stream_fn(spark, dst, max_files=1).collect()
+    assert_same_rows(again, first)
+    assert os.path.exists(os.path.join(commits, str(last)))
