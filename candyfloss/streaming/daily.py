@@ -4,8 +4,9 @@ requests landing as three streams.
 The three landing streams are unioned into one stream of envelopes, so a
 single ``foreachBatch`` sees them in one place.  Each batch turns its
 envelopes into writes with the batch jobs' own readers, and the state is the
-log of writes that can still matter: a write before its key's latest delete
-can never affect the table again and is dropped.  The table is the fold of
+log of writes that can still matter: a write before its key's latest delete,
+or before a later write that sets every column, can never affect the table
+again and is dropped.  The table is the fold of
 the stored table and that log in arrival order (``operators.daily``), so a
 write that lands late but carries an earlier arrival time still takes its
 place in the order, and replays and restarts give the same table.
@@ -74,14 +75,29 @@ def _empty_log(spark: SparkSession) -> DataFrame:
 
 
 def fold_writes(log: DataFrame, new: DataFrame) -> DataFrame:
-    """Add writes to the log, drop repeats and writes before their key's last delete."""
+    """Add writes to the log and drop what can no longer matter.
+
+    Repeats (a replayed batch) go first.  Then, per key, everything before the
+    latest delete is cut, and so is everything before the latest write that
+    sets every column (an ads sync, or an entry with all three counters): such
+    a write decides cost, counters and source by itself, so nothing earlier can
+    show through, while a late write that carries an earlier arrival time is
+    cut the same way when it lands.  The log therefore holds at most the writes
+    since a key's last full write, not its whole history.
+    """
     both = log.unionByName(new.select(*log.columns)).dropDuplicates(IDENTITY)
     seq = F.struct(F.coalesce("_t", F.lit("0001-01-01").cast("timestamp")), "_o", "_id", "_line")
-    cut = (both.filter(F.col("kind") == F.lit("delete")).groupBy(*op.KEY)
-           .agg(F.max(seq).alias("_cut")))
+    kind = F.col("kind")
+    full = ((kind == F.lit("ads"))
+            | ((kind == F.lit("entered")) & F.col("impressions").isNotNull()
+               & F.col("clicks").isNotNull() & F.col("conversions").isNotNull()))
+    cut = both.groupBy(*op.KEY).agg(
+        F.max(F.when(kind == F.lit("delete"), seq)).alias("_cut"),
+        F.max(F.when(full, seq)).alias("_full"))
     kept = both.join(cut, op.KEY, "left").filter(
-        F.col("_cut").isNull() | (seq >= F.col("_cut")))
-    return kept.drop("_cut")
+        (F.col("_cut").isNull() | (seq >= F.col("_cut")))
+        & (F.col("_full").isNull() | (seq >= F.col("_full"))))
+    return kept.drop("_cut", "_full")
 
 
 def stream_campaign_daily(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
