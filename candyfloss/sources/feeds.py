@@ -54,118 +54,164 @@ def _of(payloads: DataFrame, provider: str) -> DataFrame:
     return payloads.filter(F.col("provider") == F.lit(provider))
 
 
-def direct_rows(payloads: DataFrame) -> DataFrame:
-    """Search-ads TSV reports: one row per data line, ``pos`` its line order.
-
-    Header cells are matched case-insensitively after trimming; the cost reads
-    its numeric prefix once the first comma is a point, counters their integer
-    prefix; missing or unreadable values are 0.  Lines whose date is not
-    ``YYYY-MM-DD`` (such as a closing totals line) are dropped.
+# The common shape of one daily row inside a payload, whatever the provider.
+_ROW = ("struct<pos:int, date:date, cost:decimal(38,10), impressions:bigint, clicks:bigint, "
+        "conversions:bigint>")
+
+
+def _row(pos: Column, date: Column, cost: Column | None = None, impressions: Column | None = None,
+         clicks: Column | None = None, conversions: Column | None = None) -> Column:
+    def typed(c, t):
+        return (F.lit(None) if c is None else c).cast(t)
+    return F.struct(pos.cast("int").alias("pos"), date.alias("date"),
+                    typed(cost, "decimal(38,10)").alias("cost"),
+                    typed(impressions, "bigint").alias("impressions"),
+                    typed(clicks, "bigint").alias("clicks"),
+                    typed(conversions, "bigint").alias("conversions"))
+
+
+def _direct_rows(lines: Column, positions: dict[str, Column]) -> Column:
+    """Search-ads TSV data lines (header removed) as rows; ``positions`` are the
+    1-based header positions of Date, Cost, Impressions, Clicks, Conversions.
+
+    The cost reads its numeric prefix once the first comma is a point,
+    counters their integer prefix; missing or unreadable values are 0.  Lines
+    whose date is not ``YYYY-MM-DD`` (such as a closing totals line) get no
+    date and are dropped later.
     """
-    lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda l: trim_text(l) != F.lit(""))
-    p = _of(payloads, "yandex_direct").select(
-        *_PAYLOAD_KEYS,
-        F.transform(F.split(F.get(lines, 0), "\t"), lambda h: F.lower(trim_text(h))).alias("_header"),
-        F.slice(lines, 2, F.greatest(F.size(lines) - F.lit(1), F.lit(0))).alias("_lines"))
-
-    def col_of(name: str) -> Column:
-        idx = F.array_position(F.col("_header"), F.lit(name.lower()))
-        return F.when(idx > 0, F.get(F.col("_cells"), idx - F.lit(1)))
-
-    exploded = p.select(*_PAYLOAD_KEYS, "_header", F.posexplode("_lines").alias("pos", "_line")) \
-        .withColumn("_cells", F.split("_line", "\t"))
-    cost_text = F.regexp_replace(F.coalesce(col_of("Cost"), F.lit("0")), r"^([^,]*),", "$1.")
-    return exploded.select(
-        *_PAYLOAD_KEYS, "pos",
-        _iso_day(col_of("Date")).alias("date"),
-        F.round(_float_prefix(cost_text), 2).cast(MONEY).alias("cost"),
-        parse_int_prefix(col_of("Impressions")).alias("impressions"),
-        parse_int_prefix(col_of("Clicks")).alias("clicks"),
-        parse_int_prefix(col_of("Conversions")).alias("conversions"),
-    ).filter(F.col("date").isNotNull())
+    def field(cells: Column, name: str) -> Column:
+        idx = positions[name]
+        return F.when(idx > 0, F.get(cells, idx - F.lit(1)))
 
+    def one(cells: Column, i: Column) -> Column:
+        cost_text = F.regexp_replace(F.coalesce(field(cells, "cost"), F.lit("0")), r"^([^,]*),", "$1.")
+        return _row(i, _iso_day(field(cells, "date")), _float_prefix(cost_text),
+                    parse_int_prefix(field(cells, "impressions")), parse_int_prefix(field(cells, "clicks")),
+                    parse_int_prefix(field(cells, "conversions")))
 
-def vk_rows(payloads: DataFrame) -> DataFrame:
-    """Social-ads statistics summed per payload and date across all items.
+    return F.transform(F.transform(lines, lambda l: F.split(l, "\t")), one)
 
-    Spend reads its numeric prefix and is rounded to cents after summing;
-    counters read their integer prefix; anything missing counts 0.
-    """
-    parsed = _of(payloads, "vk_ads").select(
-        *_PAYLOAD_KEYS, F.from_json("body", _VK_SCHEMA).alias("_j"))
-    items = parsed.select(*_PAYLOAD_KEYS, F.explode_outer("_j.items").alias("_item"))
-    rows = items.select(*_PAYLOAD_KEYS, F.posexplode("_item.rows").alias("pos", "_row"))
-    typed = rows.select(
-        *_PAYLOAD_KEYS, "pos",
-        F.col("_row.date").alias("_date_text"),
-        _float_prefix(F.col("_row.base.spent")).alias("_spent"),
-        parse_int_prefix(F.col("_row.base.shows")).alias("_shows"),
-        parse_int_prefix(F.col("_row.base.clicks")).alias("_clicks"),
-        parse_int_prefix(F.col("_row.base.goals")).alias("_goals"),
-    ).filter(F.col("_date_text").isNotNull() & (F.col("_date_text") != F.lit("")))
-    return (typed.groupBy(*_PAYLOAD_KEYS, "_date_text")
-            .agg(F.min("pos").alias("pos"),
-                 F.round(F.sum("_spent"), 2).cast(MONEY).alias("cost"),
-                 F.sum("_shows").cast("bigint").alias("impressions"),
-                 F.sum("_clicks").cast("bigint").alias("clicks"),
-                 F.sum("_goals").cast("bigint").alias("conversions"))
-            .withColumn("date", F.try_to_date("_date_text", "yyyy-MM-dd"))
-            .filter(F.col("date").isNotNull())
-            .select(*_PAYLOAD_KEYS, "pos", "date", "cost", "impressions", "clicks", "conversions"))
 
+def _vk_rows(body: Column) -> Column:
+    """Social-ads statistics: every row of every item; spend reads its numeric
+    prefix, counters their integer prefix, anything missing 0."""
+    j = F.from_json(body, _VK_SCHEMA)
 
-def metrika_rows(payloads: DataFrame) -> DataFrame:
+    def one(r: Column, k: Column) -> Column:
+        text = r["date"]
+        date = F.when(text.isNotNull() & (text != F.lit("")), F.try_to_date(text, "yyyy-MM-dd"))
+        return _row(k, date, _float_prefix(r["base"]["spent"]), parse_int_prefix(r["base"]["shows"]),
+                    parse_int_prefix(r["base"]["clicks"]), parse_int_prefix(r["base"]["goals"]))
+
+    items = F.coalesce(j["items"], F.array())
+    return F.flatten(F.transform(items, lambda it: F.transform(F.coalesce(it["rows"], F.array()), one)))
+
+
+def _metrika_rows(body: Column) -> Column:
     """Web-analytics rows: visits (metric 0) as clicks and the sum of metrics 4
     onward (goal reaches) as conversions, both rounded halves up."""
-    parsed = _of(payloads, "yandex_metrika_stats").select(
-        *_PAYLOAD_KEYS, F.from_json("body", _METRIKA_SCHEMA).alias("_j"))
-    rows = parsed.select(*_PAYLOAD_KEYS, F.posexplode("_j.data").alias("pos", "_row"))
-    m = F.col("_row.metrics")
-    goals = F.aggregate(F.slice(m, 5, F.greatest(F.size(m) - F.lit(4), F.lit(0))),
-                        F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-    return rows.select(
-        *_PAYLOAD_KEYS, "pos",
-        F.try_to_date(F.get(F.col("_row.dimensions"), 0)["name"], "yyyy-MM-dd").alias("date"),
-        F.lit(None).cast(MONEY).alias("cost"),
-        F.lit(None).cast("bigint").alias("impressions"),
-        half_up_integer(F.coalesce(F.get(m, 0), F.lit(0.0))).alias("clicks"),
-        half_up_integer(F.coalesce(goals, F.lit(0.0))).alias("conversions"),
-    ).filter(F.col("date").isNotNull())
+    j = F.from_json(body, _METRIKA_SCHEMA)
 
+    def one(row: Column, i: Column) -> Column:
+        m = row["metrics"]
+        goals = F.aggregate(F.slice(m, 5, F.greatest(F.size(m) - F.lit(4), F.lit(0))),
+                            F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+        return _row(i, F.try_to_date(F.get(row["dimensions"], 0)["name"], "yyyy-MM-dd"),
+                    clicks=half_up_integer(F.coalesce(F.get(m, 0), F.lit(0.0))),
+                    conversions=half_up_integer(F.coalesce(goals, F.lit(0.0))))
 
-def instagram_rows(payloads: DataFrame, metric: str = "reach") -> DataFrame:
+    return F.transform(F.coalesce(j["data"], F.array()), one)
+
+
+def _instagram_rows(body: Column, metric: str) -> Column:
     """Photo-feed insights: the series named ``metric`` (else the first) as daily
     impressions; the date is the first ten characters of ``end_time``."""
-    parsed = _of(payloads, "instagram").select(
-        *_PAYLOAD_KEYS, F.from_json("body", _INSTAGRAM_SCHEMA).alias("_j"))
-    series = F.coalesce(F.get(F.filter("_j.data", lambda s: s["name"] == F.lit(metric)), 0),
-                        F.get(F.col("_j.data"), 0))
-    rows = parsed.select(*_PAYLOAD_KEYS, F.posexplode(series["values"]).alias("pos", "_v"))
-    return rows.select(
-        *_PAYLOAD_KEYS, "pos",
-        F.try_to_date(F.substring(F.coalesce(F.col("_v.end_time"), F.lit("")), 1, 10),
-                      "yyyy-MM-dd").alias("date"),
-        F.lit(None).cast(MONEY).alias("cost"),
-        half_up_integer(F.coalesce(F.col("_v.value"), F.lit(0.0))).alias("impressions"),
-        F.lit(None).cast("bigint").alias("clicks"),
-        F.lit(None).cast("bigint").alias("conversions"),
-    ).filter(F.col("date").isNotNull())
+    j = F.from_json(body, _INSTAGRAM_SCHEMA)
+    series = F.coalesce(F.get(F.filter(j["data"], lambda s: s["name"] == F.lit(metric)), 0),
+                        F.get(j["data"], 0))
+
+    def one(v: Column, i: Column) -> Column:
+        day = F.try_to_date(F.substring(F.coalesce(v["end_time"], F.lit("")), 1, 10), "yyyy-MM-dd")
+        return _row(i, day, impressions=half_up_integer(F.coalesce(v["value"], F.lit(0.0))))
+
+    return F.transform(F.coalesce(series["values"], F.array()), one)
+
+
+def provider_rows(payloads: DataFrame, providers: list[str] | None = None,
+                  metric: str = "reach") -> DataFrame:
+    """Daily rows of the landed feed payloads of ``providers`` (default: all four
+    daily feeds), one per payload and date.
+
+    Each payload is parsed by its provider's reader inside one generator, so
+    the payload table is scanned once for all providers.  Within a payload,
+    social-ads rows of one date are summed (spend rounded to cents after
+    summing) and for the other feeds the last row of a date wins, as a
+    one-by-one upsert of the body's rows would leave it.  ``pos`` is the body
+    position of the deciding row.
+    """
+    wanted = providers or DAILY_PROVIDERS
+    provider = F.col("provider")
+    p = payloads.filter(provider.isin(wanted)).select(*_PAYLOAD_KEYS, "body")
+    tsv = F.filter(F.split(F.col("body"), r"\r?\n"), lambda l: trim_text(l) != F.lit(""))
+    p = p.select("*", F.when(provider == F.lit("yandex_direct"), tsv).alias("_tsv"))
+    p = p.select("*", F.transform(F.split(F.get(F.col("_tsv"), 0), "\t"),
+                                  lambda h: F.lower(trim_text(h))).alias("_hdr"))
+    names = ["date", "cost", "impressions", "clicks", "conversions"]
+    p = p.select(*_PAYLOAD_KEYS, "body", "_tsv",
+                 *[F.array_position(F.col("_hdr"), F.lit(n)).alias(f"_h_{n}") for n in names])
+    data_lines = F.slice(F.col("_tsv"), 2, F.greatest(F.size("_tsv") - F.lit(1), F.lit(0)))
+    rows = (F.when(provider == F.lit("yandex_direct"),
+                   _direct_rows(data_lines, {n: F.col(f"_h_{n}") for n in names}))
+             .when(provider == F.lit("vk_ads"), _vk_rows(F.col("body")))
+             .when(provider == F.lit("yandex_metrika_stats"), _metrika_rows(F.col("body")))
+             .when(provider == F.lit("instagram"), _instagram_rows(F.col("body"), metric))
+             .cast(f"array<{_ROW}>"))
+    flat = (p.select(*_PAYLOAD_KEYS, F.inline(rows))
+            .filter(F.col("date").isNotNull()))
+    vk = provider == F.lit("vk_ads")
+    last = F.max_by(F.struct("cost", "impressions", "clicks", "conversions"), F.col("pos"))
+
+    def summed_or_last(name: str) -> Column:
+        return F.when(vk, F.sum(name)).otherwise(last[name])
+
+    return (flat.groupBy(*_PAYLOAD_KEYS, "date")
+            .agg(F.when(vk, F.min("pos")).otherwise(F.max("pos")).alias("pos"),
+                 F.round(summed_or_last("cost"), 2).cast(MONEY).alias("cost"),
+                 summed_or_last("impressions").cast("bigint").alias("impressions"),
+                 summed_or_last("clicks").cast("bigint").alias("clicks"),
+                 summed_or_last("conversions").cast("bigint").alias("conversions"))
+            .select(*_PAYLOAD_KEYS, "pos", "date", "cost", "impressions", "clicks", "conversions"))
+
+
+def direct_rows(payloads: DataFrame) -> DataFrame:
+    """Search-ads TSV reports: daily spend and counters per payload and date."""
+    return provider_rows(payloads, ["yandex_direct"])
+
+
+def vk_rows(payloads: DataFrame) -> DataFrame:
+    """Social-ads statistics summed per payload and date across all items."""
+    return provider_rows(payloads, ["vk_ads"])
+
+
+def metrika_rows(payloads: DataFrame) -> DataFrame:
+    """Web-analytics visits and goal conversions per payload and date."""
+    return provider_rows(payloads, ["yandex_metrika_stats"])
+
+
+def instagram_rows(payloads: DataFrame, metric: str = "reach") -> DataFrame:
+    """Photo-feed daily reach per payload and date."""
+    return provider_rows(payloads, ["instagram"], metric)
 
 
 def daily_feed_rows(payloads: DataFrame) -> DataFrame:
-    """All four daily feeds as one frame of typed rows (``pos`` is body order)."""
-    return (direct_rows(payloads)
-            .unionByName(vk_rows(payloads))
-            .unionByName(metrika_rows(payloads))
-            .unionByName(instagram_rows(payloads)))
+    """All four daily feeds, one row per payload and date, from one scan."""
+    return provider_rows(payloads)
 
 
 def flatten_daily_feeds(payloads: DataFrame) -> DataFrame:
-    """One row per payload and date; the last row of a date in a body wins."""
-    rows = daily_feed_rows(payloads)
-    last = F.max_by(F.struct("cost", "impressions", "clicks", "conversions"), F.col("pos"))
-    return (rows.groupBy("payload_id", "provider", "campaign_id", "date").agg(last.alias("_m"))
-            .select("payload_id", "provider", "campaign_id", "date", "_m.*"))
+    """One row per payload and date with its typed measures."""
+    return provider_rows(payloads).select("payload_id", "provider", "campaign_id", "date", "cost",
+                                          "impressions", "clicks", "conversions")
 
 
 def metrika_counters(payloads: DataFrame) -> DataFrame:
