@@ -102,39 +102,40 @@ def parse_instant(c: Column | str, tz: str = "UTC") -> Column:
     """
     s = trim_text(c)
 
-    def iso(i):
-        return F.regexp_extract(s, _ISO, i)
-
-    def dmy(i):
-        return F.regexp_extract(s, _DAY_FIRST, i)
-
     def num(x):
         return F.when(x != F.lit(""), x.cast("int"))
 
-    offset = iso(8)
-    zone = (F.when(offset == F.lit(""), F.when(iso(4) == F.lit(""), F.lit("UTC")).otherwise(F.lit(tz)))
+    # ISO: once the whole text matches, every part sits at a fixed position
+    # except the fraction and the offset, which two small patterns pick out.
+    has_time = F.substring(s, 11, 1).isin("T", " ")
+    has_seconds = has_time & (F.substring(s, 17, 1) == F.lit(":"))
+    offset = F.regexp_extract(s, r"(Z|[+-][0-9]{2}:?[0-9]{2})$", 1)
+    zone = (F.when(offset == F.lit(""), F.when(has_time, F.lit(tz)).otherwise(F.lit("UTC")))
              .when(offset == F.lit("Z"), F.lit("UTC"))
              .when(F.length(offset) == 5,
                    F.concat(F.substring(offset, 1, 3), F.lit(":"), F.substring(offset, 4, 2)))
              .otherwise(offset))
-    frac = iso(7)
+    frac = F.regexp_extract(s, r"\.([0-9]+)", 1)
     millis = F.when(frac == F.lit(""), F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 3), 3, "0").cast("int"))
-    seconds = (F.coalesce(num(iso(6)), F.lit(0)).cast("decimal(8,6)")
-               + (millis.cast("decimal(8,6)") / F.lit(1000)).cast("decimal(8,6)"))
+    whole = F.when(has_seconds, F.substring(s, 18, 2).cast("int")).otherwise(F.lit(0))
+    seconds = ((whole * F.lit(1000) + millis).cast("decimal(10,0)") / F.lit(1000)).cast("decimal(8,6)")
     iso_ts = F.try_make_timestamp(
-        num(iso(1)), num(iso(2)), num(iso(3)),
-        F.coalesce(num(iso(4)), F.lit(0)), F.coalesce(num(iso(5)), F.lit(0)),
+        F.substring(s, 1, 4).cast("int"), F.substring(s, 6, 2).cast("int"), F.substring(s, 9, 2).cast("int"),
+        F.when(has_time, F.substring(s, 12, 2).cast("int")).otherwise(F.lit(0)),
+        F.when(has_time, F.substring(s, 15, 2).cast("int")).otherwise(F.lit(0)),
         seconds, zone)
 
-    year_txt = dmy(3)
+    # Day first: the matched prefix holds only digit groups and separators.
+    parts = F.split(F.regexp_extract(s, _DAY_FIRST, 0), "[^0-9]+")
+    year_txt = F.get(parts, 2)
     year = (F.when(F.length(year_txt) == 2, F.concat(F.lit("20"), year_txt))
              .when(F.length(year_txt) == 4, year_txt))
     dmy_ts = F.try_make_timestamp(
-        num(year), num(dmy(2)), num(dmy(1)),
-        F.coalesce(num(dmy(4)), F.lit(0)), F.coalesce(num(dmy(5)), F.lit(0)),
+        num(year), num(F.get(parts, 1)), num(F.get(parts, 0)),
+        F.coalesce(num(F.get(parts, 3)), F.lit(0)), F.coalesce(num(F.get(parts, 4)), F.lit(0)),
         F.lit(0).cast("decimal(8,6)"), F.lit(tz))
 
-    return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.when(iso(1) != F.lit(""), iso_ts))
+    return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.when(s.rlike(_ISO), iso_ts))
              .when(s.rlike(_DAY_FIRST), dmy_ts))
 
 

@@ -19,3 +19,22 @@ def test_blank_records_match_cell_definition(spark):
     by_cells = F.forall(cells, lambda c: trim_text(csv_files.unquote(c)) == F.lit(""))
     bad = df.filter(by_rule != by_cells).collect()
     assert not bad, bad[:5]
+
+
+DATES = [
+    "2024-01-05", "2024-01-05T10:30", "2024-01-05 10:30:15", "2024-01-05T10:30:15.5Z",
+    "2024-01-05T10:30:15.123456+03:00", "2024-01-05T23:30-0300", "2024-01-05+03:00", "2024-01-05Z",
+    "2024-02-30", "2024-13-01", "2024-1-5", "2024-01-05 junk", "  2024-01-05\\t", "2024-01-05T25:00",
+    "5.6.24", "05.06.2024", "5/6/2024 9:05", "05-06-2024 23:59:59 extra", "31.02.2024", "1.1.202",
+    "12.13.2024", "7.8.24  10:30", " 01.06.2026 ", "", None, "n/a", "2024/01/05", "05.06.2024T10:00",
+]
+
+
+def test_date_reader_matches_python_reader(spark):
+    import brute
+    from candyfloss.functions.cleansing import parse_instant
+
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(DATES)], "i int, d string")
+    got = {r.i: r.t for r in df.select("i", parse_instant(F.col("d")).alias("t")).collect()}
+    for i, d in enumerate(DATES):
+        assert got[i] == brute.parse_instant(d), (d, got[i])
