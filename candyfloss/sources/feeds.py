@@ -169,10 +169,11 @@ def provider_rows(payloads: DataFrame, providers: list[str] | None = None,
     flat = (p.select(*_PAYLOAD_KEYS, F.inline(rows))
             .filter(F.col("date").isNotNull()))
     vk = provider == F.lit("vk_ads")
-    last = F.max_by(F.struct("cost", "impressions", "clicks", "conversions"), F.col("pos"))
 
     def summed_or_last(name: str) -> Column:
-        return F.when(vk, F.sum(name)).otherwise(last[name])
+        # One max_by per column keeps the aggregation buffer fixed-width, so
+        # Spark plans a hash aggregate rather than a sort-based one.
+        return F.when(vk, F.sum(name)).otherwise(F.max_by(name, F.col("pos")))
 
     return (flat.groupBy(*_PAYLOAD_KEYS, "date")
             .agg(F.when(vk, F.min("pos")).otherwise(F.max("pos")).alias("pos"),
