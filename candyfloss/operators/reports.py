@@ -9,9 +9,10 @@ with a huge number of campaigns never gathers them all into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candyfloss.functions.numbers import r2, ratio
 from candyfloss.operators import campaigns as camp
 from candyfloss.operators import sales as sales_ops
 
@@ -127,3 +128,83 @@ def report_rows(briefs: DataFrame, reports: DataFrame, now=None) -> DataFrame:
         F.lit("month").alias("period_type"), "period_label", stamp.alias("generated_at"),
         F.lit(None).cast("string").alias("llm_model"), prompt.alias("prompt_data"),
         F.lit("").alias("report_html"), "insights", F.lit(False).alias("sent_to_telegram"))
+
+
+_INSIGHTS_SCHEMA = ("summary string, top_campaigns array<struct<id:bigint, name:string, roi_percent:double>>, "
+                    "weak_campaigns array<struct<id:bigint, name:string, roi_percent:double>>, "
+                    "roi_bands map<string,bigint>")
+
+
+def monthly_commentary(briefs: DataFrame, products: DataFrame) -> DataFrame:
+    """A written commentary on each monthly brief, from fixed rules.
+
+    Per month: revenue and orders against the previous sales month, the share
+    of orders with a promo code, the best campaign by ROI, how many campaigns
+    lose money, and the best-selling product.  The sentences and the figures
+    behind them are returned as ``commentary`` (text) and ``insights`` (JSON),
+    ready to be stored with the month's report.
+
+    The month-over-month step is a window over the month list, which the
+    calendar bounds (twelve rows a year).
+    """
+    def pct(a: Column, b: Column) -> Column:
+        return F.when(b > 0, r2(ratio(a - b, b) * F.lit(100.0)))
+
+    order = Window.orderBy("period_label")
+    info = F.from_json("insights", _INSIGHTS_SCHEMA)
+    top_product = (products.filter(F.col("rn") == F.lit(1))
+                   .select(F.col("period").alias("period_label"), F.col("product_id").alias("_product"),
+                           F.col("revenue").alias("_product_revenue")))
+    b = (briefs.join(top_product, "period_label", "left")
+         .select("*", F.lag("period_label").over(order).alias("_prev"),
+                 F.lag("total_revenue").over(order).alias("_prev_revenue"),
+                 F.lag("total_orders").over(order).alias("_prev_orders"),
+                 info.alias("_info")))
+    revenue_change = pct(F.col("total_revenue"), F.col("_prev_revenue"))
+    orders_change = pct(F.col("total_orders"), F.col("_prev_orders"))
+    promo_share = F.when(F.col("total_orders") > 0,
+                         r2(ratio(F.col("orders_with_promo"), F.col("total_orders")) * F.lit(100.0)))
+    best = F.get(F.col("_info.top_campaigns"), 0)
+    losing = F.coalesce(F.col("_info.roi_bands")["loss"], F.lit(0).cast("bigint"))
+
+    def moved(label: str, change: Column) -> Column:
+        return F.when(change.isNotNull(), F.format_string(
+            "%s %s %s%% against %s.", F.lit(label),
+            F.when(change >= 0, F.lit("rose")).otherwise(F.lit("fell")),
+            F.abs(change).cast("string"), F.col("_prev")))
+
+    sentences = F.filter(F.array(
+        moved("Revenue", revenue_change),
+        moved("Orders", orders_change),
+        F.when(promo_share.isNotNull(),
+               F.format_string("%s%% of orders carried a promo code.", promo_share.cast("string"))),
+        F.when(best.isNotNull(), F.format_string("Best campaign by ROI: %s (%s%%).",
+                                                 F.trim(best["name"]), best["roi_percent"].cast("bigint").cast("string"))),
+        F.when(losing > 0, F.format_string("%d campaigns lose money.", losing)),
+        F.when(F.col("_product").isNotNull(), F.format_string(
+            "Top product: %s (revenue %s).", F.col("_product"), F.col("_product_revenue").cast("string"))),
+    ), lambda s: s.isNotNull())
+    insights = F.to_json(F.struct(
+        revenue_change.alias("revenue_change_pct"), orders_change.alias("orders_change_pct"),
+        promo_share.alias("promo_share_pct"), best.alias("best_campaign"),
+        losing.alias("losing_campaigns"), F.col("_product").alias("top_product"),
+        sentences.alias("comments")), {"ignoreNullFields": "false"})
+    return b.select("period_label", F.array_join(sentences, " ").alias("commentary"),
+                    insights.alias("insights"))
+
+
+_COMMENTARY_SCHEMA = ("revenue_change_pct double, orders_change_pct double, promo_share_pct double, "
+                      "best_campaign struct<id:bigint, name:string, roi_percent:double>, "
+                      "losing_campaigns bigint, top_product string, comments array<string>")
+
+
+def with_commentary(briefs: DataFrame, commentary: DataFrame) -> DataFrame:
+    """Briefs whose ``insights`` JSON also holds the month's commentary."""
+    info = F.from_json("insights", _INSIGHTS_SCHEMA)
+    c = commentary.select("period_label", F.from_json("insights", _COMMENTARY_SCHEMA).alias("_c"))
+    return (briefs.join(c, "period_label", "left")
+            .withColumn("insights", F.to_json(F.struct(
+                info["summary"].alias("summary"), info["top_campaigns"].alias("top_campaigns"),
+                info["weak_campaigns"].alias("weak_campaigns"), info["roi_bands"].alias("roi_bands"),
+                F.col("_c").alias("commentary"))))
+            .drop("_c"))

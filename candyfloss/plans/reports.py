@@ -34,13 +34,24 @@ def monthly_briefs(spark: SparkSession, location: str) -> DataFrame:
     return op.monthly_briefs(stats, rows, products)
 
 
+def monthly_commentary(spark: SparkSession, location: str) -> DataFrame:
+    """Per month: a commentary on the brief (changes against the previous
+    month, promo share, best and losing campaigns, top product) as text and
+    JSON insights, written by fixed rules."""
+    t = _tables(spark, location)
+    return op.monthly_commentary(monthly_briefs(spark, location), sales_ops.top_products(t.shop_sales))
+
+
 def append_monthly_reports(spark: SparkSession, location: str, target: str, now=None) -> DataFrame:
     """Append one ``month`` report per month to the reports table at ``target``
     (Parquet), starting from the stored reports; returns the appended rows.
+    The insights JSON holds the brief's grades and the month's commentary.
     Running it again appends another set, as the reports log is append-only."""
     t = _tables(spark, location)
     stored = spark.read.parquet(target) if _exists(spark, target) else t.reports
-    rows = op.report_rows(monthly_briefs(spark, location), stored, now)
+    briefs = monthly_briefs(spark, location)
+    comments = op.monthly_commentary(briefs, sales_ops.top_products(t.shop_sales))
+    rows = op.report_rows(op.with_commentary(briefs, comments), stored, now)
     rows.write.mode("append").parquet(target)
     return rows
 
