@@ -142,7 +142,8 @@ def ingest_leads(spark: SparkSession, location: str, target: str) -> dict[str, s
     staged = spark.read.parquet(_write(parsed, target, "staged_lead_posts"))
     outcomes = lead_ops.lead_post_outcomes(staged, t.leads)
     base = t.leads.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    new = lead_ops.new_leads(staged, outcomes).withColumn("id", F.lit(base) + F.col("post_id"))
+    new = lead_ops.new_leads(lead_ops.decide_posts(staged, t.leads)).withColumn(
+        "id", F.lit(base) + F.col("post_id"))
     return {
         "leads": _write(t.leads.unionByName(_stored(new, "leads")), target, "leads"),
         "lead_post_outcomes": _write(

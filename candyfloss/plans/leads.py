@@ -31,7 +31,7 @@ def ingest_lead_posts(spark: SparkSession, location: str) -> DataFrame:
     """Lead form posts that become new leads, normalised, classified and keyed."""
     t = _tables(spark, location)
     parsed = op.parse_lead_posts(t.lead_posts)
-    return op.new_leads(parsed, op.lead_post_outcomes(parsed, t.leads))
+    return op.new_leads(op.decide_posts(parsed, t.leads))
 
 
 def lead_post_outcomes(spark: SparkSession, location: str) -> DataFrame:

@@ -24,7 +24,7 @@ NEW_LEAD_COLUMNS = ["post_id"] + op.LEAD_COLUMNS
 
 def _empty(spark: SparkSession) -> DataFrame:
     parsed = op.parse_lead_posts(spark.createDataFrame([], "post_id bigint, received_at timestamp, body string"))
-    return op.new_leads(parsed, parsed.select("post_id", F.lit("new").alias("outcome")))
+    return op.new_leads(parsed.withColumn("outcome", F.lit("new")))
 
 
 def fold_posts(state: DataFrame, posts: DataFrame, stored_leads: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def fold_posts(state: DataFrame, posts: DataFrame, stored_leads: DataFrame) -> D
     parsed = op.parse_lead_posts(posts).filter(F.col("reason").isNull())
     stored = stored_leads.select("dedup_key").filter(F.col("dedup_key").isNotNull()).distinct()
     fresh = parsed.join(stored, "dedup_key", "left_anti")
-    candidates = op.new_leads(fresh, fresh.select("post_id", F.lit("new").alias("outcome")))
+    candidates = op.new_leads(fresh.withColumn("outcome", F.lit("new")))
     both = state.select(*NEW_LEAD_COLUMNS).unionByName(candidates.select(*NEW_LEAD_COLUMNS))
     best = both.groupBy("dedup_key").agg(F.min_by(F.struct(*NEW_LEAD_COLUMNS), "post_id").alias("_r"))
     return best.select("_r.*")
