@@ -62,11 +62,25 @@ def test_daily_refresh_and_replay_write_tables(spark, small, tmp_path):
     daily = spark.read.parquet(out["campaign_daily"])
     assert daily.select("campaign_id", "date").distinct().count() == daily.count()
     assert daily.select("id").distinct().count() == daily.count()
+    from candyfloss.plans import daily as daily_plans
+    cols = ["campaign_id", "date", "cost", "impressions", "clicks", "conversions", "source"]
+    assert daily.select(*cols).exceptAll(daily_plans.refresh_campaign_daily(spark, small)).count() == 0
+    assert daily_plans.refresh_campaign_daily(spark, small).count() == daily.count()
+
     out = jobs.replay_admin(spark, small, str(tmp_path / "admin"))
     outcomes = spark.read.parquet(out["change_request_outcomes"])
     assert outcomes.count() == load_table(spark, small, "change_requests").count()
     campaigns = spark.read.parquet(out["campaigns"])
     assert campaigns.select("id").distinct().count() == campaigns.count()
+    of_campaigns = outcomes.filter(F.col("action").isin("create_campaign", "delete_campaign"))
+    counts = {r.outcome: r["count"] for r in of_campaigns.groupBy("outcome").count().collect()}
+    stored = load_table(spark, small, "campaigns").count()
+    assert campaigns.count() == stored + counts.get("created", 0) - counts.get("deleted", 0)
+    deleted = [r.campaign_id for r in of_campaigns.filter("outcome = 'deleted'").collect()]
+    if deleted:
+        assert campaigns.filter(F.col("id").isin(deleted)).count() == 0
+        kept_daily = spark.read.parquet(out["campaign_daily"])
+        assert kept_daily.filter(F.col("campaign_id").isin(deleted)).count() == 0
 
 
 def test_validate_splits_every_row(spark, odd, tmp_path):
