@@ -1,12 +1,13 @@
 """Continuous first-touch attribution as sales arrive.
 
-The state is one row per phone with hidden ``_first_id`` and ``_last_id``: the
-ids of the sales that decided ``first_*`` and ``last_purchase_date``.  Stored
-rows start with the lowest possible ids, so their first touch is never
-replaced while any new sale moves their last date.  Merging keeps the row with
-the lower first id and the higher last id and adds counts and sums, which is
-associative and commutative: batch boundaries, restarts and out-of-order
-batches give the same state as folding all sales in id order.
+Each micro-batch writes one partial state row per phone of its sales, with
+hidden ``_first_id`` and ``_last_id``: the ids of the sales that decided
+``first_*`` and ``last_purchase_date``.  Stored rows take the lowest possible
+ids, so their first touch is never replaced while any new sale moves their
+last date.  Merging keeps the row with the lower first id and the higher last
+id and adds counts and sums, which is associative and commutative: batch
+boundaries, restarts and out-of-order batches give the same state as folding
+all sales in id order.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from candyfloss.operators import attribution as attr
 from candyfloss.session import pin_utc
 from candyfloss.sources.tables import load_table
-from candyfloss.streaming.common import final_state, run_versioned, stream_table, work_folder
+from candyfloss.streaming.common import read_deltas, run_deltas, stream_table, work_folder
 
 MONEY = "decimal(14,2)"
 SENTINEL = -(2 ** 63)
@@ -58,10 +59,8 @@ def stream_customer_attribution(spark: SparkSession, location: str,
     pin_utc(spark)
     folder = work_folder(spark, "customer_attribution", location)
     campaigns = load_table(spark, location, "campaigns")
-
-    def initial():
-        return initial_state(load_table(spark, location, "customer_attribution"))
-
-    run_versioned(stream_table(spark, location, "shop_sales", max_files), folder,
-                  lambda state, batch: merge_states(state, batch_state(batch, campaigns)), initial)
-    return final_state(spark, folder, initial).select(*attr.STATE_COLUMNS)
+    stored = initial_state(load_table(spark, location, "customer_attribution"))
+    run_deltas(stream_table(spark, location, "shop_sales", max_files), folder,
+               lambda batch: batch_state(batch, campaigns))
+    deltas = read_deltas(spark, folder, lambda: stored.limit(0))
+    return merge_states(stored, deltas).select(*attr.STATE_COLUMNS)

@@ -3,10 +3,10 @@ requests landing as three streams.
 
 The three landing streams are unioned into one stream of envelopes, so a
 single ``foreachBatch`` sees them in one place.  Each batch turns its
-envelopes into writes with the batch jobs' own readers, and the state is the
-log of writes that can still matter: a write before its key's latest delete,
-or before a later write that sets every column, can never affect the table
-again and is dropped.  The table is the fold of
+envelopes into writes with the batch jobs' own readers and keeps those that
+can still matter within the batch: a write before its key's latest delete, or
+before a later write that sets every column, can never affect the table again
+and is dropped.  Reading the table applies the same cut across all batches.  The table is the fold of
 the stored table and that log in arrival order (``operators.daily``), so a
 write that lands late but carries an earlier arrival time still takes its
 place in the order, and replays and restarts give the same table.
@@ -24,7 +24,7 @@ from candyfloss.operators import imports
 from candyfloss.session import pin_utc
 from candyfloss.sources import feeds
 from candyfloss.sources.tables import load_table
-from candyfloss.streaming.common import final_state, run_versioned, stream_table, work_folder
+from candyfloss.streaming.common import read_deltas, run_deltas, stream_table, work_folder
 
 ENVELOPE = ["origin", "id", "arrival", "kind", "campaign_id", "target_date", "request_key", "body"]
 # A write is identified by where it came from and the key it writes: summed
@@ -114,8 +114,8 @@ def stream_campaign_daily(spark: SparkSession, location: str, max_files: int | N
         .unionByName(_envelope(stream_table(spark, location, "change_requests", max_files)
                                .filter(F.col("action").isin("enter_daily", "delete_daily")),
                                "change_requests", "request_id", "received_at", "action")))
-    run_versioned(stream, folder, lambda log, batch: fold_writes(log, writes_of(batch, campaigns)),
-                  lambda: _empty_log(spark))
-    log = final_state(spark, folder, lambda: _empty_log(spark))
+    run_deltas(stream, folder,
+               lambda batch: fold_writes(_empty_log(spark), writes_of(batch, campaigns)))
+    log = fold_writes(_empty_log(spark), read_deltas(spark, folder, lambda: _empty_log(spark)))
     stored = load_table(spark, location, "campaign_daily")
     return op.merge_daily(stored, log).select(*op.DAILY_COLUMNS)

@@ -1,12 +1,12 @@
 """Continuous lead ingestion from lead form posts.
 
-The state is the set of new leads keyed by ``dedup_key``: for each key not
-already stored, the acceptable post with the lowest ``post_id`` seen so far.
-Keeping the minimum makes the fold independent of how posts are split into
-micro-batches and of the order batches arrive in, so the final state equals
-the batch job over all posts; a redelivered post carries the same key and id
-and changes nothing.  Supplied keys never expire and no watermark drops late
-posts.
+Each micro-batch writes its candidates: acceptable posts whose key is not
+already stored.  The new leads are, per ``dedup_key``, the candidate with the
+lowest ``post_id`` over all batches.  Taking the minimum makes the result
+independent of how posts are split into micro-batches and of the order
+batches arrive in, so it equals the batch job over all posts; a redelivered
+post carries the same key and id and changes nothing.  Supplied keys never
+expire and no watermark drops late posts.
 """
 
 from __future__ import annotations
@@ -17,32 +17,36 @@ from pyspark.sql import functions as F
 from candyfloss.operators import leads as op
 from candyfloss.session import pin_utc
 from candyfloss.sources.tables import load_table
-from candyfloss.streaming.common import final_state, run_versioned, stream_table, work_folder
+from candyfloss.streaming.common import read_deltas, run_deltas, stream_table, work_folder
 
 NEW_LEAD_COLUMNS = ["post_id"] + op.LEAD_COLUMNS
 
 
 def _empty(spark: SparkSession) -> DataFrame:
     parsed = op.parse_lead_posts(spark.createDataFrame([], "post_id bigint, received_at timestamp, body string"))
-    return op.new_leads(parsed.withColumn("outcome", F.lit("new")))
+    return op.new_leads(parsed.withColumn("outcome", F.lit("new"))).select(*NEW_LEAD_COLUMNS)
 
 
-def fold_posts(state: DataFrame, posts: DataFrame, stored_leads: DataFrame) -> DataFrame:
-    """Merge a batch of posts into the new-lead state (lowest post id per key)."""
+def batch_candidates(posts: DataFrame, stored_leads: DataFrame) -> DataFrame:
+    """A batch's acceptable posts whose key is not stored, as new-lead rows."""
     parsed = op.parse_lead_posts(posts).filter(F.col("reason").isNull())
     stored = stored_leads.select("dedup_key").filter(F.col("dedup_key").isNotNull()).distinct()
     fresh = parsed.join(stored, "dedup_key", "left_anti")
-    candidates = op.new_leads(fresh.withColumn("outcome", F.lit("new")))
-    both = state.select(*NEW_LEAD_COLUMNS).unionByName(candidates.select(*NEW_LEAD_COLUMNS))
-    best = both.groupBy("dedup_key").agg(F.min_by(F.struct(*NEW_LEAD_COLUMNS), "post_id").alias("_r"))
+    return op.new_leads(fresh.withColumn("outcome", F.lit("new"))).select(*NEW_LEAD_COLUMNS)
+
+
+def first_per_key(candidates: DataFrame) -> DataFrame:
+    """The candidate with the lowest post id per key: the new lead."""
+    best = candidates.groupBy("dedup_key").agg(
+        F.min_by(F.struct(*NEW_LEAD_COLUMNS), "post_id").alias("_r"))
     return best.select("_r.*")
 
 
 def stream_lead_posts(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
-    """New leads from ``lead_posts`` read as a stream; returns the final state."""
+    """New leads from ``lead_posts`` read as a stream."""
     pin_utc(spark)
     folder = work_folder(spark, "lead_posts", location)
     stored = load_table(spark, location, "leads")
-    run_versioned(stream_table(spark, location, "lead_posts", max_files), folder,
-                  lambda state, batch: fold_posts(state, batch, stored), lambda: _empty(spark))
-    return final_state(spark, folder, lambda: _empty(spark))
+    run_deltas(stream_table(spark, location, "lead_posts", max_files), folder,
+               lambda batch: batch_candidates(batch, stored))
+    return first_per_key(read_deltas(spark, folder, lambda: _empty(spark)))

@@ -1,7 +1,8 @@
 """Continuous import of sales CSV uploads as they land.
 
-The state is the set of accepted lines keyed by ``(upload_id, line)``; a file
-that lands again, or a replayed batch, adds nothing twice.  Sale ids are given
+Each micro-batch writes the accepted lines of its files; the result is all of
+them, one row per ``(upload_id, line)``, so a file that lands again adds
+nothing twice.  Sale ids are given
 when the accepted lines are appended (``operators.imports.assign_sale_ids``),
 in upload and line order, so they do not depend on batching.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candyfloss.operators import imports
 from candyfloss.session import pin_utc
-from candyfloss.streaming.common import final_state, run_versioned, stream_table, work_folder
+from candyfloss.streaming.common import read_deltas, run_deltas, stream_table, work_folder
 
 
 def _empty(spark: SparkSession) -> DataFrame:
@@ -23,17 +24,14 @@ def _empty(spark: SparkSession) -> DataFrame:
             "sold_at timestamp")
 
 
-def fold_uploads(state: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Add a batch's accepted sales lines to the state."""
-    lines = imports.accepted_sales_lines(imports.sales_lines(imports.read_sales_files(uploads)))
-    return (state.unionByName(lines.select(*state.columns))
-            .dropDuplicates(["upload_id", "line"]))
+def batch_lines(uploads: DataFrame) -> DataFrame:
+    """A batch's accepted sales lines."""
+    return imports.accepted_sales_lines(imports.sales_lines(imports.read_sales_files(uploads)))
 
 
 def stream_sales_uploads(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
     """Accepted sales lines of ``csv_uploads`` read as a stream."""
     pin_utc(spark)
     folder = work_folder(spark, "sales_uploads", location)
-    run_versioned(stream_table(spark, location, "csv_uploads", max_files), folder,
-                  fold_uploads, lambda: _empty(spark))
-    return final_state(spark, folder, lambda: _empty(spark))
+    run_deltas(stream_table(spark, location, "csv_uploads", max_files), folder, batch_lines)
+    return read_deltas(spark, folder, lambda: _empty(spark)).dropDuplicates(["upload_id", "line"])
