@@ -153,6 +153,27 @@ def ingest_leads(spark: SparkSession, location: str, target: str) -> dict[str, s
     }
 
 
+def stream_leads(spark: SparkSession, location: str, target: str) -> dict[str, str]:
+    """Run the lead-post stream over what has landed and write ``leads`` with
+    its new leads (id = stored maximum + post id, so each key is appended once
+    however often this runs) and ``lead_post_outcomes`` for every post seen."""
+    _check(location, target)
+    from candyfloss.streaming import leads as lead_stream
+    t = Tables(spark, location)
+    base = t.leads.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+    posts = spark.read.parquet(_write(lead_stream.streamed_posts(spark, location), target, "staged_lead_posts"))
+    decided = lead_ops.decide_posts(posts, t.leads)
+    new = lead_ops.new_leads(decided).withColumn("id", F.lit(base) + F.col("post_id"))
+    outcomes = lead_ops.lead_post_outcomes(posts, t.leads)
+    return {
+        "leads": _write(t.leads.unionByName(_stored(new, "leads")), target, "leads"),
+        "lead_post_outcomes": _write(
+            outcomes.withColumn("lead_id", F.when(F.col("outcome") == F.lit("new"),
+                                                  F.lit(base) + F.col("post_id"))),
+            target, "lead_post_outcomes"),
+    }
+
+
 def replay_admin(spark: SparkSession, location: str, target: str) -> dict[str, str]:
     """Apply the admin request log one request after another and write the new
     ``campaigns``, ``promo_codes``, ``campaign_daily`` and ``leads`` with one
@@ -232,4 +253,4 @@ def monthly_reports(spark: SparkSession, location: str, target: str) -> dict[str
 
 
 __all__ = ["fold_attribution", "import_sales", "ingest_leads", "monthly_reports", "refresh_daily",
-           "replay_admin", "seed_channels", "validate"]
+           "replay_admin", "seed_channels", "stream_leads", "validate"]

@@ -109,3 +109,12 @@ def test_fold_attribution_job_matches_query(spark, small, tmp_path):
     out = jobs.fold_attribution(spark, small, str(tmp_path / "attr"))
     written = spark.read.parquet(out["customer_attribution"]).drop("updated_at")
     assert written.exceptAll(sales_plans.update_customer_attribution(spark, small)).count() == 0
+
+
+def test_stream_leads_job_matches_batch_job(spark, small, tmp_path):
+    streamed = jobs.stream_leads(spark, small, str(tmp_path / "streamed"))
+    batch = jobs.ingest_leads(spark, small, str(tmp_path / "batch"))
+    for name in ("leads", "lead_post_outcomes"):
+        a = spark.read.parquet(streamed[name])
+        b = spark.read.parquet(batch[name])
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0

@@ -90,3 +90,14 @@ def test_replayed_batch_changes_nothing(spark, small, label, streamed, stream_fn
     again = stream_fn(spark, dst, max_files=1).collect()
     assert_same_rows(again, first)
     assert os.path.exists(os.path.join(commits, str(last)))
+
+
+def test_stream_outcomes_equal_batch_outcomes(spark, small):
+    from candyfloss.streaming.leads import stream_lead_post_outcomes
+
+    dst, pieces = _split(spark, small, ["lead_posts"])
+    _land(pieces, dst, [3, 1])
+    stream_lead_post_outcomes(spark, dst, max_files=1).collect()
+    _land(pieces, dst, [0, 2])
+    got = stream_lead_post_outcomes(spark, dst, max_files=1).collect()
+    assert_same_rows(got, leads.lead_post_outcomes(spark, small).collect())
