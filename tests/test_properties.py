@@ -50,3 +50,18 @@ def test_file_layout_changes_nothing(spark, small, reshuffled, fn):
     want = fn(spark, small).drop("imported_at").collect()
     got = fn(spark, reshuffled).drop("imported_at").collect()
     assert_same_rows(got, want)
+
+
+def test_codeless_rows_get_spread_keys_that_never_match(spark):
+    from candyfloss.operators import attribution as attr
+
+    # Made-up sales: most rows carry no code, one carries '' and two a real code.
+    rows = [(i, None) for i in range(1, 2001)] + [(2001, ""), (2002, "SWEET5"), (2003, "sweet5")]
+    sales = spark.createDataFrame(rows, "id bigint, promo_code string")
+    campaigns = spark.createDataFrame([(7, "SWEET5"), (8, "")], "id bigint, promo_code string")
+    keys = sales.select(attr.match_key(F.col("promo_code"), F.col("id")).alias("k"))
+    spread = keys.filter(F.col("k").startswith("\u0000")).select("k").distinct().count()
+    assert spread > 100
+    got = {r.id: r.campaign_id for r in attr.attribute_sales(sales, campaigns).collect()}
+    assert got[2002] == 7 and got[2003] is None and got[2001] is None
+    assert all(got[i] is None for i in range(1, 2001))
