@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candyfloss.llm import language_id, quality_rules, simhash, token_lengths, token_store
+from candyfloss.llm import (
+    language_id, quality_rules, sharding, simhash, source_mixing, token_lengths, token_store, vector_search,
+)
 from candyfloss.llm.common import read_corpus_table, run_folder
 
 
@@ -69,3 +71,22 @@ def token_files(spark: SparkSession, location: str) -> DataFrame:
     with open(_tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as file:
         token_store.write_token_store(docs, path, file.read(), end_id=2)
     return token_store.token_index(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others."""
+    vectors = read_corpus_table(spark, location, "embeddings")
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_shards(spark: SparkSession, location: str) -> DataFrame:
+    """The shard of every document."""
+    docs = read_corpus_table(spark, location, "documents")
+    return sharding.assign_shards(docs.select("doc_id", "text")).select("doc_id", "shard")
+
+
+def source_mixture(spark: SparkSession, location: str) -> DataFrame:
+    """Every use of a document in the temperature-mixed corpus."""
+    docs = read_corpus_table(spark, location, "documents")
+    mixed = source_mixing.mix_sources(docs.select("doc_id", "text", "source"))
+    return mixed.select("document.doc_id", "document.source", "epoch", "block")
