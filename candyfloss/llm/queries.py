@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candyfloss.llm import (
-    language_id, quality_rules, sharding, simhash, source_mixing, token_lengths, token_store, vector_search,
+    decontamination, language_id, passages, quality_rules, sharding, simhash, source_mixing,
+    token_lengths, token_store, vector_search,
 )
 from candyfloss.llm.common import read_corpus_table, run_folder
 
@@ -90,3 +91,20 @@ def source_mixture(spark: SparkSession, location: str) -> DataFrame:
     docs = read_corpus_table(spark, location, "documents")
     mixed = source_mixing.mix_sources(docs.select("doc_id", "text", "source"))
     return mixed.select("document.doc_id", "document.source", "epoch", "block")
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Benchmark items found in documents, with up to a tenth of their characters edited."""
+    docs = read_corpus_table(spark, location, "documents")
+    benchmark = read_corpus_table(spark, location, "benchmark")
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """What remains of every document once passages of earlier documents are removed."""
+    docs = read_corpus_table(spark, location, "documents")
+    cut = passages.remove_repeated_passages(docs)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
+    return cut.select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256")
+    )
