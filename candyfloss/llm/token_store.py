@@ -12,7 +12,9 @@ id are written first.  Rows that repeat an id are all written.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,43 +24,51 @@ from tokenizers import Tokenizer
 
 from candyfloss.llm.common import list_column
 
-# Words whose ids a Python worker remembers; the frequent ones come first.
-_REMEMBERED_WORDS = 500_000
+# Words whose ids a Python worker remembers; frequent words come early.
+_REMEMBERED_WORDS = 300_000
 _ROWS_AT_ONCE = 500
-_remembered: dict[str, dict[bytes, bytes]] = {}
+# Marks that the tokenizer always parts from letters before them.
+_MARKS = b".,!?;:%&$#*|"
 
 
-def _encoder(tokenizer_json: str):
-    """A function from a list of texts to one array of ids and the ids per text.
+class _WordIds(dict):
+    """The ids of each word as packed 32-bit integers, encoded when first asked for.
 
-    The tokenizer drops white space and never joins text across it, so each word is
-    encoded once and remembered.
+    The tokenizer drops white space and never joins text across it, so words can be
+    encoded one by one.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known = _remembered.setdefault(tokenizer_json, {})
-
-    def words_of(text: str | None) -> list[bytes]:
-        data = (text or "").encode("utf-8", "replace")
-        # Names of special tokens are told apart by case, all else is lower-cased anyway.
-        return (data if b"<|" in data else data.lower()).split()
-
-    def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        rows = [words_of(t) for t in texts]
-        new = list({w for row in rows for w in row if w not in known})
-        encoded = tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        found = {w: np.array(e.ids, np.int32).tobytes() for w, e in zip(new, encoded)}
-        room = _REMEMBERED_WORDS - len(known)
-        if room >= len(found):
-            known.update(found)
-            found = known
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenize = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+            packed = array("i", ids).tobytes()
+        elif len(letters) < len(word):
+            packed = self[letters] + self[word[len(letters):]]
+        elif letters.islower():
+            # Nothing is left to normalise or split in lower-case ASCII letters.
+            packed = array("i", [t.id for t in self.tokenize(word.decode("ascii"))]).tobytes()
         else:
-            known.update(list(found.items())[:max(room, 0)])
-            found = {w: known.get(w) or found[w] for row in rows for w in row}
-        ids = [b"".join([found[w] for w in row]) for row in rows]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        return np.frombuffer(b"".join(ids), np.int32), sizes
+            packed = self[letters.lower()]
+        if len(self) < _REMEMBERED_WORDS:
+            self[word] = packed
+        return packed
+
+
+@cache
+def _word_ids(tokenizer_json: str) -> _WordIds:
+    """One memory for each tokenizer and Python worker."""
+    return _WordIds(tokenizer_json)
 
-    return encode
+
+def _words(text: str | None) -> list[bytes]:
+    data = (text or "").encode("utf-8", "replace")
+    # Names of special tokens are told apart by case, all else is lower-cased anyway.
+    return (data if b"<|" in data else data.lower()).split()
 
 
 def encode_documents(
@@ -66,15 +76,18 @@ def encode_documents(
 ) -> DataFrame:
     """(doc_id, ids) for each row, with ``end_id`` behind the ids of each text."""
 
+    end = array("i", [end_id]).tobytes()
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        ids_of = _word_ids(tokenizer_json).__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 part = batch.slice(start, _ROWS_AT_ONCE)
-                ids, sizes = encoder(part.column(1).to_pylist())
-                ended = np.insert(ids, np.cumsum(sizes), end_id)
+                rows = [b"".join(map(ids_of, _words(t))) + end for t in part.column(1).to_pylist()]
+                sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // len(end)
+                ids = np.frombuffer(b"".join(rows), np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), list_column(ended, sizes + 1)], ["doc_id", "ids"]
+                    [part.column(0), list_column(ids, sizes)], ["doc_id", "ids"]
                 )
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
