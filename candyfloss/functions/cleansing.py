@@ -84,7 +84,11 @@ def to_money(x: Column) -> Column:
 _ISO = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
         r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
         r"(Z|[+-][0-9]{2}:?[0-9]{2})?$")
-_DAY_FIRST = r"^([0-9]{1,2})[./-]([0-9]{1,2})[./-]([0-9]{2,4})(?:\s+([0-9]{1,2}):([0-9]{2}))?"
+# Day, month and year between any of the separators, then perhaps hours and minutes.
+_NUMBER_PAIR = "[0-9]{1,2}"
+_SEPARATOR = "[-./]"
+_DAY_FIRST = (f"^{_NUMBER_PAIR}{_SEPARATOR}{_NUMBER_PAIR}{_SEPARATOR}[0-9]{{2,4}}"
+              rf"(\s+{_NUMBER_PAIR}:[0-9]{{2}})?")
 
 
 def parse_instant(c: Column | str, tz: str = "UTC") -> Column:

@@ -26,7 +26,7 @@ from candyfloss.plans import daily as daily_plans
 from candyfloss.plans import reports as report_plans
 from candyfloss.plans import validation as validation_plans
 from candyfloss.session import pin_utc
-from candyfloss.sources.tables import Tables, load_table, schema_of, table_path
+from candyfloss.sources.tables import Tables, schema_of, table_path
 
 # Upload ids already appended to the sales table, kept beside it so that a
 # rerun over the same uploads appends nothing twice.
@@ -225,7 +225,8 @@ def validate(spark: SparkSession, location: str, target: str) -> dict[str, str]:
     a rejected key is rejected with it."""
     _check(location, target)
     pin_utc(spark)
-    tables = {name: load_table(spark, location, name) for name in validation_plans.STORED_TABLES}
+    # As stored: casting to the declared types first would hide what breaks them.
+    tables = {name: spark.read.parquet(table_path(location, name)) for name in validation_plans.STORED_TABLES}
     found = validation.table_violations(tables)
     out = {}
     for name, df in tables.items():

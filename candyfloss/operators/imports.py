@@ -100,7 +100,8 @@ def read_sales_files(uploads: DataFrame) -> DataFrame:
 
 def sales_lines(files: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every data line of the ``ok`` sales files, parsed, with ``reason`` NULL
-    when accepted, else ``bad_date`` or ``amount_not_positive``.
+    when accepted, else ``bad_date``, ``amount_not_positive`` or ``too_large`` (a
+    number that its column can't hold).
 
     Amount, cost and quantity read as numbers; money rounds to cents halves
     away from zero, gross profit is taken before rounding; an absent cost
@@ -123,7 +124,10 @@ def sales_lines(files: DataFrame, tz: str = "UTC") -> DataFrame:
     return staged.select(
         "upload_id", "received_at", "line",
         (F.when(F.col("sold_at").isNull(), F.lit("bad_date"))
-          .when(F.col("_amount") <= F.lit(0.0), F.lit("amount_not_positive"))).alias("reason"),
+          .when(F.col("_amount") <= F.lit(0.0), F.lit("amount_not_positive"))
+          .when(to_money(F.col("_amount")).isNull() | to_money(F.col("_cost")).isNull()
+                | to_money(F.col("_amount") - F.col("_cost")).isNull()
+                | to_money(F.col("_quantity")).isNull(), F.lit("too_large"))).alias("reason"),
         "date_raw", "amount_raw",
         F.date_format("sold_at", "yyyy-MM").alias("period"),
         "store_id", "product_id",
@@ -204,7 +208,7 @@ def read_spend_files(uploads: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def spend_lines(files: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every data line of the ``ok`` spend files, parsed, with ``reason`` NULL when
-    accepted, else ``bad_date`` or ``negative_cost``.  Junk cost reads 0 and is
+    accepted, else ``bad_date``, ``negative_cost`` or ``too_large``.  Junk cost reads 0 and is
     accepted; counters round halves up and 0 becomes NULL."""
     lines = _lines(files, SPEND_ALIASES, ["upload_id", "campaign_id", "received_at"])
 
@@ -224,7 +228,8 @@ def spend_lines(files: DataFrame, tz: str = "UTC") -> DataFrame:
     return staged.select(
         "upload_id", "campaign_id", "received_at", "line",
         (F.when(F.col("_instant").isNull(), F.lit("bad_date"))
-          .when(F.col("_cost") < F.lit(0.0), F.lit("negative_cost"))).alias("reason"),
+          .when(F.col("_cost") < F.lit(0.0), F.lit("negative_cost"))
+          .when(to_money(F.col("_cost")).isNull(), F.lit("too_large"))).alias("reason"),
         F.to_date("_instant").alias("date"),
         to_money(F.col("_cost")).alias("cost"),
         "impressions", "clicks", "conversions",

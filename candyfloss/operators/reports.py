@@ -2,9 +2,7 @@
 grades and the report rows that store them.
 
 Everything is computed for all months at once.  The brief lists the month's
-campaigns by revenue and its top products; both lists are bounded top-k
-selections (``row_number`` limits, applied before the shuffle), so a month
-with a huge number of campaigns never gathers them all into one row.
+campaigns by revenue, all of them, and its top products.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from candyfloss.operators import campaigns as camp
 from candyfloss.operators import sales as sales_ops
 
 MONEY_SUM = "decimal(24,2)"
-BRIEF_CAMPAIGNS = 30
 TOP_CAMPAIGNS = 5
 
 
@@ -51,7 +48,7 @@ def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataF
     each campaign's grade is a column of its own row."""
     graded = month_campaigns.withColumn("band", camp.roi_band(F.col("roi_percent")))
     rank = Window.partitionBy("period").orderBy(F.col("revenue").desc(), F.col("id"))
-    listed = graded.withColumn("_rn", F.row_number().over(rank)).filter(F.col("_rn") <= BRIEF_CAMPAIGNS)
+    listed = graded.withColumn("_rn", F.row_number().over(rank))
     line = F.format_string(
         "%d. %s (%s): spent %s, revenue %s, orders %d, ROI %s, %s",
         F.col("_rn"), F.trim(F.col("name")), F.col("channel_name"), F.col("spent").cast("string"),
@@ -72,7 +69,7 @@ def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataF
            .groupBy("period").agg(F.sort_array(F.collect_list(F.struct("_rn", "id", "name", "roi_percent")))
                                   .alias("_top")))
     weak = (graded.filter(F.col("band").isin("loss", "poor"))
-            .withColumn("_rn", F.row_number().over(by_weak)).filter(F.col("_rn") <= TOP_CAMPAIGNS)
+            .withColumn("_rn", F.row_number().over(by_weak))
             .groupBy("period").agg(F.sort_array(F.collect_list(F.struct("_rn", "id", "name", "roi_percent")))
                                    .alias("_weak")))
     product_lines = products.groupBy("period").agg(
@@ -84,7 +81,6 @@ def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataF
     j = (stats.withColumnRenamed("period_label", "period")
          .join(campaign_lines, "period", "left").join(band_counts, "period", "left")
          .join(top, "period", "left").join(weak, "period", "left").join(product_lines, "period", "left"))
-    more = F.col("campaigns_count") - F.lit(BRIEF_CAMPAIGNS)
     brief = F.concat_ws(
         "\n",
         F.format_string("Month %s: %d orders, revenue %s, %d customers, %d orders with a promo code.",
@@ -92,7 +88,6 @@ def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataF
                         F.col("unique_customers"), F.col("orders_with_promo")),
         F.format_string("Campaigns (%d) by revenue:", F.col("campaigns_count")),
         F.coalesce(F.col("_campaign_text"), F.lit("none")),
-        F.when(more > 0, F.format_string("... and %d more", more)),
         F.lit("Top products:"),
         F.coalesce(F.col("_product_text"), F.lit("none")),
     )

@@ -6,14 +6,15 @@ WITH l AS (
 ),
 c AS (
   SELECT id, utm_source, stored,
-    CASE WHEN s IS NULL OR s = '' THEN NULL
-         WHEN regexp_matches(s, '(^|[^a-z])(vk|vkontakte|vk_ads|vkads)([^a-z]|$)') THEN 'vk_ads'
-         WHEN regexp_matches(s, 'yandex|direct|(^|[^a-z0-9_])ya([^a-z0-9_]|$)|ya_direct|rsya') THEN 'yandex_direct'
-         WHEN regexp_matches(s, 'telegram|^tg$|tg_ads|tgads|^tg') THEN 'telegram'
-         WHEN regexp_matches(s, 'instagram|insta|^ig$') THEN 'instagram'
-         WHEN regexp_matches(s, 'blog|bloger|influen') THEN 'blogger'
-         WHEN regexp_matches(s, 'avito') THEN 'avito'
-         WHEN regexp_matches(s, 'metrika|metrica') THEN 'yandex_metrika'
+    CASE WHEN list_has_any(string_split_regex(s, '[^a-z]+'), ['vk', 'vkontakte', 'vkads']) THEN 'vk_ads'
+         WHEN contains(s, 'yandex') OR contains(s, 'direct') OR contains(s, 'rsya')
+           OR list_contains(string_split_regex(s, '[^a-z0-9_]+'), 'ya') THEN 'yandex_direct'
+         WHEN contains(s, 'telegram') OR contains(s, 'tg_ads') OR contains(s, 'tgads')
+           OR starts_with(s, 'tg') THEN 'telegram'
+         WHEN contains(s, 'insta') OR s = 'ig' THEN 'instagram'
+         WHEN contains(s, 'blog') OR contains(s, 'influen') THEN 'blogger'
+         WHEN contains(s, 'avito') THEN 'avito'
+         WHEN contains(s, 'metrika') OR contains(s, 'metrica') THEN 'yandex_metrika'
     END AS channel_code
   FROM l
 )

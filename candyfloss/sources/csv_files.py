@@ -144,14 +144,11 @@ def columns_mapped(header: Column, positions: dict[str, Column]) -> Column:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-distribute a table of files over the cluster's cores when its scan
-    yields fewer partitions than there are cores.
+    """Hash-distribute a table of files over the cluster's cores.
 
-    Parsing is CPU work per file, so a landing table stored as one small file
-    would otherwise parse in a single task.  A table already split into at
-    least as many partitions as cores is left as it is, without a shuffle.
+    Parsing is CPU work per file, so a landing table stored as a few small files
+    would otherwise parse in as few tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, key)

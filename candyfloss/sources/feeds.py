@@ -177,10 +177,13 @@ def provider_rows(payloads: DataFrame, providers: list[str] | None = None,
 
     return (flat.groupBy(*_PAYLOAD_KEYS, "date")
             .agg(F.when(vk, F.min("pos")).otherwise(F.max("pos")).alias("pos"),
-                 F.round(summed_or_last("cost"), 2).cast(MONEY).alias("cost"),
+                 F.round(summed_or_last("cost"), 2).alias("_cost"),
                  summed_or_last("impressions").cast("bigint").alias("impressions"),
                  summed_or_last("clicks").cast("bigint").alias("clicks"),
                  summed_or_last("conversions").cast("bigint").alias("conversions"))
+            # A day whose cost is too large to store is left out, the others stay.
+            .withColumn("cost", F.col("_cost").try_cast(MONEY))
+            .filter(F.col("_cost").isNull() | F.col("cost").isNotNull())
             .select(*_PAYLOAD_KEYS, "pos", "date", "cost", "impressions", "clicks", "conversions"))
 
 
