@@ -75,3 +75,10 @@ def last_touch_attribution(spark: SparkSession, location: str) -> DataFrame:
 def list_reports(spark: SparkSession, location: str, k: int = 50) -> DataFrame:
     """The latest reports without model, prompt data or HTML."""
     return listing.list_reports(_tables(spark, location).reports, k)
+
+
+def customer_ltv_by_first_campaign(spark: SparkSession, location: str) -> DataFrame:
+    """Lifetime value, average check and repeat rate of customers per first-touch campaign."""
+    pin_utc(spark)
+    t = Tables(spark, location)
+    return attr.customer_ltv_by_first_campaign(t.shop_sales, t.campaigns)

@@ -17,11 +17,14 @@ CASES = [
     ("month_campaigns", campaigns.month_campaigns, False),
     ("roi_bands", campaigns.roi_bands, False),
     ("budget_alerts", campaigns.budget_alerts, False),
+    ("roi_alerts", campaigns.roi_alerts, False),
+    ("campaign_daily_gaps", campaigns.campaign_daily_gaps, False),
     ("promo_code_usage", campaigns.promo_code_usage, False),
     ("active_channels", campaigns.active_channels, True),
     ("sales_stats", sales.sales_stats, False),
     ("weekly_sales_stats", sales.weekly_sales_stats, False),
     ("customer_ltv", sales.customer_ltv, False),
+    ("customer_ltv_by_first_campaign", sales.customer_ltv_by_first_campaign, False),
     ("top_products", sales.top_products, False),
     ("recent_sales", sales.recent_sales, True),
     ("attribute_sales", sales.attribute_sales, False),
