@@ -84,7 +84,31 @@ def to_money(x: Column) -> Column:
 _ISO = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
         r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
         r"(Z|[+-][0-9]{2}:?[0-9]{2})?$")
-_DAY_FIRST = r"^([0-9]{1,2})[./-]([0-9]{1,2})[./-]([0-9]{2,4})(?:\s+([0-9]{1,2}):([0-9]{2}))?"
+
+
+def _whole_number(text: Column, most_digits: int) -> Column:
+    """Text of one to ``most_digits`` ASCII digits as an integer; NULL for any other."""
+    only_digits = F.translate(text, "0123456789", "") == F.lit("")
+    return F.when(F.length(text).between(1, most_digits) & only_digits, text.cast("int"))
+
+
+def _day_first_instant(s: Column, tz: str) -> Column:
+    """Read ``day.month.year`` with an optional clock time; NULL for any other text.
+
+    The three separators count alike, so all become points and the text is cut at the
+    first two.  What follows the month starts with the year.
+    """
+    day_month_rest = F.split(F.translate(s, "/-", ".."), "[.]", 3)
+    rest = F.get(day_month_rest, 2)
+    year = F.regexp_extract(rest, "^[0-9]{1,4}", 0)
+    clock = F.split(F.regexp_extract(rest, rf"^[0-9]{{2,4}}{WS}+([0-9]{{1,2}}:[0-9]{{2}})", 1), ":")
+    century = F.when(F.length(year) == 2, F.lit(2000)).when(F.length(year) == 4, F.lit(0))
+    return F.try_make_timestamp(
+        century + _whole_number(year, 4), _whole_number(F.get(day_month_rest, 1), 2),
+        _whole_number(F.get(day_month_rest, 0), 2),
+        F.coalesce(_whole_number(F.get(clock, 0), 2), F.lit(0)),
+        F.coalesce(_whole_number(F.get(clock, 1), 2), F.lit(0)),
+        F.lit(0).cast("decimal(8,6)"), F.lit(tz))
 
 
 def parse_instant(c: Column | str, tz: str = "UTC") -> Column:
@@ -102,9 +126,6 @@ def parse_instant(c: Column | str, tz: str = "UTC") -> Column:
     """
     s = trim_text(c)
 
-    def num(x):
-        return F.when(x != F.lit(""), x.cast("int"))
-
     # ISO: once the whole text matches, every part sits at a fixed position
     # except the fraction and the offset, which two small patterns pick out.
     has_time = F.substring(s, 11, 1).isin("T", " ")
@@ -125,18 +146,8 @@ def parse_instant(c: Column | str, tz: str = "UTC") -> Column:
         F.when(has_time, F.substring(s, 15, 2).cast("int")).otherwise(F.lit(0)),
         seconds, zone)
 
-    # Day first: the matched prefix holds only digit groups and separators.
-    parts = F.split(F.regexp_extract(s, _DAY_FIRST, 0), "[^0-9]+")
-    year_txt = F.get(parts, 2)
-    year = (F.when(F.length(year_txt) == 2, F.concat(F.lit("20"), year_txt))
-             .when(F.length(year_txt) == 4, year_txt))
-    dmy_ts = F.try_make_timestamp(
-        num(year), num(F.get(parts, 1)), num(F.get(parts, 0)),
-        F.coalesce(num(F.get(parts, 3)), F.lit(0)), F.coalesce(num(F.get(parts, 4)), F.lit(0)),
-        F.lit(0).cast("decimal(8,6)"), F.lit(tz))
-
     return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.when(s.rlike(_ISO), iso_ts))
-             .when(s.rlike(_DAY_FIRST), dmy_ts))
+             .otherwise(_day_first_instant(s, tz)))
 
 
 def clean_promo_code(c: Column | str) -> Column:

@@ -38,3 +38,18 @@ def test_date_reader_matches_python_reader(spark):
     got = {r.i: r.t for r in df.select("i", parse_instant(F.col("d")).alias("t")).collect()}
     for i, d in enumerate(DATES):
         assert got[i] == brute.parse_instant(d), (d, got[i])
+
+
+def test_day_first_dates(spark):
+    from candyfloss.functions.cleansing import parse_instant
+
+    want = {
+        "5.3.24": "2024-03-05 00:00:00", "05/03/2024 7:45": "2024-03-05 07:45:00",
+        "05-03-2024 17:45:59": "2024-03-05 17:45:00", "5.3/2024 later": "2024-03-05 00:00:00",
+        "05.03.2024г.": "2024-03-05 00:00:00", "05.03.2024 123:45": "2024-03-05 00:00:00",
+        "30.02.2024": None, "1.13.2024": None, "5.3.202": None, "5.3.4": None, "005.3.2024": None,
+        "5 .3.2024": None, "5.3": None, ".3.2024": None, "": None, "5.3.2024 25:00": None,
+    }
+    df = spark.createDataFrame([(d,) for d in want], "d string")
+    got = {r.d: r.t for r in df.select("d", parse_instant("d").cast("string").alias("t")).collect()}
+    assert got == want
