@@ -26,11 +26,11 @@ from candyfloss.plans import daily as daily_plans
 from candyfloss.plans import reports as report_plans
 from candyfloss.plans import validation as validation_plans
 from candyfloss.session import pin_utc
-from candyfloss.sources.tables import Tables, schema_of, table_path
-
-# Upload ids already appended to the sales table, kept beside it so that a
-# rerun over the same uploads appends nothing twice.
-SALES_LEDGER = "sales_import_ledger"
+from candyfloss.sources.additions import Run, added_rows, path_exists
+from candyfloss.sources.tables import Tables, load_table, schema_of, table_path
+from candyfloss.streaming.common import run_batches, stream_table, work_folder
+from candyfloss.streaming.daily import streamed_daily
+from candyfloss.streaming.leads import streamed_posts
 
 
 def _same_place(a: str, b: str) -> bool:
@@ -48,52 +48,52 @@ def _write(df: DataFrame, target: str, name: str) -> str:
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema_of(name).fields])
 
 
+def _add_sales(spark: SparkSession, uploads: DataFrame, location: str, target: str) -> dict[str, str]:
+    """Import those of the uploads that no finished run has dealt with."""
+    now = Tables(spark, (location, target))
+    done = added_rows(spark, target, "sales_upload_reports", "upload_id bigint")
+    files = imports.read_sales_files(uploads.join(done, "upload_id", "left_anti"))
+    run = Run(spark, target)
+    # Parsed once; sales, rejects and reports all read the written lines.
+    lines = run.write(imports.sales_lines(files), "staged_sales_lines")
+    reports = run.write(imports.upload_report(files, lines, imports.SALES_ERROR_CAP), "sales_upload_reports")
+    run.write(imports.rejected_lines(lines).unionByName(imports.rejected_files(reports)),
+              "sales_upload_rejects")
+    new = imports.assign_sale_ids(imports.accepted_sales_lines(lines), now.shop_sales)
+    new = run.write(_stored(new, "shop_sales"), "shop_sales", "period")
+    buyers = new.select(F.col("customer_phone_normalized").alias("phone_normalized")).distinct()
+    known = now.customer_attribution.join(buyers, "phone_normalized", "left_semi")
+    run.write(_stored(attr.merge_attribution(known, new, now.campaigns), "customer_attribution"),
+              "customer_attribution")
+    return run.finish()
+
+
 def import_sales(spark: SparkSession, location: str, target: str) -> dict[str, str]:
     """Import every sales upload not imported before.
 
-    Appends accepted lines to ``shop_sales`` with new ids in upload and line
-    order, folds them into ``customer_attribution`` in id order, and writes
-    ``sales_upload_rejects`` (every rejected line), ``sales_upload_reports``
-    (one per file) and the ledger of imported uploads.  Returns the paths
-    written.
+    Adds accepted lines to ``shop_sales`` (a folder per month) with new ids in upload and
+    line order, the customers they changed to ``customer_attribution``, every rejected
+    line or file to ``sales_upload_rejects`` and one row per file to
+    ``sales_upload_reports``, which also tells later runs what is done.  Returns the
+    paths of the added rows.
     """
     _check(location, target)
     pin_utc(spark)
-    t = Tables(spark, location)
-    ledger_path = table_path(location, SALES_LEDGER)
-    done = (spark.read.parquet(ledger_path) if _exists(spark, ledger_path)
-            else spark.createDataFrame([], "upload_id bigint"))
-    uploads = t.csv_uploads.join(done, "upload_id", "left_anti")
-    files = imports.read_sales_files(uploads)
-    lines = imports.sales_lines(files)
-
-    # Stage the parsed lines once; sales, rejects and reports all read them.
-    staged = spark.read.parquet(_write(lines, target, "staged_sales_lines"))
-    new_sales = imports.assign_sale_ids(imports.accepted_sales_lines(staged), t.shop_sales)
-    new_sales = spark.read.parquet(_write(_stored(new_sales, "shop_sales"), target, "staged_new_sales"))
-    out = {
-        "shop_sales": _write(t.shop_sales.unionByName(new_sales), target, "shop_sales"),
-        "customer_attribution": _write(
-            _stored(attr.merge_attribution(t.customer_attribution, new_sales, t.campaigns),
-                    "customer_attribution"),
-            target, "customer_attribution"),
-        "sales_upload_rejects": _write(imports.rejected_lines(staged), target, "sales_upload_rejects"),
-        "sales_upload_reports": _write(imports.upload_report(files, staged, imports.SALES_ERROR_CAP),
-                                       target, "sales_upload_reports"),
-    }
-    imported = files.filter(F.col("status") == F.lit("ok")).select("upload_id")
-    out[SALES_LEDGER] = _write(done.unionByName(imported).distinct(), target, SALES_LEDGER)
-    return out
+    return _add_sales(spark, Tables(spark, location).csv_uploads, location, target)
+
+
+def stream_sales(spark: SparkSession, location: str, target: str, max_files: int | None = None) -> None:
+    """Import sales uploads as they land, each micro-batch as ``import_sales`` would.
+    A micro-batch that Spark repeats finds its uploads done and adds nothing."""
+    _check(location, target)
+    pin_utc(spark)
+    run_batches(stream_table(spark, location, "csv_uploads", max_files),
+                work_folder(spark, "import_sales", f"{location}>{target}"),
+                lambda uploads, _: _add_sales(spark, uploads, location, target))
 
 
 def refresh_daily(spark: SparkSession, location: str, target: str) -> dict[str, str]:
@@ -128,64 +128,68 @@ def refresh_daily(spark: SparkSession, location: str, target: str) -> dict[str,
     }
 
 
+def _add_leads(spark: SparkSession, posts: DataFrame, location: str, target: str) -> dict[str, str]:
+    """Decide those of the parsed posts that no finished run has decided."""
+    leads = load_table(spark, (location, target), "leads")
+    done = added_rows(spark, target, "lead_post_outcomes", "post_id bigint")
+    run = Run(spark, target)
+    posts = run.write(posts.join(done, "post_id", "left_anti"), "staged_lead_posts")
+    base = load_table(spark, location, "leads").agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+    lead_id = F.lit(base) + F.col("post_id")
+    new = lead_ops.new_leads(lead_ops.decide_posts(posts, leads)).withColumn("id", lead_id)
+    run.write(_stored(new, "leads"), "leads")
+    run.write(lead_ops.lead_post_outcomes(posts, leads)
+              .withColumn("lead_id", F.when(F.col("outcome") == F.lit("new"), lead_id)), "lead_post_outcomes")
+    return run.finish()
+
+
 def ingest_leads(spark: SparkSession, location: str, target: str) -> dict[str, str]:
-    """Append new leads from the lead form posts and record every post's outcome.
+    """Add new leads from the lead form posts to ``leads`` and every post's outcome to
+    ``lead_post_outcomes``, which also tells later runs what is done.
 
-    A new lead's id is the stored maximum plus its post id, so ids follow post
-    order and a rerun over the same posts finds their keys stored and adds
-    nothing.
+    A new lead's id is the stored maximum plus its post id, so ids follow post order.
     """
     _check(location, target)
     pin_utc(spark)
-    t = Tables(spark, location)
-    parsed = lead_ops.parse_lead_posts(t.lead_posts)
-    staged = spark.read.parquet(_write(parsed, target, "staged_lead_posts"))
-    outcomes = lead_ops.lead_post_outcomes(staged, t.leads)
-    base = t.leads.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    new = lead_ops.new_leads(lead_ops.decide_posts(staged, t.leads)).withColumn(
-        "id", F.lit(base) + F.col("post_id"))
-    return {
-        "leads": _write(t.leads.unionByName(_stored(new, "leads")), target, "leads"),
-        "lead_post_outcomes": _write(
-            outcomes.withColumn("lead_id", F.when(F.col("outcome") == F.lit("new"),
-                                                  F.lit(base) + F.col("post_id"))),
-            target, "lead_post_outcomes"),
-    }
+    return _add_leads(spark, lead_ops.parse_lead_posts(Tables(spark, location).lead_posts), location, target)
 
 
 def stream_leads(spark: SparkSession, location: str, target: str) -> dict[str, str]:
-    """Run the lead-post stream over what has landed and write ``leads`` with
-    its new leads (id = stored maximum + post id, so each key is appended once
-    however often this runs) and ``lead_post_outcomes`` for every post seen."""
+    """Run the lead-post stream over what has landed and add its new leads and outcomes
+    as ``ingest_leads`` does."""
     _check(location, target)
-    from candyfloss.streaming import leads as lead_stream
-    t = Tables(spark, location)
-    base = t.leads.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    posts = spark.read.parquet(_write(lead_stream.streamed_posts(spark, location), target, "staged_lead_posts"))
-    decided = lead_ops.decide_posts(posts, t.leads)
-    new = lead_ops.new_leads(decided).withColumn("id", F.lit(base) + F.col("post_id"))
-    outcomes = lead_ops.lead_post_outcomes(posts, t.leads)
-    return {
-        "leads": _write(t.leads.unionByName(_stored(new, "leads")), target, "leads"),
-        "lead_post_outcomes": _write(
-            outcomes.withColumn("lead_id", F.when(F.col("outcome") == F.lit("new"),
-                                                  F.lit(base) + F.col("post_id"))),
-            target, "lead_post_outcomes"),
-    }
+    return _add_leads(spark, streamed_posts(spark, location), location, target)
+
+
+def stream_daily(spark: SparkSession, location: str, target: str) -> dict[str, str]:
+    """Run the streams of spend files, feeds and admin entries over what has landed and
+    write the ``campaign_daily`` they lead to."""
+    _check(location, target)
+    stored = load_table(spark, location, "campaign_daily")
+    merged = daily_ops.with_row_ids(streamed_daily(spark, location), stored)
+    return {"campaign_daily": _write(_stored(merged, "campaign_daily"), target, "campaign_daily")}
 
 
 def replay_admin(spark: SparkSession, location: str, target: str) -> dict[str, str]:
     """Apply the admin request log one request after another and write the new
     ``campaigns``, ``promo_codes``, ``campaign_daily`` and ``leads`` with one
-    outcome row per request (``change_request_outcomes``)."""
+    outcome row per request (``change_request_outcomes``).  Requests that already have an
+    outcome at ``location`` were applied to its tables before and are left out."""
     _check(location, target)
     pin_utc(spark)
     t = Tables(spark, location)
-    result = replay_ops.replay(t.change_requests, t.campaigns, t.channels, t.customer_attribution,
+    earlier = table_path(location, "change_request_outcomes")
+    done = spark.read.parquet(earlier) if path_exists(spark, earlier) else None
+    requests = t.change_requests
+    if done is not None:
+        requests = requests.join(done.select("request_id"), "request_id", "left_anti").select(*requests.columns)
+    result = replay_ops.replay(requests, t.campaigns, t.channels, t.customer_attribution,
                                t.leads, t.campaign_daily, t.promo_codes)
     daily = daily_ops.with_row_ids(result["campaign_daily"], t.campaign_daily)
     return {
-        "change_request_outcomes": _write(result["outcomes"], target, "change_request_outcomes"),
+        "change_request_outcomes": _write(
+            result["outcomes"] if done is None else done.unionByName(result["outcomes"]),
+            target, "change_request_outcomes"),
         "campaigns": _write(_stored(result["campaigns"], "campaigns"), target, "campaigns"),
         "promo_codes": _write(_stored(
             result["promo_codes"].join(t.promo_codes.select("code", "created_at"), "code", "left")
@@ -197,14 +201,25 @@ def replay_admin(spark: SparkSession, location: str, target: str) -> dict[str, s
 
 
 def fold_attribution(spark: SparkSession, location: str, target: str) -> dict[str, str]:
-    """Fold every stored sale into the stored first-touch state and write the
-    new ``customer_attribution`` (``updated_at`` moves on touched phones)."""
+    """Fold every stored sale that is not in it yet into the stored first-touch state and
+    write the new ``customer_attribution`` (``updated_at`` moves on touched phones).
+
+    Sale ids follow import order, so ``folded_sales`` beside the state tells by the
+    highest id folded what is in it."""
     _check(location, target)
     pin_utc(spark)
     t = Tables(spark, location)
-    state = attr.merge_attribution(t.customer_attribution, t.shop_sales, t.campaigns)
-    return {"customer_attribution": _write(_stored(state, "customer_attribution"), target,
-                                           "customer_attribution")}
+    sales, earlier = t.shop_sales, table_path(location, "folded_sales")
+    highest = sales.agg(F.max("id").alias("highest_id"))
+    if path_exists(spark, earlier):
+        folded = spark.read.parquet(earlier)
+        sales = sales.filter(F.col("id") > F.coalesce(folded.agg(F.max("highest_id")).scalar(), F.lit(-1)))
+        highest = highest.unionByName(folded)
+    state = attr.merge_attribution(t.customer_attribution, sales, t.campaigns)
+    return {
+        "customer_attribution": _write(_stored(state, "customer_attribution"), target, "customer_attribution"),
+        "folded_sales": _write(highest.agg(F.max("highest_id").alias("highest_id")), target, "folded_sales"),
+    }
 
 
 def seed_channels(spark: SparkSession, location: str, target: str, seed=None) -> dict[str, str]:
@@ -247,11 +262,11 @@ def monthly_reports(spark: SparkSession, location: str, target: str) -> dict[str
     (starting from the stored reports when the target has none yet)."""
     _check(location, target)
     path = table_path(target, "reports")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         _write(Tables(spark, location).reports, target, "reports")
     report_plans.append_monthly_reports(spark, location, path)
     return {"reports": path}
 
 
 __all__ = ["fold_attribution", "import_sales", "ingest_leads", "monthly_reports", "refresh_daily",
-           "replay_admin", "seed_channels", "stream_leads", "validate"]
+           "replay_admin", "seed_channels", "stream_daily", "stream_leads", "stream_sales", "validate"]

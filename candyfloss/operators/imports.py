@@ -151,6 +151,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
             .select("upload_id", "line", "reason", "date_raw", "amount_raw"))
 
 
+def rejected_files(reports: DataFrame) -> DataFrame:
+    """Files rejected as a whole, as rejects of line 0 with the file's status as reason."""
+    return (reports.filter(F.col("status") != F.lit("ok"))
+            .select("upload_id", F.lit(0).alias("line"), F.col("status").alias("reason"),
+                    F.lit(None).cast("string").alias("date_raw"),
+                    F.lit(None).cast("string").alias("amount_raw")))
+
+
 def upload_report(files: DataFrame, lines: DataFrame, cap: int) -> DataFrame:
     """Per file: status, total_rows, inserted, error_count, columns_mapped and the
     first ``cap`` errors by line (counts are 0 unless the status is ``ok``)."""

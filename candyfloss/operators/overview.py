@@ -31,6 +31,24 @@ def _as_date(value) -> Column:
     return F.lit(value).cast("date")
 
 
+def report_period(start: str | None = None, end: str | None = None,
+                  today: dt.date | None = None) -> tuple[str, str]:
+    """The days that a report covers: ``start`` and ``end`` as ``YYYY-MM-DD``.
+
+    A bound that is missing or no such date takes its own default: the first day of
+    the current UTC month for the start, today for the end.
+    """
+    today = today or dt.datetime.now(dt.timezone.utc).date()
+
+    def bound(text, default: dt.date) -> str:
+        try:
+            return dt.datetime.strptime(str(text), "%Y-%m-%d").date().isoformat()
+        except ValueError:
+            return default.isoformat()
+
+    return bound(start, today.replace(day=1)), bound(end, today)
+
+
 def date_in_range(c: Column, start, end) -> Column:
     """Inclusive calendar-day test on a ``date`` column."""
     return (c >= _as_date(start)) & (c <= _as_date(end))

@@ -11,10 +11,6 @@ from __future__ import annotations
 
 from pathlib import Path
 
-# The default reporting window of the dashboards: the chain's recorded activity.
-REPORT_FROM = "2024-01-01"
-REPORT_TO = "2026-06-30"
-
 _SQL_DIR = Path(__file__).resolve().parent / "sql"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candyfloss.operators import leads as op
 from candyfloss.operators import listing
-from candyfloss.plans import REPORT_FROM, REPORT_TO
+from candyfloss.operators.overview import report_period
 from candyfloss.session import pin_utc
 from candyfloss.sources.tables import Tables
 
@@ -16,10 +16,10 @@ def _tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)
 
 
-def list_leads(spark: SparkSession, location: str, start: str = REPORT_FROM, end: str = REPORT_TO,
+def list_leads(spark: SparkSession, location: str, start: str | None = None, end: str | None = None,
                channel: str | None = None, limit=500) -> DataFrame:
-    """The newest leads in a date range, optionally of one channel."""
-    return listing.list_leads(_tables(spark, location).leads, start, end, channel, limit)
+    """The newest leads in a date range (the current month by default), optionally of one channel."""
+    return listing.list_leads(_tables(spark, location).leads, *report_period(start, end), channel, limit)
 
 
 def reclassify_leads(spark: SparkSession, location: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candyfloss.sources.additions import added_rows, newest_per_key
+
 MONEY = "decimal(14,2)"
 
 SCHEMAS: dict[str, str] = {
@@ -97,19 +99,30 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, location: str | tuple[str, str], name: str) -> DataFrame:
     """Scan one stored or landing table from Parquet at ``location``.
 
+    A pair ``(location, added)`` gives the table with what import jobs have added to it
+    below ``added``: new sales and leads, and the customers that new sales changed.
+
     The scan is lazy: a later ``select``/``filter`` prunes columns and pushes
     predicates into the Parquet reader.
     """
-    return conform(spark.read.parquet(table_path(location, name)), name)
+    if isinstance(location, str):
+        return conform(spark.read.parquet(table_path(location, name)), name)
+    stored = load_table(spark, location[0], name)
+    if name not in ("shop_sales", "leads", "customer_attribution"):
+        return stored
+    rows = added_rows(spark, location[1], name, SCHEMAS[name])
+    if name == "customer_attribution":
+        return newest_per_key(stored, rows, "phone_normalized")
+    return stored.unionByName(rows.drop("run"))
 
 
 class Tables:
     """Lazy access to all tables of one storage location, by attribute name."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | tuple[str, str]):
         self.spark = spark
         self.location = location
 

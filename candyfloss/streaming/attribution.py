@@ -62,5 +62,6 @@ def stream_customer_attribution(spark: SparkSession, location: str,
     stored = initial_state(load_table(spark, location, "customer_attribution"))
     run_deltas(stream_table(spark, location, "shop_sales", max_files), folder,
                lambda batch: batch_state(batch, campaigns))
-    deltas = read_deltas(spark, folder, lambda: stored.limit(0))
+    deltas = read_deltas(spark, folder, lambda: stored.limit(0),
+                         lambda states: merge_states(stored.limit(0), states))
     return merge_states(stored, deltas).select(*attr.STATE_COLUMNS)

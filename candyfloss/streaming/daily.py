@@ -100,8 +100,9 @@ def fold_writes(log: DataFrame, new: DataFrame) -> DataFrame:
     return kept.drop("_cut", "_full")
 
 
-def stream_campaign_daily(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
-    """The campaign-by-day table kept current from the three landing streams."""
+def streamed_daily(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
+    """Run the three landing streams to the end of what has landed and return the
+    campaign-by-day table they lead to."""
     pin_utc(spark)
     folder = work_folder(spark, "campaign_daily", location)
     campaigns = load_table(spark, location, "campaigns")
@@ -116,6 +117,12 @@ def stream_campaign_daily(spark: SparkSession, location: str, max_files: int | N
                                "change_requests", "request_id", "received_at", "action")))
     run_deltas(stream, folder,
                lambda batch: fold_writes(_empty_log(spark), writes_of(batch, campaigns)))
-    log = fold_writes(_empty_log(spark), read_deltas(spark, folder, lambda: _empty_log(spark)))
+    log = read_deltas(spark, folder, lambda: _empty_log(spark),
+                      lambda writes: fold_writes(_empty_log(spark), writes))
     stored = load_table(spark, location, "campaign_daily")
-    return op.merge_daily(stored, log).select(*op.DAILY_COLUMNS)
+    return op.merge_daily(stored, log)
+
+
+def stream_campaign_daily(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
+    """The campaign-by-day table kept current from the three landing streams."""
+    return streamed_daily(spark, location, max_files).select(*op.DAILY_COLUMNS)

@@ -34,7 +34,8 @@ def streamed_posts(spark: SparkSession, location: str, max_files: int | None = N
     pin_utc(spark)
     folder = work_folder(spark, "lead_posts", location)
     run_deltas(stream_table(spark, location, "lead_posts", max_files), folder, op.parse_lead_posts)
-    return read_deltas(spark, folder, lambda: _no_posts(spark)).dropDuplicates(["post_id"])
+    return read_deltas(spark, folder, lambda: _no_posts(spark),
+                       lambda posts: posts.dropDuplicates(["post_id"]))
 
 
 def stream_lead_posts(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candyfloss.operators import overview as ov
-from candyfloss.plans import REPORT_FROM, REPORT_TO
 from candyfloss.session import pin_utc
 from candyfloss.sources.tables import load_table
 from candyfloss.streaming.common import exists, stream_table, work_folder
@@ -28,10 +27,11 @@ def _run_complete(agg: DataFrame, folder: str) -> None:
     query.awaitTermination()
 
 
-def stream_channel_overview(spark: SparkSession, location: str, start: str = REPORT_FROM,
-                            end: str = REPORT_TO, max_files: int | None = None) -> DataFrame:
+def stream_channel_overview(spark: SparkSession, location: str, start: str | None = None,
+                            end: str | None = None, max_files: int | None = None) -> DataFrame:
     """Channel overview over ``start..end`` from streamed daily rows and leads."""
     pin_utc(spark)
+    start, end = ov.report_period(start, end)
     folder = work_folder(spark, f"channel_overview-{start}-{end}", location)
     campaigns = load_table(spark, location, "campaigns")
     channels = load_table(spark, location, "channels")

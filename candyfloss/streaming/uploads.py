@@ -34,4 +34,5 @@ def stream_sales_uploads(spark: SparkSession, location: str, max_files: int | No
     pin_utc(spark)
     folder = work_folder(spark, "sales_uploads", location)
     run_deltas(stream_table(spark, location, "csv_uploads", max_files), folder, batch_lines)
-    return read_deltas(spark, folder, lambda: _empty(spark)).dropDuplicates(["upload_id", "line"])
+    return read_deltas(spark, folder, lambda: _empty(spark),
+                       lambda lines: lines.dropDuplicates(["upload_id", "line"]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 from decimal import Decimal
@@ -9,6 +10,15 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
+# The days that the test tables cover.
+PERIOD = {"start": "2024-01-01", "end": "2026-06-30"}
+
+
+def whole_period(report):
+    """``report`` over all days of the test tables instead of the current month."""
+    return functools.wraps(report)(functools.partial(report, **PERIOD))
+
+
 TABLES = [
     "channels", "campaigns", "shop_sales", "campaign_daily", "customer_attribution",
     "promo_codes", "leads", "reports", "csv_uploads", "feed_payloads", "lead_posts",

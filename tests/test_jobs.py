@@ -1,19 +1,20 @@
-"""Jobs write consistent new table versions, and rerunning them over their own
-output changes nothing."""
+"""Jobs write consistent tables, and running them again changes nothing."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from candyfloss import jobs
+from candyfloss.operators import attribution
 from candyfloss.plans import imports as import_plans
 from candyfloss.plans import leads as lead_plans
+from candyfloss.sources.additions import Run
 from candyfloss.sources.tables import SCHEMAS, load_table, table_path
 
 
 def _overlay(spark, base, top, dst):
     """Write every table of ``base``, replaced by ``top``'s version where it has one."""
     import os
-    for name in [*SCHEMAS, jobs.SALES_LEDGER]:
+    for name in [*SCHEMAS, "change_request_outcomes", "folded_sales"]:
         src = top if os.path.exists(table_path(top, name)) else base
         if os.path.exists(table_path(src, name)):
             spark.read.parquet(table_path(src, name)).write.parquet(table_path(dst, name))
@@ -24,37 +25,71 @@ def test_target_must_differ(spark, small):
         jobs.import_sales(spark, small, small + "/")
 
 
-def test_sales_import_appends_once(spark, small, tmp_path):
-    first = str(tmp_path / "first")
-    out = jobs.import_sales(spark, small, first)
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_sales_import_adds_only_new_rows_and_only_once(spark, small, tmp_path):
+    added = str(tmp_path / "added")
+    out = jobs.import_sales(spark, small, added)
     stored = load_table(spark, small, "shop_sales")
-    sales = spark.read.parquet(out["shop_sales"])
     accepted = import_plans.import_sales_uploads(spark, small).count()
+    assert spark.read.parquet(out["shop_sales"]).count() == accepted > 0
+
+    now = (small, added)
+    sales = load_table(spark, now, "shop_sales")
     assert sales.count() == stored.count() + accepted
     assert sales.select("id").distinct().count() == sales.count()
+    assert sales.filter(F.col("period") != F.date_format("sold_at", "yyyy-MM")).exceptAll(stored).count() == 0
     new_ids = sales.join(stored.select("id"), "id", "left_anti").agg(F.min("id"), F.max("id")).first()
     assert new_ids[0] == stored.agg(F.max("id")).first()[0] + 1
     assert new_ids[1] - new_ids[0] + 1 == accepted
-    attribution = spark.read.parquet(out["customer_attribution"])
-    assert attribution.select("phone_normalized").distinct().count() == attribution.count()
 
-    merged = str(tmp_path / "merged")
-    _overlay(spark, small, first, merged)
-    again = jobs.import_sales(spark, merged, str(tmp_path / "again"))
-    assert spark.read.parquet(again["shop_sales"]).count() == sales.count()
+    customers = load_table(spark, now, "customer_attribution").drop("updated_at")
+    folded = attribution.merge_attribution(
+        load_table(spark, small, "customer_attribution"), sales.join(stored.select("id"), "id", "left_anti"),
+        load_table(spark, small, "campaigns")).drop("updated_at")
+    assert _same(customers, folded)
 
+    reports = spark.read.parquet(out["sales_upload_reports"])
+    rejects = spark.read.parquet(out["sales_upload_rejects"])
+    whole_files = {r.upload_id: r.reason for r in rejects.filter("line = 0").collect()}
+    assert whole_files == {r.upload_id: r.status for r in reports.filter("status <> 'ok'").collect()}
 
-def test_lead_ingest_appends_once(spark, small, tmp_path):
-    first = str(tmp_path / "first")
-    out = jobs.ingest_leads(spark, small, first)
-    leads = spark.read.parquet(out["leads"])
+    again = jobs.import_sales(spark, small, added)
+    assert all(spark.read.parquet(again[name]).count() == 0
+               for name in ("sales_upload_reports", "sales_upload_rejects", "customer_attribution"))
+    assert load_table(spark, now, "shop_sales").count() == stored.count() + accepted
+
+
+def test_rows_of_an_unfinished_run_do_not_count(spark, small, tmp_path):
+    added = str(tmp_path / "added")
+    leads = load_table(spark, small, "leads")
+    Run(spark, added).write(leads, "leads")
+    Run(spark, added).finish()
+    assert load_table(spark, (small, added), "leads").count() == leads.count()
+
+
+def test_streamed_sales_equal_the_batch_import(spark, small, tmp_path):
+    batch, streamed = str(tmp_path / "batch"), str(tmp_path / "streamed")
+    jobs.import_sales(spark, small, batch)
+    jobs.stream_sales(spark, small, streamed)
+    jobs.stream_sales(spark, small, streamed)
+    for name in ("shop_sales", "customer_attribution"):
+        assert _same(load_table(spark, (small, batch), name).drop("updated_at"),
+                     load_table(spark, (small, streamed), name).drop("updated_at"))
+
+
+def test_lead_ingest_adds_only_new_rows_and_only_once(spark, small, tmp_path):
+    added = str(tmp_path / "added")
+    out = jobs.ingest_leads(spark, small, added)
     new = lead_plans.ingest_lead_posts(spark, small).count()
+    assert spark.read.parquet(out["leads"]).count() == new > 0
+    leads = load_table(spark, (small, added), "leads")
     assert leads.count() == load_table(spark, small, "leads").count() + new
     assert leads.select("id").distinct().count() == leads.count()
-    merged = str(tmp_path / "merged")
-    _overlay(spark, small, first, merged)
-    again = jobs.ingest_leads(spark, merged, str(tmp_path / "again"))
-    assert spark.read.parquet(again["leads"]).count() == leads.count()
+    again = jobs.ingest_leads(spark, small, added)
+    assert all(spark.read.parquet(path).count() == 0 for path in again.values())
 
 
 def test_daily_refresh_and_replay_write_tables(spark, small, tmp_path):
@@ -82,6 +117,12 @@ def test_daily_refresh_and_replay_write_tables(spark, small, tmp_path):
         kept_daily = spark.read.parquet(out["campaign_daily"])
         assert kept_daily.filter(F.col("campaign_id").isin(deleted)).count() == 0
 
+    merged = str(tmp_path / "merged")
+    _overlay(spark, small, str(tmp_path / "admin"), merged)
+    again = jobs.replay_admin(spark, merged, str(tmp_path / "again"))
+    for name in ("campaigns", "leads", "change_request_outcomes"):
+        assert _same(spark.read.parquet(again[name]), spark.read.parquet(out[name]))
+
 
 def test_validate_splits_every_row(spark, odd, tmp_path):
     out = jobs.validate(spark, odd, str(tmp_path / "checked"))
@@ -109,6 +150,10 @@ def test_fold_attribution_job_matches_query(spark, small, tmp_path):
     out = jobs.fold_attribution(spark, small, str(tmp_path / "attr"))
     written = spark.read.parquet(out["customer_attribution"]).drop("updated_at")
     assert written.exceptAll(sales_plans.update_customer_attribution(spark, small)).count() == 0
+    merged = str(tmp_path / "merged")
+    _overlay(spark, small, str(tmp_path / "attr"), merged)
+    again = jobs.fold_attribution(spark, merged, str(tmp_path / "again"))
+    assert _same(spark.read.parquet(again["customer_attribution"]).drop("updated_at"), written)
 
 
 def test_stream_leads_job_matches_batch_job(spark, small, tmp_path):

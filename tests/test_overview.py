@@ -1,18 +1,21 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from candyfloss.operators.overview import report_period
 from candyfloss.plans import overview, reference_sql
 
-from oracle import assert_same_rows, duckdb_rows
+from oracle import PERIOD, assert_same_rows, duckdb_rows
 
 
 def test_channel_overview_matches_sql(spark, medium):
-    got = overview.channel_overview(spark, medium).collect()
+    got = overview.channel_overview(spark, medium, **PERIOD).collect()
     want = duckdb_rows(medium, reference_sql("channel_overview"))
     assert_same_rows(got, want, ordered=True)
 
 
 def test_overview_totals_matches_sql(spark, medium):
-    got = overview.overview_totals(spark, medium).collect()
+    got = overview.overview_totals(spark, medium, **PERIOD).collect()
     want = duckdb_rows(medium, reference_sql("overview_totals"))
     assert_same_rows(got, want)
 
@@ -34,3 +37,11 @@ def test_by_month_sums_to_whole_span(spark, small):
     assert a.keys() == b.keys()
     for k in a:
         assert [float(x) for x in a[k]] == [float(x) for x in b[k]]
+
+
+def test_each_missing_or_malformed_bound_takes_its_own_default():
+    today = dt.date(2025, 3, 17)
+    assert report_period(today=today) == ("2025-03-01", "2025-03-17")
+    assert report_period("2024-05-02", None, today) == ("2024-05-02", "2025-03-17")
+    assert report_period("yesterday", "2025-02-30", today) == ("2025-03-01", "2025-03-17")
+    assert report_period(None, "2026-01-31", today) == ("2025-03-01", "2026-01-31")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candyfloss.plans import campaigns, daily, imports, leads, overview, sales
 from candyfloss.sources.tables import SCHEMAS, load_table, table_path
 
-from oracle import assert_same_rows
+from oracle import assert_same_rows, whole_period
 
 
 @pytest.mark.parametrize("data", ["medium", "odd"])
@@ -31,7 +31,7 @@ def test_accepted_plus_rejected_is_every_line(spark, request, data):
             assert r.inserted == r.error_count == 0
 
 
-QUERIES = [overview.channel_overview, campaigns.campaign_metrics, sales.first_touch,
+QUERIES = [whole_period(overview.channel_overview), campaigns.campaign_metrics, sales.first_touch,
            sales.update_customer_attribution, daily.refresh_campaign_daily, imports.import_sales_uploads,
            leads.lead_post_outcomes, sales.top_products]
 

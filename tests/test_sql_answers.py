@@ -1,14 +1,16 @@
 """Queries whose answer is also stated in plain SQL agree with DuckDB on it."""
 
+from functools import partial
+
 import pytest
 
 from candyfloss.plans import campaigns, leads, overview, reference_sql, reports, sales
 
-from oracle import assert_same_rows, duckdb_rows
+from oracle import PERIOD, assert_same_rows, duckdb_rows, whole_period
 
 CASES = [
-    ("channel_overview", overview.channel_overview, True),
-    ("overview_totals", overview.overview_totals, False),
+    ("channel_overview", whole_period(overview.channel_overview), True),
+    ("overview_totals", whole_period(overview.overview_totals), False),
     ("campaign_list", campaigns.campaign_list, True),
     ("campaign_metrics", campaigns.campaign_metrics, False),
     ("campaign_daily_series", campaigns.campaign_daily_series, True),
@@ -18,7 +20,7 @@ CASES = [
     ("roi_bands", campaigns.roi_bands, False),
     ("budget_alerts", campaigns.budget_alerts, False),
     ("roi_alerts", campaigns.roi_alerts, False),
-    ("campaign_daily_gaps", campaigns.campaign_daily_gaps, False),
+    ("campaign_daily_gaps", partial(campaigns.campaign_daily_gaps, until=PERIOD["end"]), False),
     ("promo_code_usage", campaigns.promo_code_usage, False),
     ("active_channels", campaigns.active_channels, True),
     ("sales_stats", sales.sales_stats, False),
@@ -32,7 +34,7 @@ CASES = [
     ("update_customer_attribution", sales.update_customer_attribution, False),
     ("last_touch_attribution", sales.last_touch_attribution, False),
     ("list_reports", sales.list_reports, True),
-    ("list_leads", leads.list_leads, True),
+    ("list_leads", whole_period(leads.list_leads), True),
     ("reclassify_leads", leads.reclassify_leads, False),
     ("monthly_analysis", reports.monthly_analysis, False),
 ]
@@ -58,7 +60,7 @@ def test_validate_tables_matches_sql(spark, odd, medium):
 @pytest.mark.parametrize("name,fn", [
     ("attribute_sales", sales.attribute_sales), ("first_touch", sales.first_touch),
     ("update_customer_attribution", sales.update_customer_attribution),
-    ("campaign_metrics", campaigns.campaign_metrics), ("channel_overview", overview.channel_overview),
+    ("campaign_metrics", campaigns.campaign_metrics), ("channel_overview", whole_period(overview.channel_overview)),
 ], ids=["attribute_sales", "first_touch", "update_customer_attribution", "campaign_metrics",
         "channel_overview"])
 def test_same_answer_without_broadcast(spark, medium, name, fn):

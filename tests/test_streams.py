@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from candyfloss.plans import daily, imports, leads, overview, sales, streams
 from candyfloss.sources.tables import SCHEMAS, load_table, table_path
+from candyfloss.streaming import common
 
-from oracle import assert_same_rows
+from oracle import assert_same_rows, whole_period
 
 ORDER_KEY = {"lead_posts": "post_id", "shop_sales": "id", "csv_uploads": "upload_id",
              "feed_payloads": "payload_id", "change_requests": "request_id",
@@ -54,13 +55,16 @@ CASES = [
     ("uploads", ["csv_uploads"], streams.stream_sales_uploads, imports.import_sales_uploads),
     ("daily", ["csv_uploads", "feed_payloads", "change_requests"], streams.stream_campaign_daily,
      daily.refresh_campaign_daily),
-    ("overview", ["campaign_daily", "leads"], streams.stream_channel_overview, overview.channel_overview),
+    ("overview", ["campaign_daily", "leads"], whole_period(streams.stream_channel_overview),
+     whole_period(overview.channel_overview)),
 ]
 
 
+@pytest.mark.parametrize("compact_after", [2, 100])
 @pytest.mark.parametrize("label,streamed,stream_fn,batch_fn", CASES, ids=[c[0] for c in CASES])
-def test_stream_equals_batch_after_restart(spark, small, label, streamed,
-                                           stream_fn, batch_fn):
+def test_stream_equals_batch_after_restart(spark, small, monkeypatch, label, streamed,
+                                           stream_fn, batch_fn, compact_after):
+    monkeypatch.setattr(common, "COMPACT_AFTER", compact_after)
     # Each case lands its tables in a fresh folder; stream state and
     # checkpoints are keyed by that folder, so every case starts clean.
     dst, pieces = _split(spark, small, streamed)
