@@ -1,11 +1,11 @@
 """Jobs that write what the queries compute.
 
-Each job reads the tables at ``location``, computes the new versions of the
-tables it changes and writes them, with its rejects, reports and outcomes, to
-``target`` as ``<target>/<table>.parquet``.  Plain Parquet tables cannot be
-changed in place, so the target must differ from the source; tables a job
-does not change stay where they are.  A job's staged intermediate result is a
-written table in the target, which also cuts lineage before it is reused.
+Each job reads the tables at ``location`` and writes to ``target``, which must differ.
+Imports of sales and leads add their rows run by run (see ``sources.additions``).  The
+other jobs write the new version of each table that they change, with its rejects,
+reports and outcomes, as ``<target>/<table>.parquet``; tables a job does not change stay
+where they are.  Intermediate results are written tables too, which cuts lineage before
+they are reused.
 
 Ids of new rows follow the stored maximum and are derived from the rows' own
 order keys, so a task retried after a lost executor writes the same ids.

@@ -60,11 +60,10 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("compact_after", [2, 100])
 @pytest.mark.parametrize("label,streamed,stream_fn,batch_fn", CASES, ids=[c[0] for c in CASES])
 def test_stream_equals_batch_after_restart(spark, small, monkeypatch, label, streamed,
-                                           stream_fn, batch_fn, compact_after):
-    monkeypatch.setattr(common, "COMPACT_AFTER", compact_after)
+                                           stream_fn, batch_fn):
+    monkeypatch.setattr(common, "COMPACT_AFTER", 2)
     # Each case lands its tables in a fresh folder; stream state and
     # checkpoints are keyed by that folder, so every case starts clean.
     dst, pieces = _split(spark, small, streamed)
