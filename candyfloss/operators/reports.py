@@ -47,31 +47,31 @@ def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataF
     ``month_campaigns`` holds the rows of ``campaigns.month_campaign_rows``;
     each campaign's grade is a column of its own row."""
     graded = month_campaigns.withColumn("band", camp.roi_band(F.col("roi_percent")))
-    rank = Window.partitionBy("period").orderBy(F.col("revenue").desc(), F.col("id"))
-    listed = graded.withColumn("_rn", F.row_number().over(rank))
+    month = Window.partitionBy("period")
+    listed = graded.select(
+        "*", F.row_number().over(month.orderBy(F.col("revenue").desc(), F.col("id"))).alias("_rn"),
+        F.row_number().over(month.orderBy(F.col("roi_percent").desc_nulls_last(), F.col("id"))).alias("_best"),
+        F.row_number().over(month.orderBy(F.col("roi_percent").asc_nulls_last(), F.col("id"))).alias("_worst"))
     line = F.format_string(
         "%d. %s (%s): spent %s, revenue %s, orders %d, ROI %s, %s",
         F.col("_rn"), F.trim(F.col("name")), F.col("channel_name"), F.col("spent").cast("string"),
         F.col("revenue").cast("string"), F.col("orders"),
         F.coalesce(F.concat(F.col("roi_percent").cast("bigint").cast("string"), F.lit("%")), F.lit("n/a")),
         F.col("band"))
-    campaign_lines = listed.groupBy("period").agg(
+
+    def ranked(position: str, take: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(take, F.struct(position, "id", "name", "roi_percent"))))
+
+    # Everything about a month's campaigns comes from one pass over them.
+    of_campaigns = listed.groupBy("period").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_rn", line.alias("t")))),
-                                 lambda s: s["t"]), "\n").alias("_campaign_text"))
-    band_counts = (graded.groupBy("period", "band").count()
-                   .groupBy("period")
-                   .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("band", "count"))))
-                        .alias("band_counts")))
-    by_roi = Window.partitionBy("period").orderBy(F.col("roi_percent").desc_nulls_last(), F.col("id"))
-    by_weak = Window.partitionBy("period").orderBy(F.col("roi_percent").asc_nulls_last(), F.col("id"))
-    top = (graded.filter(F.col("roi_percent").isNotNull())
-           .withColumn("_rn", F.row_number().over(by_roi)).filter(F.col("_rn") <= TOP_CAMPAIGNS)
-           .groupBy("period").agg(F.sort_array(F.collect_list(F.struct("_rn", "id", "name", "roi_percent")))
-                                  .alias("_top")))
-    weak = (graded.filter(F.col("band").isin("loss", "poor"))
-            .withColumn("_rn", F.row_number().over(by_weak))
-            .groupBy("period").agg(F.sort_array(F.collect_list(F.struct("_rn", "id", "name", "roi_percent")))
-                                   .alias("_weak")))
+                                 lambda s: s["t"]), "\n").alias("_campaign_text"),
+        F.sort_array(F.collect_list("band")).alias("_bands"),
+        ranked("_best", F.col("roi_percent").isNotNull() & (F.col("_best") <= TOP_CAMPAIGNS)).alias("_top"),
+        ranked("_worst", F.col("band").isin("loss", "poor")).alias("_weak"))
+    of_campaigns = of_campaigns.withColumn("band_counts", F.map_from_entries(F.transform(
+        F.array_distinct("_bands"),
+        lambda band: F.struct(band, F.size(F.filter("_bands", lambda b: b == band)).cast("bigint")))))
     product_lines = products.groupBy("period").agg(
         F.array_join(F.transform(
             F.sort_array(F.collect_list(F.struct("rn", F.format_string(
@@ -79,8 +79,7 @@ def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataF
                 F.col("revenue").cast("string"), F.col("orders")).alias("t")))),
             lambda s: s["t"]), "\n").alias("_product_text"))
     j = (stats.withColumnRenamed("period_label", "period")
-         .join(campaign_lines, "period", "left").join(band_counts, "period", "left")
-         .join(top, "period", "left").join(weak, "period", "left").join(product_lines, "period", "left"))
+         .join(of_campaigns, "period", "left").join(product_lines, "period", "left"))
     brief = F.concat_ws(
         "\n",
         F.format_string("Month %s: %d orders, revenue %s, %d customers, %d orders with a promo code.",
