@@ -163,3 +163,11 @@ def test_stream_leads_job_matches_batch_job(spark, small, tmp_path):
         a = spark.read.parquet(streamed[name])
         b = spark.read.parquet(batch[name])
         assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_stream_daily_job_matches_batch_query(spark, small, tmp_path):
+    from candyfloss.plans import daily as daily_plans
+    written = spark.read.parquet(jobs.stream_daily(spark, small, str(tmp_path / "daily"))["campaign_daily"])
+    want = daily_plans.refresh_campaign_daily(spark, small)
+    assert written.select("id").distinct().count() == written.count() == want.count()
+    assert written.select(*want.columns).exceptAll(want).count() == 0
