@@ -1,8 +1,9 @@
 """Exact top-k inner products with a table of pivot distances.
 
-Vectors get one more component that makes all of them equally long; the largest
-inner product with a query is then the smallest distance.  Distances of every
-vector to a set of pivots are computed once.  By the triangle inequality, the
+Candidates get one more component that makes all of them equally long, and queries
+get a 0 there; the largest inner product with a query is then the smallest distance.
+Distances of every vector to a set of pivots are computed once, for a query in both
+of its roles.  By the triangle inequality, the
 largest difference between a query's and a candidate's pivot distances bounds
 their own distance from below.  Candidates are evaluated in the order of that bound
 until it exceeds the k-th best distance found, which leaves out no result.
@@ -71,7 +72,8 @@ def best_of_block(
 ) -> pd.DataFrame:
     """The ``k`` best candidates of one block for each query, ties to the smaller id.
 
-    Both frames have vec_id, vector and pivots (distances to the pivots).
+    Both frames have vec_id and vector; ``candidates`` has pivots and ``queries`` has
+    query_pivots, their distances to the pivots.
     """
     ids = candidates["vec_id"].to_numpy()
     vectors = np.stack(candidates["vector"]).astype(np.int64)
@@ -79,8 +81,10 @@ def best_of_block(
     # Sums of products below 2^53 are exact in doubles; larger ones take integer products.
     exact = longest < 2.0**53
     pivots = np.stack(candidates["pivots"])
+    # Rounding of squared distances grows with the longest vector.
+    slack = 1e-3 + 4e-6 * np.sqrt(longest)
     found = []
-    for query, vector, own_pivots in zip(queries["vec_id"], queries["vector"], queries["pivots"]):
+    for query, vector, own_pivots in zip(queries["vec_id"], queries["vector"], queries["query_pivots"]):
         own = np.asarray(vector, np.int64)
         length = float(np.square(own.astype(np.float64)).sum())
         bounds = np.abs(pivots - own_pivots).max(axis=1)
@@ -91,7 +95,7 @@ def best_of_block(
             if len(best) == k:
                 # |q - x|^2 = |q|^2 + longest - 2 q.x, with slack for rounding.
                 reach = np.sqrt(max(length + longest - 2.0 * float(best[-1]), 0))
-                if bounds[step[0]] > reach * (1 + 1e-9) + 1e-3:
+                if bounds[step[0]] > reach * (1 + 1e-9) + slack:
                     break
             step = step[ids[step] != query]
             scores = (
@@ -131,21 +135,31 @@ def top_inner_products(
         lifted = {n: _lifted(v, longest) for n, v in by_length.items()}
         for batch in batches:
             for length, part in batch.groupby(batch["vector"].map(len)):
-                own = _lifted(np.stack(part["vector"]).astype(np.float64), longest)
-                distances = _distances(own, lifted[length])
-                yield part.assign(length=length, pivots=list(distances))
+                own = np.stack(part["vector"]).astype(np.float64)
+                asked = part["asked"].to_numpy(bool)
+                as_query = np.full(len(part), None, object)
+                flat = np.column_stack([own[asked], np.zeros(asked.sum())])
+                as_query[asked] = pd.Series(list(_distances(flat, lifted[length])), dtype=object)
+                yield part[["vec_id", "vector"]].assign(
+                    length=length,
+                    pivots=list(_distances(_lifted(own, longest), lifted[length])),
+                    query_pivots=as_query,
+                )
 
     measured = materialise(
-        vectors.mapInPandas(measure, "vec_id long, vector array<long>, length int, pivots array<double>")
+        vectors.withColumn("asked", F.coalesce(is_query, F.lit(False))).mapInPandas(
+            measure,
+            "vec_id long, vector array<long>, length int, pivots array<double>, query_pivots array<double>",
+        )
     )
     candidate_blocks = 1 + rows // _BLOCK_ROWS
     query_blocks = 1 + queries // _BLOCK_ROWS
     block = F.pmod(F.xxhash64("vec_id"), F.lit(candidate_blocks))
     query_block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks))
-    candidates = measured.select(
+    candidates = measured.drop("query_pivots").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block")
     )
-    asked = measured.where(is_query).select(
+    asked = measured.where("query_pivots is not null").drop("pivots").select(
         "*", query_block.alias("query_block"),
         F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))).alias("block"),
     )

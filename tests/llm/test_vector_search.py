@@ -25,3 +25,21 @@ def test_best_products(spark):
     got = top_inner_products(table, F.col("vec_id") % 3 == 0).collect()
     assert sorted(map(tuple, got)) == sorted(expected)
     assert top_inner_products(table.limit(0), F.col("vec_id") % 3 == 0).collect() == []
+
+
+def test_best_products_among_vectors_of_unequal_length(spark):
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(6000, 16))
+    vectors /= np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
+    vectors[::10] *= 5
+    table = spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"
+    )
+    scaled = np.floor(vectors * 64).astype(int)
+    expected = set()
+    for q in range(0, 6000, 25):
+        scores = scaled @ scaled[q]
+        best = [i for i in np.lexsort((np.arange(6000), -scores)) if i != q][:20]
+        expected |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
+    got = top_inner_products(table, F.col("vec_id") % 25 == 0).collect()
+    assert set(map(tuple, got)) == expected and len(got) == len(expected)
