@@ -9,7 +9,8 @@ whose counts lie within the radius is compared with exclusive-or and bit counts.
 Copies share a fingerprint and are compared once.  From a pair of tiles come only
 as many links as connect its groups, never all pairs of a group.  Null texts and
 texts without words have fingerprint 0 and are linked like any other.  Documents
-without an id take no part.
+without an id take no part.  Different texts that share an id are documents of
+their own.
 """
 
 from __future__ import annotations
@@ -79,7 +80,10 @@ def _majority_bits(hashes: list[int], sizes: list[int]) -> np.ndarray:
 def fingerprints(
     docs: DataFrame, shingle_words: int = 4, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """(doc_id, fingerprint): the 64 bits as a signed long."""
+    """(doc_id, text_hash, fingerprint): the 64 bits as a signed long.
+
+    ``text_hash`` tells different texts below one id apart.
+    """
 
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -93,13 +97,17 @@ def fingerprints(
                     hashes, sizes = [], []
             found.append(_majority_bits(hashes, sizes))
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "fingerprint": np.concatenate(found).view(np.int64)
+                "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
+                "fingerprint": np.concatenate(found).view(np.int64),
             })
 
     return (
-        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+        docs.select(
+            F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")
+        )
         .where(F.col("doc_id").isNotNull())
-        .mapInPandas(fingerprint, "doc_id long, fingerprint long")
+        .mapInPandas(fingerprint, "doc_id long, text_hash long, fingerprint long")
     )
 
 
@@ -183,11 +191,11 @@ def compare_tiles(values: np.ndarray, n_left: int, radius: int) -> list[tuple[in
 def near_duplicate_links(
     prints: DataFrame, radius: int = 4, most_tile_rows: int = 131_072
 ) -> DataFrame:
-    """(src, dst) ids whose links connect all fingerprints within ``radius`` bits.
+    """(src, dst) fingerprints whose links connect all those within ``radius`` bits.
 
-    ``prints`` holds distinct fingerprints with one id each.  Only the 65 population
-    counts reach the driver, where they are laid out as at least ``_TILES`` tiles of
-    at most about ``most_tile_rows`` fingerprints.
+    ``prints`` holds distinct fingerprints.  Only the 65 population counts reach the
+    driver, where they are laid out as at least ``_TILES`` tiles of at most about
+    ``most_tile_rows`` fingerprints.
     """
     population = F.bit_count("fingerprint")
     counts = {
@@ -210,13 +218,12 @@ def near_duplicate_links(
         [(p, *x) for p, x in layout.items()],
         "population int, first_tile int, slices int, near array<int>",
     )
-    tile = F.col("first_tile") + F.pmod(F.hash("id"), F.col("slices"))
+    tile = F.col("first_tile") + F.pmod(F.hash("fingerprint"), F.col("slices"))
     dealt = (
-        prints.select("id", "fingerprint", population.alias("population"))
+        prints.select("fingerprint", population.alias("population"))
         .join(F.broadcast(by_population), "population")
-        .select("id", "fingerprint", tile.alias("tile"), F.explode("near").alias("other"))
+        .select("fingerprint", tile.alias("tile"), F.explode("near").alias("other"))
         .select(
-            "id",
             "fingerprint",
             F.least("tile", "other").alias("low"),
             F.greatest("tile", "other").alias("high"),
@@ -225,18 +232,26 @@ def near_duplicate_links(
     )
 
     def link(pair: pd.DataFrame) -> pd.DataFrame:
-        pair = pair.sort_values(["is_low", "id"], ascending=[False, True])
-        ids = pair["id"].to_numpy()
+        pair = pair.sort_values(["is_low", "fingerprint"], ascending=[False, True])
+        prints = pair["fingerprint"].to_numpy()
         n_left = int(pair["is_low"].sum())
-        values = pair["fingerprint"].to_numpy().view(np.uint64)
         if not n_left:
-            return pd.DataFrame({"src": ids[:0], "dst": ids[:0]})
-        links = np.array(compare_tiles(values, n_left, radius), np.int64).reshape(-1, 2)
-        return pd.DataFrame({"src": ids[links[:, 0]], "dst": ids[links[:, 1]]})
+            return pd.DataFrame({"src": prints[:0], "dst": prints[:0]})
+        links = np.array(compare_tiles(prints.view(np.uint64), n_left, radius), np.int64).reshape(-1, 2)
+        return pd.DataFrame({"src": prints[links[:, 0]], "dst": prints[links[:, 1]]})
 
     return dealt.groupBy("low", "high").applyInPandas(link, "src long, dst long")
 
 
+def _fingerprint_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, group, id): linked fingerprints share a group; ``id`` is the least of a fingerprint."""
+    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
+    components = connected_components(near_duplicate_links(distinct, radius))
+    return distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), "id"
+    )
+
+
 def near_duplicate_components(
     docs: DataFrame,
     shingle_words: int = 4,
@@ -246,11 +261,9 @@ def near_duplicate_components(
 ) -> DataFrame:
     """(doc_id, fingerprint, component_id), the component named by its smallest id."""
     prints = materialise(fingerprints(docs, shingle_words, doc_id, text))
-    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    components = connected_components(near_duplicate_links(distinct, radius))
-    named = distinct.join(components, distinct["id"] == components["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
-    )
+    groups = materialise(_fingerprint_groups(prints, radius))
+    names = groups.groupBy("group").agg(F.min("id").alias("component_id"))
+    named = groups.join(names, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -263,8 +276,18 @@ def keep_one_of_each(
 ) -> DataFrame:
     """The document with the smallest id of each component, its columns unchanged.
 
-    Of rows that repeat an id, one stays.
+    Of rows that repeat both id and text, one stays.  Rows without an id all stay.
     """
-    found = near_duplicate_components(docs, shingle_words, radius, doc_id, text)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id])
+    prints = materialise(fingerprints(docs, shingle_words, doc_id, text))
+    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    # Copies are reduced before they meet their group.
+    firsts = prints.groupBy("fingerprint").agg(first)
+    kept = (
+        firsts.join(_fingerprint_groups(prints, radius), "fingerprint")
+        .groupBy("group")
+        .agg(F.min("first").alias("first"))
+        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    )
+    is_kept = (docs[doc_id] == kept["kept_id"]) & (F.xxhash64(docs[text]) == kept["kept_hash"])
+    chosen = docs.join(kept, is_kept, "left_semi").dropDuplicates([doc_id, text])
+    return chosen.unionByName(docs.where(docs[doc_id].isNull()))

@@ -61,7 +61,21 @@ def test_one_document_of_each_group_stays_whole(documents):
     docs = documents([(4, "a b c d e"), (2, "A b c d e"), (2, "A b c d e"), (7, "other words stand here"), (None, "x")])
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 7]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [
+        (0, "x"), (2, "A b c d e"), (7, "other words stand here")
+    ]
+
+
+def test_different_texts_stay_whatever_their_ids(documents):
+    rows = [
+        (1, "the first text of this id"), (1, "quite another one below it"), (1, "quite another one below it"),
+        (3, "quite another one below it"), (None, "without any id"), (None, "nor has this"), (5, "a last text"),
+    ]
+    docs = documents(rows)
+    kept = [(r["doc_id"], r["text"]) for r in simhash.keep_one_of_each(docs).collect()]
+    assert len(kept) == 5 and set(kept) == set(rows) - {rows[3]}
+    found = simhash.near_duplicate_components(documents([(4, rows[0][1]), (4, rows[1][1]), (2, rows[1][1])]))
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(2, 2), (4, 2), (4, 4)]
 
 
 def test_empty_table(documents):
