@@ -51,14 +51,15 @@ def fit_dictionaries(
     labelled = examples.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
+    # All copies of a text are drawn together, so the share to draw depends on distinct texts.
+    copies = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).count()
+    found = copies.groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).collect()
+    if not found:
         return []
-    # Twice the wanted number is drawn, as copies count once.
+    counts = {r["lang"]: r["rows"] for r in found}
+    # Twice the wanted number is drawn, as a draw by hash only comes near its share.
     shares = F.create_map(*[
-        F.lit(x)
-        for language, n in counts.items()
-        for x in (language, min(1.0, 2.0 * documents_per_language / n))
+        F.lit(x) for r in found for x in (r["lang"], min(1.0, 2.0 * documents_per_language / r["texts"]))
     ])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     drawn = (
@@ -119,5 +120,10 @@ def identify_language(
 
 
 def keep_identified(docs: DataFrame, dictionaries: list[tuple[str, bytes]], text: str = "text") -> DataFrame:
-    """The documents whose language is told with a sufficient margin, unchanged."""
+    """The documents whose language is told with a sufficient margin, unchanged.
+
+    Without any dictionary no language can be told, and all documents stay.
+    """
+    if not dictionaries:
+        return docs
     return docs.where(~identify_language(docs[text], dictionaries)["rejected"])

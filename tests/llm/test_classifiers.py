@@ -33,6 +33,20 @@ def test_languages(documents):
     assert language_id.fit_dictionaries(documents([])) == []
 
 
+def test_a_language_of_copies_keeps_its_dictionary(documents):
+    pick = random.Random(10)
+    copied = made_up("xa", pick)
+    rows = [(i, copied, "xa", "a") for i in range(20_000)]
+    rows += [(i, made_up(lang, pick), lang, "a") for i, lang in enumerate(["xa", "xb"] * 20)]
+    dictionaries = dict(language_id.fit_dictionaries(documents(rows)))
+    assert all(text.encode() in dictionaries[lang] for _, text, lang, _ in rows[-40:])
+
+
+def test_documents_stay_when_no_language_is_known(documents):
+    docs = documents([(1, "some text"), (2, "more text"), (3, None)])
+    assert language_id.keep_identified(docs, language_id.fit_dictionaries(docs)).count() == 3
+
+
 def test_quality(spark, documents):
     pick = random.Random(9)
     good = [(i, made_up("xa", pick) + ".") for i in range(200)]
