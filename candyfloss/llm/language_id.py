@@ -44,9 +44,10 @@ def fit_dictionaries(
 ) -> list[tuple[str, bytes]]:
     """(language, raw dictionary) pairs, the language with most examples first.
 
-    Each dictionary joins excerpts of at most ``excerpt_chars`` characters from at
-    most ``documents_per_language`` distinct labelled texts, chosen by hash; this
-    bounded sample is all that reaches the driver.
+    Each dictionary joins at most ``documents_per_language`` distinct excerpts of at
+    most ``excerpt_chars`` characters.  The labelled texts and the place of the excerpt
+    in each are chosen by hash, so that a common opening does not fill a dictionary.
+    This bounded sample is all that reaches the driver.
     """
     labelled = examples.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -62,10 +63,16 @@ def fit_dictionaries(
         F.lit(x) for r in found for x in (r["lang"], min(1.0, 2.0 * documents_per_language / r["texts"]))
     ])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    # Without digits and signs, no excerpt can miss all letters of its text.
+    words = F.regexp_replace("text", r"[\p{ASCII}&&\P{L}]+", " ")
+    places = F.greatest(F.length("words") - excerpt_chars, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("text", F.lit(1)), places) + 1).cast("int")
     drawn = (
         labelled.where(draw < shares[F.col("lang")])
-        .select("lang", draw.alias("draw"), F.substring("text", 1, excerpt_chars).alias("excerpt"))
-        .distinct()
+        .select("lang", "text", draw.alias("draw"), words.alias("words"))
+        .select("lang", "draw", F.substring("words", start, F.lit(excerpt_chars)).alias("excerpt"))
+        .groupBy("lang", "excerpt")
+        .agg(F.min("draw").alias("draw"))
     )
     best = drawn.groupBy("lang").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("draw", "excerpt"))), 1, documents_per_language)

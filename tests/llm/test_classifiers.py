@@ -42,6 +42,16 @@ def test_a_language_of_copies_keeps_its_dictionary(documents):
     assert all(text.encode() in dictionaries[lang] for _, text, lang, _ in rows[-40:])
 
 
+def test_a_common_opening_does_not_fill_a_dictionary(documents):
+    pick = random.Random(11)
+    opening = made_up("xb", pick, 400)
+    rows = [(i, opening + " 12 " + made_up("xa", pick, 1500), "xa", "a") for i in range(150)]
+    [(_, dictionary)] = language_id.fit_dictionaries(documents(rows))
+    words = dictionary.decode("utf-8", "ignore").split()
+    own = [w for w in words if w[:2] in SYLLABLES["xa"]]
+    assert len(own) > len(words) / 2
+
+
 def test_documents_stay_when_no_language_is_known(documents):
     docs = documents([(1, "some text"), (2, "more text"), (3, None)])
     assert language_id.keep_identified(docs, language_id.fit_dictionaries(docs)).count() == 3
