@@ -1,12 +1,13 @@
 """Shards keep their limit; mixtures keep their weights and budgets."""
 
 import math
+import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from candyfloss.llm.sharding import assign_shards
+from candyfloss.llm.sharding import assign_shards, write_shards
 from candyfloss.llm.source_mixing import count_words, mix_sources, source_weights
 
 
@@ -29,6 +30,20 @@ def test_only_large_shards_split(documents):
     assert {r["shard"] for r in assign_shards(documents(rows[:9])).collect()} == {"s"}
 
 
+def test_written_shards_hold_all_rows_within_the_limit(spark, documents, tmp_path):
+    rows = [(i, "é" * (i % 40)) for i in range(300)] + [(None, None), (7, "same"), (7, "same")]
+    docs = documents(rows)
+    path = os.path.join(tmp_path, "shards")
+    write_shards(assign_shards(docs, most_bytes=600), path)
+    back = spark.read.parquet(path)
+    assert Counter(map(tuple, back.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+    folders = [name for name in os.listdir(path) if name.startswith("shard=")]
+    assert len(folders) > 10
+    for folder in folders:
+        texts = [r["text"] or "" for r in spark.read.parquet(os.path.join(path, folder)).collect()]
+        assert 0 < len(texts) and sum(len(t.encode()) for t in texts) <= 600
+
+
 def test_weights_meet_their_target(spark):
     sizes = {"a": 800, "b": 150, None: 50}
     tokens = spark.createDataFrame(list(sizes.items()), "source string, tokens long")
