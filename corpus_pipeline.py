@@ -29,8 +29,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the mixture is as even as two passes allow."""
-    return source_mixing.mix_sources(docs).select("document.*")
+    """Repeat documents of small sources until the mixture is as even as two passes allow.
+
+    Each partition holds whole blocks of the mixture in order, so that whoever reads
+    on meets the sources in their weights throughout.
+    """
+    mixed = source_mixing.mix_sources(docs)
+    return mixed.repartition("block").sortWithinPartitions("block").select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from candyfloss.llm.sharding import assign_shards, write_shards
 from candyfloss.llm.source_mixing import count_words, mix_sources, source_weights
 
@@ -44,6 +45,14 @@ def test_written_shards_hold_all_rows_within_the_limit(spark, documents, tmp_pat
         assert 0 < len(texts) and sum(len(t.encode()) for t in texts) <= 600
 
 
+def test_mixed_documents_are_read_in_their_weights(spark, documents):
+    rows = [(i, "w w", None, "big" if i < 3000 else "small") for i in range(4000)]
+    sources = [r["source"] for r in corpus_pipeline.mix_sources(spark, documents(rows), "").collect()]
+    share = sources.count("small") / len(sources)
+    for start in range(0, len(sources) - 500, 500):
+        assert sources[start:start + 500].count("small") / 500 == pytest.approx(share, abs=0.12)
+
+
 def test_weights_meet_their_target(spark):
     sizes = {"a": 800, "b": 150, None: 50}
     tokens = spark.createDataFrame(list(sizes.items()), "source string, tokens long")
