@@ -44,21 +44,31 @@ def source_weights(
     between 0 and 1 can; otherwise no source may be repeated more than ``most_repeats``
     times when the largest is used once.
     """
-    shares = F.transform("sources", lambda s: s["tokens"] / F.col("total"))
-
-    def total_of(exponent: Column) -> Column:
-        return F.aggregate(F.col("shares"), F.lit(0.0), lambda a, s: a + F.pow(s, exponent))
+    known = tokens.where("tokens > 0")
+    if entropy is None:
+        summary = known.agg(
+            F.sum("tokens").alias("total"), (F.min("tokens") / F.max("tokens")).alias("least_to_most")
+        )
+    else:
+        # Sources of equal size have equal weights and are looked at together.
+        summary = known.groupBy("tokens").agg(F.count("*").alias("sources")).agg(
+            F.sum(F.col("tokens") * F.col("sources")).alias("total"),
+            F.collect_list(F.struct("tokens", "sources")).alias("sizes"),
+        )
 
     def too_even(exponent: Column) -> Column:
         if entropy is not None:
-            total = total_of(exponent)
+            def power(size: Column) -> Column:
+                return F.pow(size["tokens"] / F.col("total"), exponent)
+
+            total = F.aggregate("sizes", F.lit(0.0), lambda a, s: a + s["sources"] * power(s))
             mixed = F.aggregate(
-                F.col("shares"), F.lit(0.0),
-                lambda a, s: a - F.pow(s, exponent) / total * F.log(F.pow(s, exponent) / total),
+                "sizes", F.lit(0.0),
+                lambda a, s: a - s["sources"] * power(s) / total * F.log(power(s) / total),
             )
             return mixed > entropy
         # Against one epoch of the largest source, a source of share s has (s / largest)^(exponent - 1).
-        return F.pow(F.array_min("shares") / F.array_max("shares"), exponent - 1) > most_repeats
+        return F.pow("least_to_most", exponent - 1) > most_repeats
 
     def halve(bounds: Column, _: Column) -> Column:
         middle = (bounds["low"] + bounds["high"]) / 2
@@ -67,20 +77,13 @@ def source_weights(
         )
 
     start = F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
-    return (
-        tokens.where("tokens > 0")
-        .agg(F.collect_list(F.struct("source", "tokens")).alias("sources"), F.sum("tokens").alias("total"))
-        .withColumn("shares", shares)
-        .withColumn(
-            "exponent",
-            F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), start, halve)["high"],
-        )
-        .withColumn("power_sum", total_of(F.col("exponent")))
-        .select("total", "exponent", "power_sum", F.inline("sources"))
-        .select(
-            "source", "tokens",
-            (F.pow(F.col("tokens") / F.col("total"), F.col("exponent")) / F.col("power_sum")).alias("weight"),
-        )
+    exponent = F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), start, halve)["high"]
+    fitted = summary.select("total", exponent.alias("exponent"))
+    raised = known.crossJoin(F.broadcast(fitted)).select(
+        "source", "tokens", F.pow(F.col("tokens") / F.col("total"), F.col("exponent")).alias("power")
+    )
+    return raised.crossJoin(F.broadcast(raised.agg(F.sum("power").alias("power_sum")))).select(
+        "source", "tokens", (F.col("power") / F.col("power_sum")).alias("weight")
     )
 
 
@@ -104,12 +107,13 @@ def mixing_plan(
     """
     run = F.shiftright("place", 62 - (_RUNS - 1).bit_length()).alias("run")
     runs = materialise(measured.groupBy("source", run).agg(F.sum("tokens").alias("tokens")))
-    weights = source_weights(
+    weights = materialise(source_weights(
         runs.groupBy("source").agg(F.sum("tokens").alias("tokens")), most_repeats, entropy
-    )
-    every = Window.partitionBy(F.lit(0))
-    whole = F.max(F.col("tokens") / F.col("weight")).over(every) if budget is None else F.lit(float(budget))
-    parts = weights.withColumn("repeats", whole * F.col("weight") / F.col("tokens")).select(
+    ))
+    least = F.max(F.col("tokens") / F.col("weight")) if budget is None else F.lit(float(budget))
+    whole = weights.agg(least.alias("whole"))
+    repeats = F.col("whole") * F.col("weight") / F.col("tokens")
+    parts = weights.crossJoin(F.broadcast(whole)).withColumn("repeats", repeats).select(
         "source",
         "repeats",
         # A tiny tolerance keeps a source that fills its budget exactly from losing its last document.

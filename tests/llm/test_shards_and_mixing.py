@@ -53,6 +53,18 @@ def test_mixed_documents_are_read_in_their_weights(spark, documents):
         assert sources[start:start + 500].count("small") / 500 == pytest.approx(share, abs=0.12)
 
 
+def test_many_sources_are_not_gathered_in_one_row(spark):
+    sizes = {f"s{i}": 10 + i % 3 for i in range(3000)}
+    tokens = spark.createDataFrame(list(sizes.items()), "source string, tokens long")
+    weights = source_weights(tokens, most_repeats=1.1)
+    assert "collect_list" not in weights._jdf.queryExecution().toString()
+    found = {r["source"]: r["weight"] for r in weights.collect()}
+    assert found["s0"] / 10 / (found["s2"] / 12) == pytest.approx(1.1) and sum(found.values()) == pytest.approx(1)
+    target = math.log(3000) - 0.001
+    weights = [r["weight"] for r in source_weights(tokens, entropy=target).collect()]
+    assert -sum(w * math.log(w) for w in weights) == pytest.approx(target)
+
+
 def test_weights_meet_their_target(spark):
     sizes = {"a": 800, "b": 150, None: 50}
     tokens = spark.createDataFrame(list(sizes.items()), "source string, tokens long")
