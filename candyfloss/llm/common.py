@@ -35,3 +35,20 @@ def list_column(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     offsets = np.zeros(len(sizes) + 1, np.int32)
     np.cumsum(sizes, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it from there: more
+    compact than :func:`materialise` for rows that repeat values."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def term_bytes(kept: bytes) -> bytes:
+    """A table for ``bytes.translate`` that keeps letters, ``kept`` and everything beyond
+    ASCII, lower-cases A-Z and blanks out all else, so that ``split`` finds the terms."""
+    return bytes(
+        c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 or c in kept else 32
+        for c in range(256)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +55,16 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(
         F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
     ).first())
+
+
+def merge_groups(groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join groups along pairs of members; ``groups`` names each member's group by its least one."""
+    while True:
+        one, other = groups[left], groups[right]
+        apart = one != other
+        if not apart.any():
+            return
+        left, right, one, other = left[apart], right[apart], one[apart], other[apart]
+        np.minimum.at(groups, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(shorter := groups[groups], groups):
+            groups[:] = shorter

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candyfloss.llm import (
-    decontamination, language_id, passages, quality_rules, sharding, simhash, source_mixing,
-    token_lengths, token_store, vector_search,
+    decontamination, embedding_duplicates, language_id, lexical_search, passages, quality_rules, sharding,
+    simhash, source_divergence, source_mixing, token_lengths, token_store, vector_search,
 )
 from candyfloss.llm.common import read_corpus_table, run_folder
 
@@ -108,3 +108,21 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def ranked_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    docs = read_corpus_table(spark, location, "documents")
+    benchmark = read_corpus_table(spark, location, "benchmark")
+    found = lexical_search.rank_documents(docs, benchmark, query_id="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def diverging_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and by which terms."""
+    return source_divergence.source_divergence(read_corpus_table(spark, location, "documents"))
+
+
+def embedding_copies(spark: SparkSession, location: str) -> DataFrame:
+    """Near-duplicate component and number of links of every embedding."""
+    return embedding_duplicates.embedding_duplicates(read_corpus_table(spark, location, "embeddings"))
