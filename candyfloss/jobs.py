@@ -1,8 +1,8 @@
 """Jobs that write what the queries compute.
 
 Each job reads the tables at ``location`` and writes to ``target``, which must differ.
-Imports of sales and leads add their rows run by run (see ``sources.additions``).  The
-other jobs write the new version of each table that they change, with its rejects,
+Imports of sales, leads and daily spend add their rows run by run (see ``sources.additions``).
+The other jobs write the new version of each table that they change, with its rejects,
 reports and outcomes, as ``<target>/<table>.parquet``; tables a job does not change stay
 where they are.  Intermediate results are written tables too, which cuts lineage before
 they are reused.
@@ -13,6 +13,8 @@ order keys, so a task retried after a lost executor writes the same ids.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,10 @@ from candyfloss.plans import daily as daily_plans
 from candyfloss.plans import reports as report_plans
 from candyfloss.plans import validation as validation_plans
 from candyfloss.session import pin_utc
-from candyfloss.sources.additions import Run, added_rows, path_exists
+from candyfloss.sources.additions import Run, added_rows, in_months, path_exists
 from candyfloss.sources.tables import Tables, load_table, schema_of, table_path
 from candyfloss.streaming.common import run_batches, stream_table, work_folder
-from candyfloss.streaming.daily import streamed_daily
+from candyfloss.streaming.daily import daily_envelopes, landing_rows
 from candyfloss.streaming.leads import streamed_posts
 
 
@@ -96,36 +98,85 @@ def stream_sales(spark: SparkSession, location: str, target: str, max_files: int
                 lambda uploads, _: _add_sales(spark, uploads, location, target))
 
 
+_WRITES = ("campaign_id bigint, date date, kind string, source string, cost decimal(14,2), impressions bigint, "
+           "clicks bigint, conversions bigint, _t timestamp, _o int, _id bigint, _line bigint, origin string, "
+           "origin_id bigint, month string")
+
+
+def _add_daily(spark: SparkSession, uploads: DataFrame, payloads: DataFrame, requests: DataFrame,
+               location: str, target: str) -> dict[str, str]:
+    """Apply those landing rows that no finished run has applied, month by month.
+
+    Every accepted write is kept by month.  A month that new writes touch is folded again
+    from its stored rows and all of its writes, so a write that lands late still takes its
+    place in the order of arrival; all other months are neither read nor written.
+    """
+    t, now = Tables(spark, location), Tables(spark, (location, target))
+    done = added_rows(spark, target, "applied_daily_inputs", "source_table string, id bigint")
+
+    def unseen(rows: DataFrame, name: str, key: str) -> DataFrame:
+        seen = done.filter(F.col("source_table") == F.lit(name)).select(F.col("id").alias(key))
+        return rows.join(seen, key, "left_anti").select(*rows.columns)
+
+    uploads = unseen(uploads.filter(F.col("kind") == F.lit("spend")), "csv_uploads", "upload_id")
+    payloads = unseen(payloads, "feed_payloads", "payload_id")
+    requests = unseen(requests.filter(F.col("action").isin("enter_daily", "delete_daily")),
+                      "change_requests", "request_id")
+    run = Run(spark, target)
+    files = imports.read_spend_files(uploads, t.campaigns)
+    # Parsed once; writes, rejects and reports all read the written lines.
+    lines = run.write(imports.spend_lines(files), "staged_spend_lines")
+    accepted, unknown = daily_ops.known_campaign_writes(
+        daily_plans.all_daily_writes(lines, payloads, requests, t.campaigns), t.campaigns)
+    writes = run.write(accepted.withColumn("month", F.date_format("date", "yyyy-MM"))
+                       .filter(F.col("month").isNotNull()), "daily_writes", "month")
+    months = [r["month"] for r in writes.select("month").distinct().collect()]
+
+    earlier = added_rows(spark, target, "daily_writes", _WRITES).filter(F.col("month").isin(months))
+    of_months = daily_ops.merge_daily(
+        t.campaign_daily.filter(in_months(F.col("date"), months)),
+        earlier.select(*daily_ops.WRITE_COLUMNS).unionByName(writes.select(*daily_ops.WRITE_COLUMNS)))
+    written = writes.select(*daily_ops.KEY).distinct().withColumn("_written", F.lit(True))
+    before = now.campaign_daily.filter(in_months(F.col("date"), months)).select(
+        *daily_ops.KEY, F.col("imported_at").alias("_before"))
+    merged = (daily_ops.with_row_ids(of_months, t.campaign_daily)
+              .join(written, daily_ops.KEY, "left").join(before, daily_ops.KEY, "left")
+              .withColumn("imported_at", F.when(F.col("_written").isNull(), F.col("_before"))
+                          .otherwise(F.col("imported_at"))))
+    run.write(_stored(merged, "campaign_daily").withColumn("month", F.date_format("date", "yyyy-MM")),
+              "campaign_daily", "month")
+    run.write(writes.select("month").distinct(), "campaign_daily_months")
+
+    def rejects(rows: DataFrame, name: str, key: str, line) -> DataFrame:
+        return rows.filter(F.col("reason").isNotNull()).select(
+            F.lit(name).alias("source_table"), F.col(key).alias("id"), line.cast("bigint").alias("line"), "reason")
+
+    run.write(unknown
+              .unionByName(rejects(daily_ops.manual_entries(requests, t.campaigns), "change_requests",
+                                   "request_id", F.lit(0)))
+              .unionByName(rejects(lines, "csv_uploads", "upload_id", F.col("line"))), "campaign_daily_rejects")
+    run.write(imports.upload_report(files, lines, imports.SPEND_ERROR_CAP), "spend_upload_reports")
+    inputs = [(uploads, "csv_uploads", "upload_id"), (payloads, "feed_payloads", "payload_id"),
+              (requests, "change_requests", "request_id")]
+    run.write(reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("source_table"), F.col(key).alias("id")) for rows, name, key in inputs
+    ]), "applied_daily_inputs")
+    return run.finish()
+
+
 def refresh_daily(spark: SparkSession, location: str, target: str) -> dict[str, str]:
-    """Fold spend uploads, feed syncs, manual entries and deletions into
+    """Fold spend uploads, feed syncs, manual entries and deletions not applied before into
     ``campaign_daily`` in arrival order.
 
-    Stored rows keep their ids and import times; written keys get a new import
-    time and new keys a new id.  Writes to unknown campaigns go to
+    Adds a new version of each month that they touch; other months keep their files.
+    Stored rows keep their ids and import times; written keys get a new import time and
+    new keys a new id.  Writes to unknown campaigns and unreadable lines and entries go to
     ``campaign_daily_rejects``; ``spend_upload_reports`` has one row per file.
     """
     _check(location, target)
     pin_utc(spark)
     t = Tables(spark, location)
-    writes = daily_plans.all_daily_writes(t)
-    ok, rejected = daily_ops.known_campaign_writes(writes, t.campaigns)
-    merged = daily_ops.with_row_ids(daily_ops.merge_daily(t.campaign_daily, ok), t.campaign_daily)
-    manual = daily_ops.manual_entries(t.change_requests, t.campaigns)
-    manual_rejects = (manual.filter(F.col("reason").isNotNull())
-                      .select(F.lit("change_requests").alias("source_table"), F.col("request_id").alias("id"),
-                              F.lit(0).cast("bigint").alias("line"), "reason"))
-    spend_files = imports.read_spend_files(t.csv_uploads, t.campaigns)
-    spend_lines = imports.spend_lines(spend_files)
-    line_rejects = (spend_lines.filter(F.col("reason").isNotNull())
-                    .select(F.lit("csv_uploads").alias("source_table"), F.col("upload_id").alias("id"),
-                            "line", "reason"))
-    return {
-        "campaign_daily": _write(_stored(merged, "campaign_daily"), target, "campaign_daily"),
-        "campaign_daily_rejects": _write(rejected.unionByName(manual_rejects).unionByName(line_rejects),
-                                         target, "campaign_daily_rejects"),
-        "spend_upload_reports": _write(imports.upload_report(spend_files, spend_lines, imports.SPEND_ERROR_CAP),
-                                       target, "spend_upload_reports"),
-    }
+    return _add_daily(spark, t.csv_uploads, t.feed_payloads, t.change_requests, location, target)
 
 
 def _add_leads(spark: SparkSession, posts: DataFrame, location: str, target: str) -> dict[str, str]:
@@ -161,13 +212,14 @@ def stream_leads(spark: SparkSession, location: str, target: str) -> dict[str, s
     return _add_leads(spark, streamed_posts(spark, location), location, target)
 
 
-def stream_daily(spark: SparkSession, location: str, target: str) -> dict[str, str]:
-    """Run the streams of spend files, feeds and admin entries over what has landed and
-    write the ``campaign_daily`` they lead to."""
+def stream_daily(spark: SparkSession, location: str, target: str, max_files: int | None = None) -> None:
+    """Apply spend files, feeds and admin entries as they land, each micro-batch as
+    ``refresh_daily`` would.  A micro-batch that Spark repeats finds its rows applied."""
     _check(location, target)
-    stored = load_table(spark, location, "campaign_daily")
-    merged = daily_ops.with_row_ids(streamed_daily(spark, location), stored)
-    return {"campaign_daily": _write(_stored(merged, "campaign_daily"), target, "campaign_daily")}
+    pin_utc(spark)
+    run_batches(daily_envelopes(spark, location, max_files),
+                work_folder(spark, "refresh_daily", f"{location}>{target}"),
+                lambda batch, _: _add_daily(spark, *landing_rows(batch), location, target))
 
 
 def replay_admin(spark: SparkSession, location: str, target: str) -> dict[str, str]:

@@ -76,14 +76,14 @@ def delete_daily_entries(spark: SparkSession, location: str) -> DataFrame:
     return t.campaign_daily.join(keys, op.KEY, "left_anti").select(*op.DAILY_COLUMNS)
 
 
-def all_daily_writes(t: Tables) -> DataFrame:
+def all_daily_writes(spend_lines: DataFrame, payloads: DataFrame, requests: DataFrame,
+                     campaigns: DataFrame) -> DataFrame:
     """Every write to the campaign-by-day table, ordered by arrival time."""
-    lines = imports.accepted_spend_lines(imports.spend_lines(imports.read_spend_files(t.csv_uploads, t.campaigns)))
     parts = [
-        op.spend_file_writes(lines),
-        op.feed_writes(feeds.daily_feed_rows(t.feed_payloads)),
-        op.manual_writes(op.manual_entries(t.change_requests, t.campaigns)),
-        op.delete_writes(t.change_requests),
+        op.spend_file_writes(imports.accepted_spend_lines(spend_lines)),
+        op.feed_writes(feeds.daily_feed_rows(payloads)),
+        op.manual_writes(op.manual_entries(requests, campaigns)),
+        op.delete_writes(requests),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -92,4 +92,5 @@ def refresh_campaign_daily(spark: SparkSession, location: str) -> DataFrame:
     """Spend files, feed syncs, manual entries and deletions merged in arrival
     order into one campaign-by-day table."""
     t = _tables(spark, location)
-    return _result(_fold(t, all_daily_writes(t)))
+    lines = imports.spend_lines(imports.read_spend_files(t.csv_uploads, t.campaigns))
+    return _result(_fold(t, all_daily_writes(lines, t.feed_payloads, t.change_requests, t.campaigns)))

@@ -4,13 +4,19 @@ Every run writes its own rows to ``<added>/<table>.parquet/run=<id>`` and, when
 them are written, one row to ``<added>/finished_runs.parquet``.  Only rows of finished
 runs are read, so what a stopped run left behind never counts, and its inputs are taken
 up by the next run.  Stored tables are never rewritten: a run costs what it adds.
+
+A run can also replace whole months of a table.  It then writes the new version of each
+such month and lists the months in ``<table>_months``; the latest finished run that lists
+a month decides it, and the files of all other months stay as they are.
 """
 
 from __future__ import annotations
 
 import time
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FINISHED = "finished_runs"
@@ -42,6 +48,32 @@ def newest_per_key(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
             .unionByName(rows.join(latest, [key, "run"]).select(*stored.columns)))
 
 
+def in_months(date: Column, months: list[str]) -> Column:
+    """Whether a date lies in one of the months (``YYYY-MM``), as ranges that Parquet
+    readers skip row groups by."""
+    first = [F.lit(f"{month}-01").cast("date") for month in months]
+    return reduce(or_, [(date >= d) & (date < F.add_months(d, 1)) for d in first], F.lit(False))
+
+
+def with_replaced_months(stored: DataFrame, added: str, name: str, columns: str, date: str = "date") -> DataFrame:
+    """A table whose months come from the latest finished run that replaced them, if any.
+
+    Only the list of replaced calendar months reaches the driver.
+    """
+    spark = stored.sparkSession
+    latest = (added_rows(spark, added, f"{name}_months", "month string")
+              .groupBy("month").agg(F.max("run").alias("run")).collect())
+    if not latest:
+        return stored
+    months: dict[int, list[str]] = {}
+    for row in latest:
+        months.setdefault(row["run"], []).append(row["month"])
+    rows = added_rows(spark, added, name, f"{columns}, month string").filter(reduce(
+        or_, [(F.col("run") == run) & F.col("month").isin(replaced) for run, replaced in months.items()]))
+    kept = stored.filter(~in_months(F.col(date), [row["month"] for row in latest]) | F.col(date).isNull())
+    return kept.unionByName(rows.select(*stored.columns))
+
+
 class Run:
     """One run of a job that adds rows below ``added``."""
 

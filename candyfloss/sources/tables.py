@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candyfloss.sources.additions import added_rows, newest_per_key
+from candyfloss.sources.additions import added_rows, newest_per_key, with_replaced_months
 
 MONEY = "decimal(14,2)"
 
@@ -103,7 +103,8 @@ def load_table(spark: SparkSession, location: str | tuple[str, str], name: str)
     """Scan one stored or landing table from Parquet at ``location``.
 
     A pair ``(location, added)`` gives the table with what import jobs have added to it
-    below ``added``: new sales and leads, and the customers that new sales changed.
+    below ``added``: new sales and leads, the customers that new sales changed and the
+    months of daily spend that were written anew.
 
     The scan is lazy: a later ``select``/``filter`` prunes columns and pushes
     predicates into the Parquet reader.
@@ -111,6 +112,8 @@ def load_table(spark: SparkSession, location: str | tuple[str, str], name: str)
     if isinstance(location, str):
         return conform(spark.read.parquet(table_path(location, name)), name)
     stored = load_table(spark, location[0], name)
+    if name == "campaign_daily":
+        return with_replaced_months(stored, location[1], name, SCHEMAS[name])
     if name not in ("shop_sales", "leads", "customer_attribution"):
         return stored
     rows = added_rows(spark, location[1], name, SCHEMAS[name])

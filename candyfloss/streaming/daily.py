@@ -14,13 +14,12 @@ place in the order, and replays and restarts give the same table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candyfloss.operators import daily as op
 from candyfloss.operators import imports
+from candyfloss.plans.daily import all_daily_writes
 from candyfloss.session import pin_utc
 from candyfloss.sources import feeds
 from candyfloss.sources.tables import load_table
@@ -43,8 +42,8 @@ def _envelope(df: DataFrame, origin: str, id_col: str, arrival: str, kind: str)
     return df.select(*[cols[c].alias(c) for c in ENVELOPE])
 
 
-def writes_of(envelopes: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Daily-table writes of a batch of envelopes, each with its arrival order."""
+def landing_rows(envelopes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The spend uploads, feed payloads and admin requests of a batch of envelopes."""
     uploads = envelopes.filter(F.col("origin") == F.lit("csv_uploads")).select(
         F.col("id").alias("upload_id"), "kind", "campaign_id", F.lit(None).cast("string").alias("file_name"),
         F.col("arrival").alias("received_at"), "body")
@@ -55,15 +54,14 @@ def writes_of(envelopes: DataFrame, campaigns: DataFrame) -> DataFrame:
     requests = envelopes.filter(F.col("origin") == F.lit("change_requests")).select(
         F.col("id").alias("request_id"), F.col("arrival").alias("received_at"), F.col("kind").alias("action"),
         "campaign_id", F.lit(None).cast("bigint").alias("lead_id"), "target_date", "body")
-    spend = imports.accepted_spend_lines(imports.spend_lines(imports.read_spend_files(uploads, campaigns)))
-    parts = [
-        op.spend_file_writes(spend),
-        op.feed_writes(feeds.daily_feed_rows(payloads)),
-        op.manual_writes(op.manual_entries(requests, campaigns)),
-        op.delete_writes(requests),
-    ]
-    writes = reduce(DataFrame.unionByName, parts)
-    known, _ = op.known_campaign_writes(writes, campaigns)
+    return uploads, payloads, requests
+
+
+def writes_of(envelopes: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Daily-table writes of a batch of envelopes, each with its arrival order."""
+    uploads, payloads, requests = landing_rows(envelopes)
+    lines = imports.spend_lines(imports.read_spend_files(uploads, campaigns))
+    known, _ = op.known_campaign_writes(all_daily_writes(lines, payloads, requests, campaigns), campaigns)
     return known
 
 
@@ -100,13 +98,9 @@ def fold_writes(log: DataFrame, new: DataFrame) -> DataFrame:
     return kept.drop("_cut", "_full")
 
 
-def streamed_daily(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
-    """Run the three landing streams to the end of what has landed and return the
-    campaign-by-day table they lead to."""
-    pin_utc(spark)
-    folder = work_folder(spark, "campaign_daily", location)
-    campaigns = load_table(spark, location, "campaigns")
-    stream = (
+def daily_envelopes(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
+    """The landing tables that hold daily spend as one stream."""
+    return (
         _envelope(stream_table(spark, location, "csv_uploads", max_files)
                   .filter(F.col("kind") == F.lit("spend")), "csv_uploads", "upload_id", "received_at", "kind")
         .unionByName(_envelope(stream_table(spark, location, "feed_payloads", max_files)
@@ -115,14 +109,15 @@ def streamed_daily(spark: SparkSession, location: str, max_files: int | None = N
         .unionByName(_envelope(stream_table(spark, location, "change_requests", max_files)
                                .filter(F.col("action").isin("enter_daily", "delete_daily")),
                                "change_requests", "request_id", "received_at", "action")))
-    run_deltas(stream, folder,
-               lambda batch: fold_writes(_empty_log(spark), writes_of(batch, campaigns)))
-    log = read_deltas(spark, folder, lambda: _empty_log(spark),
-                      lambda writes: fold_writes(_empty_log(spark), writes))
-    stored = load_table(spark, location, "campaign_daily")
-    return op.merge_daily(stored, log)
 
 
 def stream_campaign_daily(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
     """The campaign-by-day table kept current from the three landing streams."""
-    return streamed_daily(spark, location, max_files).select(*op.DAILY_COLUMNS)
+    pin_utc(spark)
+    folder = work_folder(spark, "campaign_daily", location)
+    campaigns = load_table(spark, location, "campaigns")
+    run_deltas(daily_envelopes(spark, location, max_files), folder,
+               lambda batch: fold_writes(_empty_log(spark), writes_of(batch, campaigns)))
+    log = read_deltas(spark, folder, lambda: _empty_log(spark),
+                      lambda writes: fold_writes(_empty_log(spark), writes))
+    return op.merge_daily(load_table(spark, location, "campaign_daily"), log).select(*op.DAILY_COLUMNS)

@@ -1,10 +1,13 @@
 """Jobs write consistent tables, and running them again changes nothing."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from candyfloss import jobs
 from candyfloss.operators import attribution
+from candyfloss.plans import daily as daily_plans
 from candyfloss.plans import imports as import_plans
 from candyfloss.plans import leads as lead_plans
 from candyfloss.sources.additions import Run
@@ -92,16 +95,7 @@ def test_lead_ingest_adds_only_new_rows_and_only_once(spark, small, tmp_path):
     assert all(spark.read.parquet(path).count() == 0 for path in again.values())
 
 
-def test_daily_refresh_and_replay_write_tables(spark, small, tmp_path):
-    out = jobs.refresh_daily(spark, small, str(tmp_path / "daily"))
-    daily = spark.read.parquet(out["campaign_daily"])
-    assert daily.select("campaign_id", "date").distinct().count() == daily.count()
-    assert daily.select("id").distinct().count() == daily.count()
-    from candyfloss.plans import daily as daily_plans
-    cols = ["campaign_id", "date", "cost", "impressions", "clicks", "conversions", "source"]
-    assert daily.select(*cols).exceptAll(daily_plans.refresh_campaign_daily(spark, small)).count() == 0
-    assert daily_plans.refresh_campaign_daily(spark, small).count() == daily.count()
-
+def test_replay_writes_tables(spark, small, tmp_path):
     out = jobs.replay_admin(spark, small, str(tmp_path / "admin"))
     outcomes = spark.read.parquet(out["change_request_outcomes"])
     assert outcomes.count() == load_table(spark, small, "change_requests").count()
@@ -165,9 +159,54 @@ def test_stream_leads_job_matches_batch_job(spark, small, tmp_path):
         assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
-def test_stream_daily_job_matches_batch_query(spark, small, tmp_path):
-    from candyfloss.plans import daily as daily_plans
-    written = spark.read.parquet(jobs.stream_daily(spark, small, str(tmp_path / "daily"))["campaign_daily"])
-    want = daily_plans.refresh_campaign_daily(spark, small)
-    assert written.select("id").distinct().count() == written.count() == want.count()
-    assert written.select(*want.columns).exceptAll(want).count() == 0
+DAILY = ["campaign_id", "date", "cost", "impressions", "clicks", "conversions", "source"]
+
+
+def test_daily_refresh_equals_the_query_and_applies_nothing_twice(spark, small, tmp_path):
+    added = str(tmp_path / "added")
+    jobs.refresh_daily(spark, small, added)
+    daily = load_table(spark, (small, added), "campaign_daily")
+    assert _same(daily.select(*DAILY), daily_plans.refresh_campaign_daily(spark, small))
+    assert daily.select("id").distinct().count() == daily.count()
+    stored = load_table(spark, small, "campaign_daily")
+    kept = daily.join(stored.select("campaign_id", "date", F.col("id").alias("old")), ["campaign_id", "date"])
+    assert kept.filter("id <> old").count() == 0
+
+    again = jobs.refresh_daily(spark, small, added)
+    assert all(spark.read.parquet(again[name]).count() == 0
+               for name in ("applied_daily_inputs", "campaign_daily_months", "spend_upload_reports"))
+    assert _same(load_table(spark, (small, added), "campaign_daily"), daily)
+
+
+def test_import_of_one_day_leaves_other_months_alone(spark, small, tmp_path):
+    """The second run's request is made up for the test."""
+    location, added = str(tmp_path / "location"), str(tmp_path / "added")
+    _overlay(spark, small, small, location)
+    jobs.refresh_daily(spark, location, added)
+    before = load_table(spark, (location, added), "campaign_daily")
+    rows = {tuple(r) for r in before.collect()}
+    files = {str(f): f.stat().st_mtime_ns for f in (tmp_path / "added").rglob("*.parquet") if f.is_file()}
+    day = before.filter("campaign_id = 1").agg(F.max("date")).first()[0]
+    requests = load_table(spark, small, "change_requests")
+    (requests.limit(1).select(
+        F.lit(10**9).cast("bigint").alias("request_id"), F.lit("2027-01-01").cast("timestamp").alias("received_at"),
+        F.lit("enter_daily").alias("action"), F.lit(1).cast("bigint").alias("campaign_id"),
+        F.lit(None).cast("bigint").alias("lead_id"), F.lit(None).cast("date").alias("target_date"),
+        F.lit(f'{{"date": "{day}", "cost": 77.5}}').alias("body"))
+     .write.mode("append").parquet(table_path(location, "change_requests")))
+    out = jobs.refresh_daily(spark, location, added)
+    months = [r[0] for r in spark.read.parquet(out["campaign_daily_months"]).collect()]
+    assert months == [f"{day:%Y-%m}"]
+    assert all(f"{r['date']:%Y-%m}" == months[0] for r in spark.read.parquet(out["campaign_daily"]).collect())
+    assert all((p := Path(f)).exists() and p.stat().st_mtime_ns == t for f, t in files.items())
+    changed = {tuple(r) for r in load_table(spark, (location, added), "campaign_daily").collect()} ^ rows
+    assert {(r[1], r[2]) for r in changed} == {(1, day)}
+    assert [float(r[3]) for r in changed - rows] == [77.5]
+
+
+def test_streamed_daily_spend_equals_the_batch_query(spark, small, tmp_path):
+    added = str(tmp_path / "added")
+    jobs.stream_daily(spark, small, added)
+    jobs.stream_daily(spark, small, added)
+    daily = load_table(spark, (small, added), "campaign_daily")
+    assert _same(daily.select(*DAILY), daily_plans.refresh_campaign_daily(spark, small))
