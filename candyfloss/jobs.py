@@ -30,6 +30,7 @@ from candyfloss.plans import validation as validation_plans
 from candyfloss.session import pin_utc
 from candyfloss.sources.additions import Run, added_rows, in_months, path_exists
 from candyfloss.sources.tables import Tables, load_table, schema_of, table_path
+from candyfloss.sources.upload_folders import read_upload_folder
 from candyfloss.streaming.common import run_batches, stream_table, work_folder
 from candyfloss.streaming.daily import daily_envelopes, landing_rows
 from candyfloss.streaming.leads import streamed_posts
@@ -88,6 +89,14 @@ def import_sales(spark: SparkSession, location: str, target: str) -> dict[str, s
     return _add_sales(spark, Tables(spark, location).csv_uploads, location, target)
 
 
+def import_sales_folder(spark: SparkSession, folder: str, location: str, target: str) -> dict[str, str]:
+    """Import the sales files of a folder as ``import_sales`` does those of the upload table.
+    Running it again takes up only files that are new or written anew."""
+    _check(location, target)
+    pin_utc(spark)
+    return _add_sales(spark, read_upload_folder(spark, folder, "sales"), location, target)
+
+
 def stream_sales(spark: SparkSession, location: str, target: str, max_files: int | None = None) -> None:
     """Import sales uploads as they land, each micro-batch as ``import_sales`` would.
     A micro-batch that Spark repeats finds its uploads done and adds nothing."""
@@ -320,5 +329,5 @@ def monthly_reports(spark: SparkSession, location: str, target: str) -> dict[str
     return {"reports": path}
 
 
-__all__ = ["fold_attribution", "import_sales", "ingest_leads", "monthly_reports", "refresh_daily",
+__all__ = ["fold_attribution", "import_sales", "import_sales_folder", "ingest_leads", "monthly_reports", "refresh_daily",
            "replay_admin", "seed_channels", "stream_daily", "stream_leads", "stream_sales", "validate"]

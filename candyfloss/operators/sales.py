@@ -5,10 +5,14 @@ An order is one stored sales row; a file imported twice counts twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from candyfloss.functions.numbers import r2
+
 MONEY_SUM = "decimal(24,2)"
 
 
@@ -33,9 +37,65 @@ def sales_stats(sales: DataFrame) -> DataFrame:
     return sales.agg(*_stats_aggs(with_gross_profit=True, with_span=True))
 
 
-def month_sales_stats(sales: DataFrame) -> DataFrame:
-    """Orders, revenue, distinct customers and coded orders per ``period``."""
-    return sales.groupBy("period").agg(*_stats_aggs())
+def month_sales_stats(sales: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
+    """Orders, revenue, distinct customers and coded orders per ``period``.
+
+    With a list of ``months`` (``YYYY-MM``), one row for each of them, with zeros where
+    nothing was sold.
+    """
+    if months is None:
+        return sales.groupBy("period").agg(*_stats_aggs())
+    asked = sales.sparkSession.createDataFrame([(m,) for m in dict.fromkeys(months)], "period string")
+    found = month_sales_stats(sales.filter(F.col("period").isin(*months)))
+    zeros = {name: kind for name, kind in found.dtypes if name != "period"}
+    return asked.join(found, "period", "left").select(
+        "period", *[F.coalesce(name, F.lit(0).cast(kind)).alias(name) for name, kind in zeros.items()])
+
+
+def repeated_imports(sales: DataFrame, block_ids: int = 1_000_000) -> DataFrame:
+    """Sales that repeat an earlier one in all but their id, by the distance of the two ids.
+
+    Lines of a file imported twice share one distance (``id_shift``), while sales that are
+    equal by chance scatter.  Each sale is paired with the nearest earlier one that it
+    repeats: first among the ids of its own block of ids, then the first of each block
+    with the last of an earlier block, so that no task has to order all copies of a sale.
+    """
+    content = [c for c in sales.columns if c != "id"]
+    block = F.floor(F.col("id") / block_ids)
+    in_block = Window.partitionBy(*content, "_block").orderBy("id")
+    ordered = sales.withColumn("_block", block).select(
+        "id", *content, "_block", F.lag("id").over(in_block).alias("_before"))
+    blocks = ordered.groupBy(*content, "_block").agg(F.min("id").alias("id"), F.max("id").alias("_last"))
+    firsts = blocks.select(
+        "id", "amount", F.lag("_last").over(Window.partitionBy(*content).orderBy("_block")).alias("_before"))
+    pairs = ordered.select("id", "amount", "_before").unionByName(firsts).filter(F.col("_before").isNotNull())
+    return pairs.groupBy((F.col("id") - F.col("_before")).alias("id_shift")).agg(
+        F.count(F.lit(1)).alias("sales"), F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+        F.sum("amount").cast(MONEY_SUM).alias("revenue"))
+
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Retention and lifetime value of customers by the month of their first purchase.
+
+    Sales are reduced to one row per customer and month before customers meet their
+    first month, so a phone that many share costs no more than its months.
+    """
+    month = F.trunc("sold_at", "MM")
+    monthly = (sales.filter(F.col("customer_phone_normalized").isNotNull())
+               .groupBy("customer_phone_normalized", month.alias("_month"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")))
+    first = F.min("_month").over(Window.partitionBy("customer_phone_normalized"))
+    cells = monthly.withColumn("_first", first).groupBy(
+        F.date_format("_first", "yyyy-MM").alias("cohort"),
+        F.months_between("_month", "_first").cast("int").alias("months_since"),
+    ).agg(F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"),
+          F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+    of_cohort = Window.partitionBy("cohort").orderBy("months_since")
+    size = F.first("customers").over(of_cohort)
+    return cells.select(
+        "cohort", "months_since", "customers", "orders", "revenue",
+        r2(F.col("customers").cast("double") / size * F.lit(100.0)).alias("retention"),
+        r2(F.sum("revenue").over(of_cohort).cast("double") / size).alias("ltv"))
 
 
 def weekly_sales_stats(sales: DataFrame) -> DataFrame:

@@ -51,3 +51,10 @@ def delete_leads(spark: SparkSession, location: str) -> DataFrame:
     """Outcome of each admin request to delete a lead."""
     t = _tables(spark, location)
     return op.delete_lead_outcomes(t.change_requests, t.leads)
+
+
+def lead_purchases(spark: SparkSession, location: str) -> DataFrame:
+    """Every lead with the orders and revenue that followed on its phone."""
+    pin_utc(spark)
+    t = Tables(spark, location)
+    return op.lead_purchases(t.leads, t.shop_sales)

@@ -3,6 +3,8 @@ attribution to campaigns and customers."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candyfloss.operators import attribution as attr
@@ -27,6 +29,21 @@ def weekly_sales_stats(spark: SparkSession, location: str) -> DataFrame:
     return op.weekly_sales_stats(_tables(spark, location).shop_sales)
 
 
+def month_sales_stats(spark: SparkSession, location: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Sales statistics per month: every month with sales, or exactly the ``months`` asked for."""
+    return op.month_sales_stats(_tables(spark, location).shop_sales, months)
+
+
+def repeated_sales_imports(spark: SparkSession, location: str) -> DataFrame:
+    """Sales that were probably imported twice, by the distance of their ids."""
+    return op.repeated_imports(_tables(spark, location).shop_sales)
+
+
+def customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    """Retention and cumulative value of customers by month of first purchase."""
+    return op.customer_cohorts(_tables(spark, location).shop_sales)
+
+
 def customer_ltv(spark: SparkSession, location: str) -> DataFrame:
     """Lifetime value per customer phone."""
     return op.customer_ltv(_tables(spark, location).shop_sales)

@@ -36,6 +36,9 @@ CASES = [
     ("list_reports", sales.list_reports, True),
     ("list_leads", whole_period(leads.list_leads), True),
     ("reclassify_leads", leads.reclassify_leads, False),
+    ("lead_purchases", leads.lead_purchases, False),
+    ("repeated_sales_imports", sales.repeated_sales_imports, False),
+    ("customer_cohorts", sales.customer_cohorts, False),
     ("monthly_analysis", reports.monthly_analysis, False),
 ]
 
