@@ -7,20 +7,25 @@ into maximal intervals of words, which are removed.
 
 Windows are judged on the input, so the order of work changes nothing.  A passage that
 repeats within one document only stays.  Null texts have no words.  Documents without an
-id neither repeat others nor are repeated; they stay whole.
+id neither repeat others nor are repeated; they stay whole.  Texts may be of any length.
+
+Windows count as equal if their 64-bit hashes are.  Two given windows that differ share a
+hash with a chance of one in 2^64.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(13).integers(0, 2**64, 256, np.uint64)
+_SEED = 13
 # Windows that a task gathers before it sends them off.
 _WINDOWS_AT_ONCE = 1_000_000
 # Text bytes whose windows are compared in one task.
@@ -37,17 +42,15 @@ def _powers(base: int, number: int) -> np.ndarray:
 
 
 def window_hashes(words: list[bytes], width: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``width`` words, from one pass over their bytes."""
+    """A 64-bit hash of each run of ``width`` words, rolled over the hashes of the words."""
     if len(words) < width:
         return np.empty(0, np.uint64)
-    data = np.frombuffer(b" ".join(words), np.uint8)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.r_[0, ends[:-1] + 1][:len(words) - width + 1]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
+    values = np.fromiter(map(partial(xxh64_intdigest, seed=_SEED), words), np.uint64, len(words))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(words)), out=sums[1:])
     # Dividing by the power at its start makes a window's hash independent of where it stands.
-    back = _powers(pow(_BASE, -1, 2**64), len(data))
-    hashes = (sums[ends[width - 1:]] - sums[starts]) * back[starts]
+    back = _powers(pow(_BASE, -1, 2**64), len(words) - width + 1)
+    hashes = (sums[width:] - sums[:-width]) * back
     hashes ^= hashes >> np.uint64(32)
     return hashes * np.uint64(_BASE)
 

@@ -6,12 +6,13 @@ how many tokens they hold and how many tokens remain if each document is cut at
 the limit, without touching the texts again.
 
 A null text counts as an empty one (0 tokens); an empty table gives an empty
-histogram.
+histogram.  Texts may be of any length and hold white space in runs of any length.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,11 +21,19 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candyfloss.llm.common import materialise
+
 # How texts are split into pieces before byte pairs merge within each piece.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# Runs of white space from this length on are encoded apart, as the splitting pattern can't
+# look through millions of blanks at once.
+_LONG_RUN = 10_000
+_BLANKS = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_RUNS = re.compile(rf"(?<!{_BLANKS}){_BLANKS}{{{_LONG_RUN},}}")
+
 # Lengths are summed in spans of this many before the spans are summed up.
 _SPAN = 1024
 
@@ -35,15 +44,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class TokenCounter:
+    """Counts the tokens of texts."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.texts, self.runs = (
+            tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for pattern in (SPLIT_PATTERN, r"\s+")
+        )
+
+    def count(self, text: str) -> int:
+        if len(text) < _LONG_RUN:
+            return len(self.texts(text))
+        total, start = 0, 0
+        for run in _LONG_RUNS.finditer(text):
+            # A run is one piece, but for its last blank, which belongs to what follows.
+            end = run.end() - (run.end() < len(text))
+            total += len(self.texts(text[start:run.start()])) + len(self.runs(text[run.start():end]))
+            start = end
+        return total + len(self.texts(text[start:]))
+
+
 def length_histogram(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """(n_tokens, documents): how many documents encode to each length."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        counter = TokenCounter(ranks)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(t)) if t else 0 for t in batch["text"]]
+            lengths = [counter.count(t) if t else 0 for t in batch["text"]]
             n_tokens, documents = np.unique(np.array(lengths, np.int64), return_counts=True)
             yield pd.DataFrame({"n_tokens": n_tokens, "documents": documents})
 
@@ -62,7 +90,8 @@ def with_suffix_sums(histogram: DataFrame) -> DataFrame:
     The running sums go over spans of lengths first and then within each span,
     so no task sees more rows than one span or the list of spans.
     """
-    rows = histogram.withColumns({
+    # Computed once, since the texts behind it are costly to encode.
+    rows = materialise(histogram).withColumns({
         "span": F.floor(F.col("n_tokens") / _SPAN),
         "tokens": F.col("n_tokens") * F.col("documents"),
     })

@@ -6,7 +6,8 @@ keeps minima and maxima per stripe and row group plus Bloom filters of the docum
 ids, so that readers split files at stripes and skip what a lookup can't need.
 
 A null text counts as an empty one and is just the end id.  Documents without an
-id are written first.  Rows that repeat an id are all written.
+id are written first.  Rows that repeat an id are all written, one behind the other.
+Texts may be of any length.
 """
 
 from __future__ import annotations
@@ -22,13 +23,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candyfloss.llm.common import list_column
+from candyfloss.llm.common import list_column, materialise
 
 # Words whose ids a Python worker remembers; frequent words come early.
 _REMEMBERED_WORDS = 300_000
+# Longer words, in bytes, are encoded each time, so that the memory stays within about 60 MB.
+_LONGEST_REMEMBERED = 64
 _ROWS_AT_ONCE = 500
 # Marks that the tokenizer always parts from letters before them.
 _MARKS = b".,!?;:%&$#*|"
+# The first character behind the Latin letters, which normalising leaves as they are.
+_BEHIND_LATIN = "\u0250"
+# Byte-level vocabularies show each byte as a character; those without a visible one of
+# their own take the characters from 256 on.
+_SHOWN = {
+    byte: 256 + i
+    for i, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))
+}
 
 
 class _WordIds(dict):
@@ -44,17 +55,19 @@ class _WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         letters = word.rstrip(_MARKS)
-        if not letters.isalpha():
+        text = letters.decode("utf-8")
+        if not text.isalpha() or max(text) >= _BEHIND_LATIN:
             ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
             packed = array("i", ids).tobytes()
         elif len(letters) < len(word):
             packed = self[letters] + self[word[len(letters):]]
-        elif letters.islower():
-            # Nothing is left to normalise or split in lower-case ASCII letters.
-            packed = array("i", [t.id for t in self.tokenize(word.decode("ascii"))]).tobytes()
+        elif text == text.lower():
+            # Nothing is left to normalise or split in lower-case Latin letters.
+            shown = letters.decode("latin-1").translate(_SHOWN)
+            packed = array("i", [t.id for t in self.tokenize(shown)]).tobytes()
         else:
-            packed = self[letters.lower()]
-        if len(self) < _REMEMBERED_WORDS:
+            packed = self[text.lower().encode("utf-8")]
+        if len(word) <= _LONGEST_REMEMBERED and len(self) < _REMEMBERED_WORDS:
             self[word] = packed
         return packed
 
@@ -110,7 +123,7 @@ def write_token_store(
     )
     (
         encode_documents(ordered, tokenizer_json, end_id, doc_id, text)
-        .withColumn("part", F.spark_partition_id())
+        .withColumn("row", F.monotonically_increasing_id())
         .write.option("orc.stripe.size", stripe_bytes)
         .option("orc.row.index.stride", 10_000)
         .option("orc.bloom.filter.columns", "doc_id")
@@ -143,21 +156,17 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(np.diff(offsets).astype(np.int64)),
                  pa.array(sums, pa.int64())],
-                ["part", "doc_id", "n_tokens", "ids_crc32"],
+                ["row", "doc_id", "n_tokens", "ids_crc32"],
             )
 
-    rows = spark.read.orc(path).select("part", "doc_id", "ids").mapInArrow(
-        measure, "part int, doc_id long, n_tokens long, ids_crc32 long"
-    )
+    rows = materialise(spark.read.orc(path).select("row", "doc_id", "ids").mapInArrow(
+        measure, "row long, doc_id long, n_tokens long, ids_crc32 long"
+    )).withColumn("part", F.shiftright("row", 33))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens")).select(
         "part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_start")
     )
-    # Rows that repeat an id may stand in either order: the longer and then larger sum comes last.
-    within = (
-        Window.partitionBy("part").orderBy("doc_id", "n_tokens", "ids_crc32")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    within = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(parts, "part").select(
         "doc_id",
         (F.col("part_start") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).alias("start"),

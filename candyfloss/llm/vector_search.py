@@ -154,8 +154,9 @@ def top_inner_products(
     )
     candidate_blocks = 1 + rows // _BLOCK_ROWS
     query_blocks = 1 + queries // _BLOCK_ROWS
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(candidate_blocks))
-    query_block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks))
+    # Both sides need keys of the same type, or equal ones would go to different tasks.
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(candidate_blocks)).cast("int")
+    query_block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")
     candidates = measured.drop("query_pivots").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block")
     )
@@ -170,8 +171,11 @@ def top_inner_products(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
         return best_of_block(left.drop_duplicates("vec_id"), right, longest, k)
 
+    # A fixed number keeps small partitions apart, since their work is large for their size.
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (
-        asked.groupBy(*keys).cogroup(candidates.groupBy(*keys))
+        asked.repartition(tasks, *keys).groupBy(*keys)
+        .cogroup(candidates.repartition(tasks, *keys).groupBy(*keys))
         .applyInPandas(search, "query_id long, vec_id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -48,3 +48,14 @@ def test_intervals_are_maximal_and_ids_may_be_missing(documents):
 
 def test_empty_table(documents):
     assert remove_repeated_passages(documents([])).collect() == []
+
+
+def test_patterned_words_are_told_apart(documents):
+    """Two long words built from one pattern and its opposite, made up for the test: sums of
+    powers over their letters are equal."""
+    pattern = "a"
+    while len(pattern) < 1024:
+        pattern += pattern.translate({97: "b", 98: "a"})
+    rest = " ".join(f"w{i}" for i in range(12))
+    docs = documents([(1, f"{pattern} {rest}"), (2, f"{pattern.translate({97: 'b', 98: 'a'})} {rest}")])
+    assert all(r["removed"] == [] for r in remove_repeated_passages(docs).collect())

@@ -41,6 +41,32 @@ def test_histogram_and_suffix_sums(documents):
     assert token_lengths.with_suffix_sums(token_lengths.length_histogram(documents([]), ranks)).collect() == []
 
 
+def test_long_runs_of_blanks():
+    ranks = token_lengths.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoding = tiktoken.Encoding(
+        "test", pat_str=token_lengths.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    count = token_lengths.TokenCounter(ranks).count
+    for blanks in (" " * 20_000, "\n" * 20_001, " \t\u3000\n" * 5_000, "\x1c" * 12_000):
+        for text in (blanks, f"a{blanks}", f"{blanks}b", f"a {blanks}b c{blanks}\nd", f"{blanks}.{blanks}"):
+            assert count(text) == len(encoding.encode_ordinary(text))
+    # What follows a run takes its last blank along.
+    assert count("a" + " " * 2_000_000 + "b") == 1_999_999 + 2
+
+
+def test_words_encode_as_in_their_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    tokenizer = Tokenizer.from_str(model)
+    ids_of = token_store._WordIds(model)
+    latin = [chr(c) for c in range(0x21, 0x260) if chr(c).strip()]
+    words = [a + "x" + b for a in latin for b in "aßÉ.ı"] + ["e\u0301t", "l'Été", "ﬁn", "мир!", "ǅ", "naïve...", "x" * 900]
+    for word in words:
+        ids = np.frombuffer(ids_of[word.encode()], np.int32).tolist()
+        assert ids == tokenizer.encode(word, add_special_tokens=False).ids, word
+    assert "x" * 900 not in ids_of
+
+
 def test_token_files_round_trip(spark, documents):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         model = file.read()
