@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from candyfloss.llm.common import materialise
 
-# Candidates that are evaluated together before the bound is looked at again.
-_STEP = 512
+# Candidates that are evaluated together before the bound is looked at again; each further
+# step takes twice as many.
+_STEP = 256
 _BLOCK_ROWS = 8192
 
 
@@ -77,34 +78,39 @@ def best_of_block(
     """
     ids = candidates["vec_id"].to_numpy()
     vectors = np.stack(candidates["vector"]).astype(np.int64)
-    as_float = vectors.astype(np.float64)
-    # Sums of products below 2^53 are exact in doubles; larger ones take integer products.
+    # Sums of products below 2^24 are exact in single and those below 2^53 in double precision;
+    # larger ones take integer products.
     exact = longest < 2.0**53
-    pivots = np.stack(candidates["pivots"])
+    as_float = vectors.astype(np.float32 if longest < 2.0**24 else np.float64)
+    pivots = np.stack(candidates["pivots"]).T.astype(np.float32, order="C")
+    gaps = np.empty_like(pivots)
     # Rounding of squared distances grows with the longest vector.
-    slack = 1e-3 + 4e-6 * np.sqrt(longest)
+    slack = 1e-3 + 6e-6 * np.sqrt(longest)
     found = []
     for query, vector, own_pivots in zip(queries["vec_id"], queries["vector"], queries["query_pivots"]):
         own = np.asarray(vector, np.int64)
+        own_float = own.astype(as_float.dtype)
         length = float(np.square(own.astype(np.float64)).sum())
-        bounds = np.abs(pivots - own_pivots).max(axis=1)
+        np.subtract(pivots, np.asarray(own_pivots, np.float32)[:, None], out=gaps)
+        bounds = np.abs(gaps, out=gaps).max(axis=0)
         order = np.argsort(bounds)
         best_ids, best = np.empty(0, np.int64), np.empty(0, np.int64)
-        for start in range(0, len(order), _STEP):
-            step = order[start:start + _STEP]
+        start, size = 0, _STEP
+        while start < len(order):
+            step = order[start:start + size]
             if len(best) == k:
                 # |q - x|^2 = |q|^2 + longest - 2 q.x, with slack for rounding.
                 reach = np.sqrt(max(length + longest - 2.0 * float(best[-1]), 0))
                 if bounds[step[0]] > reach * (1 + 1e-9) + slack:
                     break
-            step = step[ids[step] != query]
-            scores = (
-                (as_float[step] @ own.astype(np.float64)).astype(np.int64) if exact
-                else vectors[step] @ own
-            )
-            best_ids, best = np.r_[best_ids, ids[step]], np.r_[best, scores]
+            scores = (as_float.take(step, axis=0) @ own_float).astype(np.int64) if exact else vectors[step] @ own
+            good = ids[step] != query
+            if len(best) == k:
+                good &= scores >= best[-1]
+            best_ids, best = np.r_[best_ids, ids[step[good]]], np.r_[best, scores[good]]
             top = np.lexsort((best_ids, -best))[:k]
             best_ids, best = best_ids[top], best[top]
+            start, size = start + size, 2 * size
         found.append(pd.DataFrame({"query_id": query, "vec_id": best_ids, "score": best}))
     return pd.concat(found, ignore_index=True)
 
