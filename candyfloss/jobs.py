@@ -31,6 +31,7 @@ from candyfloss.session import pin_utc
 from candyfloss.sources.additions import Run, added_rows, in_months, path_exists
 from candyfloss.sources.tables import Tables, load_table, schema_of, table_path
 from candyfloss.sources.upload_folders import read_upload_folder
+from candyfloss.streaming.admin import streamed_admin
 from candyfloss.streaming.common import run_batches, stream_table, work_folder
 from candyfloss.streaming.daily import daily_envelopes, landing_rows
 from candyfloss.streaming.leads import streamed_posts
@@ -246,21 +247,31 @@ def replay_admin(spark: SparkSession, location: str, target: str) -> dict[str, s
         requests = requests.join(done.select("request_id"), "request_id", "left_anti").select(*requests.columns)
     result = replay_ops.replay(requests, t.campaigns, t.channels, t.customer_attribution,
                                t.leads, t.campaign_daily, t.promo_codes)
+    if done is not None:
+        result["outcomes"] = done.unionByName(result["outcomes"])
+    return _write_admin(t, result, target)
+
+
+def _write_admin(t: Tables, result: dict[str, DataFrame], target: str) -> dict[str, str]:
     daily = daily_ops.with_row_ids(result["campaign_daily"], t.campaign_daily)
+    codes = (result["promo_codes"].drop("created_at").join(t.promo_codes.select("code", "created_at"), "code", "left")
+             .withColumn("created_at", F.coalesce("created_at", F.current_timestamp())))
     return {
-        "change_request_outcomes": _write(
-            result["outcomes"] if done is None else done.unionByName(result["outcomes"]),
-            target, "change_request_outcomes"),
+        "change_request_outcomes": _write(result["outcomes"], target, "change_request_outcomes"),
         "campaigns": _write(_stored(result["campaigns"], "campaigns"), target, "campaigns"),
-        "promo_codes": _write(_stored(
-            result["promo_codes"].join(t.promo_codes.select("code", "created_at"), "code", "left")
-            .withColumn("created_at", F.coalesce("created_at", F.current_timestamp())), "promo_codes"),
-            target, "promo_codes"),
+        "promo_codes": _write(_stored(codes, "promo_codes"), target, "promo_codes"),
         "campaign_daily": _write(_stored(daily, "campaign_daily"), target, "campaign_daily"),
         "leads": _write(_stored(result["leads"], "leads"), target, "leads"),
     }
 
 
+def stream_admin(spark: SparkSession, location: str, target: str, max_files: int | None = None) -> dict[str, str]:
+    """Apply admin requests as they land, each exactly once, and write the same tables as
+    ``replay_admin``."""
+    _check(location, target)
+    return _write_admin(Tables(spark, location), streamed_admin(spark, location, max_files), target)
+
+
 def fold_attribution(spark: SparkSession, location: str, target: str) -> dict[str, str]:
     """Fold every stored sale that is not in it yet into the stored first-touch state and
     write the new ``customer_attribution`` (``updated_at`` moves on touched phones).
@@ -330,4 +341,4 @@ def monthly_reports(spark: SparkSession, location: str, target: str) -> dict[str
 
 
 __all__ = ["fold_attribution", "import_sales", "import_sales_folder", "ingest_leads", "monthly_reports", "refresh_daily",
-           "replay_admin", "seed_channels", "stream_daily", "stream_leads", "stream_sales", "validate"]
+           "replay_admin", "seed_channels", "stream_admin", "stream_daily", "stream_leads", "stream_sales", "validate"]
