@@ -56,12 +56,12 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema_of(name).fields])
 
 
-def _add_sales(spark: SparkSession, uploads: DataFrame, location: str, target: str) -> dict[str, str]:
+def _add_sales(run: Run, uploads: DataFrame, location: str, target: str) -> None:
     """Import those of the uploads that no finished run has dealt with."""
+    spark = run.spark
     now = Tables(spark, (location, target))
     done = added_rows(spark, target, "sales_upload_reports", "upload_id bigint")
     files = imports.read_sales_files(uploads.join(done, "upload_id", "left_anti"))
-    run = Run(spark, target)
     # Parsed once; sales, rejects and reports all read the written lines.
     lines = run.write(imports.sales_lines(files), "staged_sales_lines")
     reports = run.write(imports.upload_report(files, lines, imports.SALES_ERROR_CAP), "sales_upload_reports")
@@ -73,7 +73,6 @@ def _add_sales(spark: SparkSession, uploads: DataFrame, location: str, target: s
     known = now.customer_attribution.join(buyers, "phone_normalized", "left_semi")
     run.write(_stored(attr.merge_attribution(known, new, now.campaigns), "customer_attribution"),
               "customer_attribution")
-    return run.finish()
 
 
 def import_sales(spark: SparkSession, location: str, target: str) -> dict[str, str]:
@@ -87,7 +86,9 @@ def import_sales(spark: SparkSession, location: str, target: str) -> dict[str, s
     """
     _check(location, target)
     pin_utc(spark)
-    return _add_sales(spark, Tables(spark, location).csv_uploads, location, target)
+    run = Run(spark, target)
+    _add_sales(run, Tables(spark, location).csv_uploads, location, target)
+    return run.finish()
 
 
 def import_sales_folder(spark: SparkSession, folder: str, location: str, target: str) -> dict[str, str]:
@@ -95,7 +96,9 @@ def import_sales_folder(spark: SparkSession, folder: str, location: str, target:
     Running it again takes up only files that are new or written anew."""
     _check(location, target)
     pin_utc(spark)
-    return _add_sales(spark, read_upload_folder(spark, folder, "sales"), location, target)
+    run = Run(spark, target)
+    _add_sales(run, read_upload_folder(spark, folder, "sales"), location, target)
+    return run.finish()
 
 
 def stream_sales(spark: SparkSession, location: str, target: str, max_files: int | None = None) -> None:
@@ -103,9 +106,14 @@ def stream_sales(spark: SparkSession, location: str, target: str, max_files: int
     A micro-batch that Spark repeats finds its uploads done and adds nothing."""
     _check(location, target)
     pin_utc(spark)
+
+    def add(uploads: DataFrame, _: int) -> None:
+        run = Run(spark, target)
+        _add_sales(run, uploads, location, target)
+        run.finish()
+
     run_batches(stream_table(spark, location, "csv_uploads", max_files),
-                work_folder(spark, "import_sales", f"{location}>{target}"),
-                lambda uploads, _: _add_sales(spark, uploads, location, target))
+                work_folder(spark, "import_sales", f"{location}>{target}"), add)
 
 
 _WRITES = ("campaign_id bigint, date date, kind string, source string, cost decimal(14,2), impressions bigint, "
@@ -113,14 +121,15 @@ _WRITES = ("campaign_id bigint, date date, kind string, source string, cost deci
            "origin_id bigint, month string")
 
 
-def _add_daily(spark: SparkSession, uploads: DataFrame, payloads: DataFrame, requests: DataFrame,
-               location: str, target: str) -> dict[str, str]:
+def _add_daily(run: Run, uploads: DataFrame, payloads: DataFrame, requests: DataFrame,
+               location: str, target: str) -> None:
     """Apply those landing rows that no finished run has applied, month by month.
 
     Every accepted write is kept by month.  A month that new writes touch is folded again
     from its stored rows and all of its writes, so a write that lands late still takes its
     place in the order of arrival; all other months are neither read nor written.
     """
+    spark = run.spark
     t, now = Tables(spark, location), Tables(spark, (location, target))
     done = added_rows(spark, target, "applied_daily_inputs", "source_table string, id bigint")
 
@@ -132,7 +141,6 @@ def _add_daily(spark: SparkSession, uploads: DataFrame, payloads: DataFrame, req
     payloads = unseen(payloads, "feed_payloads", "payload_id")
     requests = unseen(requests.filter(F.col("action").isin("enter_daily", "delete_daily")),
                       "change_requests", "request_id")
-    run = Run(spark, target)
     files = imports.read_spend_files(uploads, t.campaigns)
     # Parsed once; writes, rejects and reports all read the written lines.
     lines = run.write(imports.spend_lines(files), "staged_spend_lines")
@@ -171,7 +179,6 @@ def _add_daily(spark: SparkSession, uploads: DataFrame, payloads: DataFrame, req
     run.write(reduce(DataFrame.unionByName, [
         rows.select(F.lit(name).alias("source_table"), F.col(key).alias("id")) for rows, name, key in inputs
     ]), "applied_daily_inputs")
-    return run.finish()
 
 
 def refresh_daily(spark: SparkSession, location: str, target: str) -> dict[str, str]:
@@ -186,14 +193,16 @@ def refresh_daily(spark: SparkSession, location: str, target: str) -> dict[str,
     _check(location, target)
     pin_utc(spark)
     t = Tables(spark, location)
-    return _add_daily(spark, t.csv_uploads, t.feed_payloads, t.change_requests, location, target)
+    run = Run(spark, target)
+    _add_daily(run, t.csv_uploads, t.feed_payloads, t.change_requests, location, target)
+    return run.finish()
 
 
-def _add_leads(spark: SparkSession, posts: DataFrame, location: str, target: str) -> dict[str, str]:
+def _add_leads(run: Run, posts: DataFrame, location: str, target: str) -> None:
     """Decide those of the parsed posts that no finished run has decided."""
+    spark = run.spark
     leads = load_table(spark, (location, target), "leads")
     done = added_rows(spark, target, "lead_post_outcomes", "post_id bigint")
-    run = Run(spark, target)
     posts = run.write(posts.join(done, "post_id", "left_anti"), "staged_lead_posts")
     base = load_table(spark, location, "leads").agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
     lead_id = F.lit(base) + F.col("post_id")
@@ -201,7 +210,6 @@ def _add_leads(spark: SparkSession, posts: DataFrame, location: str, target: str
     run.write(_stored(new, "leads"), "leads")
     run.write(lead_ops.lead_post_outcomes(posts, leads)
               .withColumn("lead_id", F.when(F.col("outcome") == F.lit("new"), lead_id)), "lead_post_outcomes")
-    return run.finish()
 
 
 def ingest_leads(spark: SparkSession, location: str, target: str) -> dict[str, str]:
@@ -212,14 +220,34 @@ def ingest_leads(spark: SparkSession, location: str, target: str) -> dict[str, s
     """
     _check(location, target)
     pin_utc(spark)
-    return _add_leads(spark, lead_ops.parse_lead_posts(Tables(spark, location).lead_posts), location, target)
+    run = Run(spark, target)
+    _add_leads(run, lead_ops.parse_lead_posts(Tables(spark, location).lead_posts), location, target)
+    return run.finish()
 
 
 def stream_leads(spark: SparkSession, location: str, target: str) -> dict[str, str]:
     """Run the lead-post stream over what has landed and add its new leads and outcomes
     as ``ingest_leads`` does."""
     _check(location, target)
-    return _add_leads(spark, streamed_posts(spark, location), location, target)
+    run = Run(spark, target)
+    _add_leads(run, streamed_posts(spark, location), location, target)
+    return run.finish()
+
+
+def nightly_refresh(spark: SparkSession, location: str, target: str) -> dict[str, str]:
+    """Load everything that has landed: sales and spend files, feeds, manual spend and lead forms.
+
+    Adds what ``import_sales``, ``refresh_daily`` and ``ingest_leads`` add, as one run: none of
+    its rows count before all tables are written, so a run that stops halfway changes nothing
+    and the next one loads the same rows.  A run over rows loaded before changes no table.
+    """
+    _check(location, target)
+    pin_utc(spark)
+    t, run = Tables(spark, location), Run(spark, target)
+    _add_sales(run, t.csv_uploads, location, target)
+    _add_daily(run, t.csv_uploads, t.feed_payloads, t.change_requests, location, target)
+    _add_leads(run, lead_ops.parse_lead_posts(t.lead_posts), location, target)
+    return run.finish()
 
 
 def stream_daily(spark: SparkSession, location: str, target: str, max_files: int | None = None) -> None:
@@ -227,9 +255,14 @@ def stream_daily(spark: SparkSession, location: str, target: str, max_files: int
     ``refresh_daily`` would.  A micro-batch that Spark repeats finds its rows applied."""
     _check(location, target)
     pin_utc(spark)
+
+    def add(batch: DataFrame, _: int) -> None:
+        run = Run(spark, target)
+        _add_daily(run, *landing_rows(batch), location, target)
+        run.finish()
+
     run_batches(daily_envelopes(spark, location, max_files),
-                work_folder(spark, "refresh_daily", f"{location}>{target}"),
-                lambda batch, _: _add_daily(spark, *landing_rows(batch), location, target))
+                work_folder(spark, "refresh_daily", f"{location}>{target}"), add)
 
 
 def replay_admin(spark: SparkSession, location: str, target: str) -> dict[str, str]:
@@ -340,5 +373,6 @@ def monthly_reports(spark: SparkSession, location: str, target: str) -> dict[str
     return {"reports": path}
 
 
-__all__ = ["fold_attribution", "import_sales", "import_sales_folder", "ingest_leads", "monthly_reports", "refresh_daily",
+__all__ = ["fold_attribution", "import_sales", "import_sales_folder", "ingest_leads", "monthly_reports", "nightly_refresh",
+           "refresh_daily",
            "replay_admin", "seed_channels", "stream_admin", "stream_daily", "stream_leads", "stream_sales", "validate"]

@@ -191,3 +191,31 @@ def overview_totals(overview: DataFrame) -> DataFrame:
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
     )
     return with_channel_kpis(totals)
+
+
+def channel_results(channels: DataFrame, campaigns: DataFrame, daily: DataFrame, leads: DataFrame,
+                    sales: DataFrame) -> DataFrame:
+    """Spend, leads, orders, revenue and ROI of every channel over all days.
+
+    Orders come from sales that carry the promo code of one of the channel's campaigns;
+    a sale counts once per channel.  Facts are summed per campaign, code and channel code
+    before they meet the small tables.
+    """
+    own = campaigns.select(F.col("id").alias("campaign_id"), F.col("channel_id").alias("id"))
+    spend = (daily.groupBy("campaign_id").agg(F.sum("cost").alias("cost"))
+             .join(own, "campaign_id").groupBy("id").agg(F.sum("cost").alias("spend")))
+    forms = leads.groupBy(F.col("channel_code").alias("code")).agg(F.count(F.lit(1)).alias("leads"))
+    codes = campaigns.filter(F.col("promo_code") != F.lit("")).select(
+        F.col("channel_id").alias("id"), "promo_code").distinct()
+    sold = (sales.filter(F.col("promo_code") != F.lit("")).groupBy("promo_code")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"))
+            .join(codes, "promo_code").groupBy("id")
+            .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")))
+    money, none = "decimal(24,2)", F.lit(0)
+    rows = (channels.select("id", "code").join(spend, "id", "left").join(forms, "code", "left").join(sold, "id", "left")
+            .select("id", "code", F.coalesce("spend", none).cast(money).alias("spend"),
+                    F.coalesce("leads", none).cast("bigint").alias("leads"),
+                    F.coalesce("orders", none).cast("bigint").alias("orders"),
+                    F.coalesce("revenue", none).cast(money).alias("revenue")))
+    gain = F.col("revenue") - F.col("spend")
+    return rows.withColumn("roi_percent", F.when(F.col("spend") > 0, r0(ratio(gain, "spend") * F.lit(100.0))))
