@@ -124,8 +124,15 @@ def parse_instant(c: Column | str, tz: str = "UTC") -> Column:
 
     Impossible dates (30 February, month 13) and every other form give NULL.
     """
-    s = trim_text(c)
+    return read_instant(trim_text(c), tz)
 
+
+def read_instant(s: Column, tz: str = "UTC") -> Column:
+    """``parse_instant`` of text that is trimmed already.
+
+    The text is looked at many times, so a job over many lines gives it as a column of its
+    own, which is trimmed once.
+    """
     # ISO: once the whole text matches, every part sits at a fixed position
     # except the fraction and the offset, which two small patterns pick out.
     has_time = F.substring(s, 11, 1).isin("T", " ")

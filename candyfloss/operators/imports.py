@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candyfloss.functions.cleansing import (
-    blank_to_null, clean_phone, clean_promo_code, parse_instant, parse_number, to_money, trim_text,
+    blank_to_null, clean_phone, clean_promo_code, parse_number, read_instant, to_money, trim_text,
 )
 from candyfloss.functions.numbers import half_up_integer
 from candyfloss.sources import csv_files
@@ -107,11 +107,11 @@ def sales_lines(files: DataFrame, tz: str = "UTC") -> DataFrame:
     away from zero, gross profit is taken before rounding; an absent cost
     column reads 0 and an absent quantity column 1.
     """
-    lines = _lines(files, SALES_ALIASES, ["upload_id", "received_at"])
+    lines = _lines(files, SALES_ALIASES, ["upload_id", "received_at"]).withColumn("_day", trim_text("_raw_date"))
     staged = lines.select(
         "upload_id", "received_at", "line",
         F.col("_raw_date").alias("date_raw"), F.col("_raw_amount").alias("amount_raw"),
-        parse_instant(trim_text(F.col("_raw_date")), tz).alias("sold_at"),
+        read_instant(F.col("_day"), tz).alias("sold_at"),
         parse_number(F.col("_raw_amount")).alias("_amount"),
         F.when(F.col("_has_cost"), parse_number(F.col("_raw_cost"))).otherwise(F.lit(0.0)).alias("_cost"),
         F.when(F.col("_has_quantity"), parse_number(F.col("_raw_quantity"))).otherwise(F.lit(1.0))
@@ -218,7 +218,8 @@ def spend_lines(files: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every data line of the ``ok`` spend files, parsed, with ``reason`` NULL when
     accepted, else ``bad_date``, ``negative_cost`` or ``too_large``.  Junk cost reads 0 and is
     accepted; counters round halves up and 0 becomes NULL."""
-    lines = _lines(files, SPEND_ALIASES, ["upload_id", "campaign_id", "received_at"])
+    lines = _lines(files, SPEND_ALIASES, ["upload_id", "campaign_id", "received_at"]).withColumn(
+        "_day", trim_text("_raw_date"))
 
     def counter(field: str) -> Column:
         return F.when(F.col(f"_has_{field}"),
@@ -227,7 +228,7 @@ def spend_lines(files: DataFrame, tz: str = "UTC") -> DataFrame:
 
     staged = lines.select(
         "upload_id", "campaign_id", "received_at", "line",
-        parse_instant(trim_text(F.col("_raw_date")), tz).alias("_instant"),
+        read_instant(F.col("_day"), tz).alias("_instant"),
         parse_number(F.col("_raw_cost")).alias("_cost"),
         counter("impressions").alias("impressions"),
         counter("clicks").alias("clicks"),
