@@ -34,8 +34,9 @@ _LANE_ROWS = 255
 _HASHES_AT_ONCE = 200_000
 # Least number of tiles, for enough pairs of them to keep a cluster busy.
 _TILES = 32
-# Fingerprints of a tile that are compared at once with another tile.
+# Fingerprints of a tile that are compared at once, and with how many of another tile.
 _BLOCK_ROWS = 256
+_OTHER_ROWS = 512
 
 
 def _shingle_hashes(text: str | None, shingle_words: int) -> list[int]:
@@ -182,14 +183,17 @@ def compare_tiles(values: np.ndarray, n_left: int, radius: int) -> list[tuple[in
         rest = others if n_left < len(values) else others[start:]
         gaps = np.maximum(np.maximum(least - quarters[rest], quarters[rest] - most), 0)
         near = rest[gaps.sum(axis=1) <= radius]
-        close = np.bitwise_count(values[block][:, None] ^ values[near][None, :]) <= radius
-        left, right = np.nonzero(close)
-        links += _link(groups, block[left], near[right])
+        for first in range(0, len(near), _OTHER_ROWS):
+            part = near[first:first + _OTHER_ROWS]
+            close = np.bitwise_count(values[block][:, None] ^ values[part][None, :]) <= radius
+            # Much faster on few hits than the two-dimensional search.
+            left, right = np.divmod(np.flatnonzero(close), len(part))
+            links += _link(groups, block[left], part[right])
     return links
 
 
 def near_duplicate_links(
-    prints: DataFrame, radius: int = 4, most_tile_rows: int = 131_072
+    prints: DataFrame, radius: int = 4, most_tile_rows: int = 262_144
 ) -> DataFrame:
     """(src, dst) fingerprints whose links connect all those within ``radius`` bits.
 

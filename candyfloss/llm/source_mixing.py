@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from candyfloss.llm.common import materialise
 
+# Blocks of a mixture: at least this many, and more where they would exceed this many tokens.
+_LEAST_BLOCKS = 1024
+_BLOCK_TOKENS = 1 << 24
 # A permutation is cut into this many runs, which are summed before one is looked at closely.
 _RUNS = 4096
 _BISECTIONS = 50
@@ -98,12 +101,13 @@ def mixing_plan(
     most_repeats: float | None = 2.0,
     entropy: float | None = None,
 ) -> DataFrame:
-    """(source, epochs, last_place, repeats) that fill each source's part of the budget.
+    """(source, epochs, last_place, repeats, budget) that fill each source's part of the budget.
 
     ``measured`` has source, place and tokens of each document.  A source is used for
     ``epochs`` full passes and for the documents up to ``last_place`` once more, the
     longest prefix within its budget; ``repeats`` is its budget in passes.  Without a
-    ``budget``, it is the least that uses every document at least once.
+    ``budget``, it is the least that uses every document at least once.  The budget for all
+    sources together stands in every row.
     """
     run = F.shiftright("place", 62 - (_RUNS - 1).bit_length()).alias("run")
     runs = materialise(measured.groupBy("source", run).agg(F.sum("tokens").alias("tokens")))
@@ -116,6 +120,7 @@ def mixing_plan(
     parts = weights.crossJoin(F.broadcast(whole)).withColumn("repeats", repeats).select(
         "source",
         "repeats",
+        F.col("whole").alias("budget"),
         # A tiny tolerance keeps a source that fills its budget exactly from losing its last document.
         F.floor(F.col("repeats") + 1e-9).cast("int").alias("epochs"),
         F.floor((F.col("repeats") - F.floor(F.col("repeats") + 1e-9)) * F.col("tokens") + 1e-6).alias("rest"),
@@ -148,7 +153,7 @@ def mixing_plan(
     ends = close.select(F.col("source").alias("of"), F.coalesce("inside", before_run).alias("last_place"))
     return materialise(
         parts.join(ends, F.col("source").eqNullSafe(F.col("of")), "left")
-        .select("source", "epochs", F.coalesce("last_place", F.lit(-1)).alias("last_place"), "repeats")
+        .select("source", "epochs", F.coalesce("last_place", F.lit(-1)).alias("last_place"), "repeats", "budget")
     )
 
 
@@ -157,7 +162,7 @@ def mix_sources(
     budget: int | None = None,
     most_repeats: float | None = 2.0,
     entropy: float | None = None,
-    blocks: int = 1024,
+    blocks: int | None = None,
     seed: int = 0,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -167,12 +172,19 @@ def mix_sources(
 
     ``document`` is a struct of the document's columns.  Reading the blocks in order
     gives the sources in their weights throughout; within a block, any order will do.
+    Without ``blocks``, their number follows the budget, so that a block of a large corpus
+    still fits one task.
     """
     place = _place(doc_id, text, seed)
     measured = materialise(docs.select(
         F.col(source).alias("source"), place.alias("place"), count_words(F.col(text)).alias("tokens")
     ))
     plan = mixing_plan(measured, budget, most_repeats, entropy).withColumnRenamed("source", "of")
+    if blocks is None:
+        needed = plan.agg(F.max(F.ceil(F.col("budget") / _BLOCK_TOKENS)).cast("int")).scalar()
+        n_blocks = F.greatest(F.lit(_LEAST_BLOCKS), needed)
+    else:
+        n_blocks = F.lit(blocks)
     used = docs.select(
         F.struct("*").alias("document"), F.col(source).alias("of_source"), place.alias("place")
     ).join(plan, F.col("of_source").eqNullSafe(F.col("of")), "left")
@@ -186,7 +198,7 @@ def mix_sources(
             "document",
             "epoch",
             F.least(
-                F.floor(passed / F.coalesce("repeats", F.lit(1.0)) * blocks), F.lit(blocks - 1)
+                F.floor(passed / F.coalesce("repeats", F.lit(1.0)) * n_blocks), n_blocks - 1
             ).alias("block"),
         )
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from candyfloss.llm import source_mixing
 from candyfloss.llm.sharding import assign_shards, write_shards
 from candyfloss.llm.source_mixing import count_words, mix_sources, source_weights
 
@@ -90,6 +91,14 @@ def test_every_document_is_used_and_small_sources_repeat(documents):
     assert mix_sources(documents([])).collect() == []
 
 
+def test_blocks_follow_the_budget(documents, monkeypatch):
+    monkeypatch.setattr(source_mixing, "_LEAST_BLOCKS", 2)
+    monkeypatch.setattr(source_mixing, "_BLOCK_TOKENS", 100)
+    docs = documents([(i, "w " * 10, None, "a") for i in range(200)] + [(999, None, None, "blank")])
+    blocks = Counter(r["block"] for r in mix_sources(docs).collect())
+    assert set(blocks) == set(range(20)) and max(blocks.values()) < 30
+
+
 def test_word_counts(spark):
     texts = [("a b",), ("  a\t\nb  c ",), ("",), (" \n",), (None,), ("a b",)]
     table = spark.createDataFrame(texts, "text string")
