@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candyfloss.functions.periods import MONTHS, WEEKS, Calendar
 from candyfloss.operators import admin, validation
 from candyfloss.operators import attribution as attr
 from candyfloss.operators import daily as daily_ops
@@ -362,17 +363,27 @@ def validate(spark: SparkSession, location: str, target: str) -> dict[str, str]:
     return out
 
 
-def monthly_reports(spark: SparkSession, location: str, target: str) -> dict[str, str]:
-    """Append one monthly report per sales month to ``<target>/reports.parquet``
-    (starting from the stored reports when the target has none yet)."""
+def _append_reports(spark: SparkSession, location: str, target: str, calendar: Calendar) -> dict[str, str]:
     _check(location, target)
     path = table_path(target, "reports")
     if not path_exists(spark, path):
         _write(Tables(spark, location).reports, target, "reports")
-    report_plans.append_monthly_reports(spark, location, path)
+    report_plans.append_reports(spark, location, path, calendar=calendar)
     return {"reports": path}
 
 
+def monthly_reports(spark: SparkSession, location: str, target: str) -> dict[str, str]:
+    """Append one monthly report per sales month to ``<target>/reports.parquet``
+    (starting from the stored reports when the target has none yet)."""
+    return _append_reports(spark, location, target, MONTHS)
+
+
+def weekly_reports(spark: SparkSession, location: str, target: str) -> dict[str, str]:
+    """The same as ``monthly_reports``, one report per ISO week with sales."""
+    return _append_reports(spark, location, target, WEEKS)
+
+
 __all__ = ["fold_attribution", "import_sales", "import_sales_folder", "ingest_leads", "monthly_reports", "nightly_refresh",
            "refresh_daily",
-           "replay_admin", "seed_channels", "stream_admin", "stream_daily", "stream_leads", "stream_sales", "validate"]
+           "replay_admin", "seed_channels", "stream_admin", "stream_daily", "stream_leads", "stream_sales", "validate",
+           "weekly_reports"]

@@ -1,7 +1,8 @@
-"""Monthly analysis: per-month sales statistics, a written brief, campaign
+"""Monthly and weekly analysis: per-month sales statistics, a written brief, campaign
 grades and the report rows that store them.
 
-Everything is computed for all months at once.  The brief lists the month's
+Functions about months do the same for ISO weeks when they get that calendar and sales
+whose ``period`` is the week.  Everything is computed for all periods at once.  The brief lists the month's
 campaigns by revenue, all of them, and its top products.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candyfloss.functions.numbers import r2, ratio
+from candyfloss.functions.periods import MONTHS, Calendar
 from candyfloss.operators import campaigns as camp
 from candyfloss.operators import sales as sales_ops
 
@@ -18,15 +20,16 @@ MONEY_SUM = "decimal(24,2)"
 TOP_CAMPAIGNS = 5
 
 
-def monthly_stats(sales: DataFrame, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
+def monthly_stats(sales: DataFrame, campaigns: DataFrame, channels: DataFrame,
+                  calendar: Calendar = MONTHS) -> DataFrame:
     """Per sales month: number of its campaigns and the month's sales statistics.
 
     A month with neither campaigns nor orders gives no row.
     """
     stats = sales_ops.month_sales_stats(sales)
-    months = stats.select("period", camp.month_start(F.col("period")).alias("month_start"))
+    months = stats.select("period", calendar.first_day(F.col("period")).alias("month_start"))
     selectable = camp.campaigns_with_channel(campaigns, channels)
-    counts = (camp.campaigns_in_months(selectable.select("id", "status", "start_date", "end_date"), months)
+    counts = (camp.campaigns_in_months(selectable.select("id", "status", "start_date", "end_date"), months, calendar)
               .groupBy("period").agg(F.count(F.lit(1)).alias("campaigns_count")))
     joined = stats.join(counts, "period", "left")
     out = joined.select(
@@ -40,7 +43,8 @@ def monthly_stats(sales: DataFrame, campaigns: DataFrame, channels: DataFrame) -
     return out.filter((F.col("campaigns_count") > 0) | (F.col("total_orders") > 0))
 
 
-def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataFrame) -> DataFrame:
+def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataFrame,
+                   calendar: Calendar = MONTHS) -> DataFrame:
     """One brief per month: totals, campaigns by revenue with ROI and grade,
     and the top products, plus a JSON of grades for the report's insights.
 
@@ -82,7 +86,7 @@ def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataF
          .join(of_campaigns, "period", "left").join(product_lines, "period", "left"))
     brief = F.concat_ws(
         "\n",
-        F.format_string("Month %s: %d orders, revenue %s, %d customers, %d orders with a promo code.",
+        F.format_string(calendar.unit.capitalize() + " %s: %d orders, revenue %s, %d customers, %d orders with a promo code.",
                         F.col("period"), F.col("total_orders"), F.col("total_revenue").cast("string"),
                         F.col("unique_customers"), F.col("orders_with_promo")),
         F.format_string("Campaigns (%d) by revenue:", F.col("campaigns_count")),
@@ -108,9 +112,9 @@ def monthly_briefs(stats: DataFrame, month_campaigns: DataFrame, products: DataF
                     brief.alias("brief"), insights.alias("insights"))
 
 
-def report_rows(briefs: DataFrame, reports: DataFrame, now=None) -> DataFrame:
-    """Rows to append to the reports table, one per month; a rerun appends
-    again.  New ids follow the stored maximum in month order."""
+def report_rows(briefs: DataFrame, reports: DataFrame, now=None, calendar: Calendar = MONTHS) -> DataFrame:
+    """Rows to append to the reports table, one per brief; a rerun appends
+    again.  New ids follow the stored maximum in order of time."""
     base = reports.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
     stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     prompt = F.to_json(F.struct(
@@ -119,7 +123,7 @@ def report_rows(briefs: DataFrame, reports: DataFrame, now=None) -> DataFrame:
         .alias("sales_stats")))
     return briefs.select(
         (base + F.row_number().over(Window.orderBy("period_label"))).alias("id"),
-        F.lit("month").alias("period_type"), "period_label", stamp.alias("generated_at"),
+        F.lit(calendar.unit).alias("period_type"), "period_label", stamp.alias("generated_at"),
         F.lit(None).cast("string").alias("llm_model"), prompt.alias("prompt_data"),
         F.lit("").alias("report_html"), "insights", F.lit(False).alias("sent_to_telegram"))
 

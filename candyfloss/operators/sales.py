@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candyfloss.functions.numbers import r2
+from candyfloss.functions.numbers import r0, r2, ratio
+from candyfloss.functions.periods import iso_week
 
 MONEY_SUM = "decimal(24,2)"
 
@@ -101,9 +101,7 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
 def weekly_sales_stats(sales: DataFrame) -> DataFrame:
     """Orders, revenue, distinct customers and coded orders per ISO week,
     labelled ``YYYY-Www`` with the ISO week-year."""
-    day = F.to_date("sold_at")
-    week = F.format_string("%04d-W%02d", F.extract(F.lit("YEAROFWEEK"), day), F.weekofyear(day))
-    return (sales.groupBy(week.alias("week"))
+    return (sales.groupBy(iso_week(F.to_date("sold_at")).alias("week"))
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("amount").cast(MONEY_SUM).alias("total_revenue"),
                  F.count_distinct("customer_phone_normalized").alias("unique_customers"),
@@ -144,3 +142,78 @@ def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
     return (per_product.withColumn("rn", F.row_number().over(w))
             .filter(F.col("rn") <= k)
             .select("period", "rn", "product_id", "revenue", "orders"))
+
+
+def _rank_cuts(values: DataFrame, steps: int) -> DataFrame:
+    """(measure, cuts): values above the k-th cut have at least k / ``steps`` of all rows below them.
+
+    ``values`` has measure, value and n, the rows with that value.  Values are first counted
+    by sign, length and leading digits, of which there are few thousand, and then within
+    these groups, so that no task orders all values.
+    """
+    cents = F.abs(F.col("value") * 100).cast("decimal(38,0)").cast("string")
+    coarse = F.signum("value") * (F.length(cents) * 1000 + F.substring(cents, 1, 3).cast("int"))
+    grouped = values.withColumn("_group", coarse)
+    below = Window.partitionBy("measure").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = grouped.groupBy("measure", "_group").agg(F.sum("n").alias("_n")).select(
+        "measure", "_group", F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("measure")).alias("_all"))
+    within = Window.partitionBy("measure", "_group").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = grouped.withColumn("_within", F.coalesce(F.sum("n").over(within), F.lit(0))).join(
+        groups, ["measure", "_group"])
+    worse = F.col("_before") + F.col("_within")
+    return ranked.groupBy("measure").agg(F.array(*[
+        F.max(F.when(worse * steps < F.col("_all") * k, F.col("value"))) for k in range(1, steps)]).alias("cuts"))
+
+
+def customer_segments(sales: DataFrame, grades: int = 5) -> DataFrame:
+    """Customers graded from 1 (worst) by their last purchase, number of orders and revenue.
+
+    A grade tells what share of all customers is strictly worse, so equal customers always
+    get equal grades.
+    """
+    customers = (sales.filter(F.col("customer_phone_normalized").isNotNull())
+                 .groupBy(F.col("customer_phone_normalized").alias("phone"))
+                 .agg(F.max(F.to_date("sold_at")).alias("last_purchase"), F.count(F.lit(1)).alias("orders"),
+                      F.sum("amount").cast(MONEY_SUM).alias("revenue")))
+    measures = {name: value.cast(MONEY_SUM) for name, value in {
+        "recency": F.unix_date("last_purchase"), "frequency": F.col("orders"), "monetary": F.col("revenue")}.items()}
+    values = (customers.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()])).alias("_m"))
+        .groupBy("_m.measure", "_m.value").agg(F.count(F.lit(1)).alias("n")))
+    cuts = _rank_cuts(values, grades).agg(F.map_from_entries(F.collect_list(F.struct("measure", "cuts"))).alias("_cuts"))
+
+    def grade(name: str) -> Column:
+        return F.size(F.filter(F.col("_cuts")[name], lambda cut: measures[name] > cut)) + 1
+
+    # The cuts are one row with three short lists.
+    return customers.crossJoin(F.broadcast(cuts)).select(
+        "phone", "last_purchase", "orders", "revenue", *[grade(name).alias(name) for name in measures])
+
+
+def store_month_trends(sales: DataFrame) -> DataFrame:
+    """Every shop's sales in every month of the table, against the month before and a year before.
+
+    Sales without a shop form a shop of their own.  Months without sales have zeros.
+    """
+    month = F.trunc("sold_at", "MM")
+    found = sales.groupBy("store_id", month.alias("_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(MONEY_SUM).alias("revenue"),
+        F.count_distinct("customer_phone_normalized").alias("customers"))
+    span = sales.agg(F.min(month).alias("_first"), F.max(month).alias("_last"))
+    zero = F.lit(0).cast("bigint")
+    # One row with the first and the last month.
+    every = sales.select("store_id").distinct().crossJoin(F.broadcast(span)).select(
+        "store_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_month"),
+        zero.alias("orders"), F.lit(0).cast(MONEY_SUM).alias("revenue"), zero.alias("customers"))
+    monthly = found.unionByName(every).groupBy("store_id", "_month").agg(
+        *[F.max_by(name, "orders").alias(name) for name in ("revenue", "customers")], F.max("orders").alias("orders"))
+    in_time = Window.partitionBy("store_id").orderBy("_month")
+
+    def change(months: int) -> Column:
+        before = F.lag("revenue", months).over(in_time)
+        return F.when(before > 0, r0(ratio(F.col("revenue") - before, before) * F.lit(100.0)))
+
+    return monthly.select(
+        "store_id", F.date_format("_month", "yyyy-MM").alias("period"), "orders", "revenue", "customers",
+        change(1).alias("month_change"), change(12).alias("year_change"))

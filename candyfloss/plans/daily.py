@@ -94,3 +94,10 @@ def refresh_campaign_daily(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     lines = imports.spend_lines(imports.read_spend_files(t.csv_uploads, t.campaigns))
     return _result(_fold(t, all_daily_writes(lines, t.feed_payloads, t.change_requests, t.campaigns)))
+
+
+def reconcile_ad_spend(spark: SparkSession, location: str) -> DataFrame:
+    """Stored daily ad spend beside what the providers last reported for the day."""
+    t = _tables(spark, location)
+    reported = feeds.provider_rows(t.feed_payloads, op.SPEND_PROVIDERS)
+    return op.reconcile_ad_spend(reported, t.campaign_daily, t.campaigns)

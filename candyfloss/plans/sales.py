@@ -99,3 +99,19 @@ def customer_ltv_by_first_campaign(spark: SparkSession, location: str) -> DataFr
     pin_utc(spark)
     t = Tables(spark, location)
     return attr.customer_ltv_by_first_campaign(t.shop_sales, t.campaigns)
+
+
+def customer_segments(spark: SparkSession, location: str) -> DataFrame:
+    """Customers graded by recency, frequency and value of their purchases."""
+    return op.customer_segments(_tables(spark, location).shop_sales)
+
+
+def store_month_trends(spark: SparkSession, location: str) -> DataFrame:
+    """Every shop's sales month by month against the month before and the year before."""
+    return op.store_month_trends(_tables(spark, location).shop_sales)
+
+
+def channel_credit(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue shared among all channels that had reached the customer before each sale."""
+    t = _tables(spark, location)
+    return attr.channel_credit(t.shop_sales, t.leads, t.campaigns, t.channels)

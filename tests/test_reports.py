@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+from candyfloss import jobs
 from candyfloss.plans import reports
 
 
@@ -18,8 +19,8 @@ def test_briefs_and_report_append(spark, medium):
         assert set(info) >= {"summary", "top_campaigns", "weak_campaigns", "roi_bands"}
         assert sum(info["roi_bands"].values()) == stats[b.period_label].campaigns_count
     target = os.path.join(tempfile.mkdtemp(prefix="reports-"), "reports")
-    first = reports.append_monthly_reports(spark, medium, target, now="2026-07-01 00:00:00").collect()
-    reports.append_monthly_reports(spark, medium, target, now="2026-07-02 00:00:00")
+    first = reports.append_reports(spark, medium, target, now="2026-07-01 00:00:00").collect()
+    reports.append_reports(spark, medium, target, now="2026-07-02 00:00:00")
     stored = spark.read.parquet(target).collect()
     assert len(stored) == 2 * len(first)
     assert len({r.id for r in stored}) == len(stored)
@@ -45,3 +46,18 @@ def test_commentary_follows_the_months(spark, medium):
         share = info["promo_share_pct"]
         s = stats[cur.period_label]
         assert abs(share - 100.0 * s.orders_with_promo / s.total_orders) <= 0.006
+
+
+def test_weekly_reports_are_appended_and_labelled(spark, small):
+    stats = {r.period_label: r for r in reports.weekly_analysis(spark, small).collect()}
+    for brief in reports.weekly_briefs(spark, small).collect():
+        assert brief.brief.startswith(f"Week {brief.period_label}:")
+        bands = json.loads(brief.insights)["roi_bands"]
+        assert sum(bands.values()) == stats[brief.period_label].campaigns_count
+    target = tempfile.mkdtemp(prefix="reports-")
+    path = jobs.weekly_reports(spark, small, target)["reports"]
+    before = spark.read.parquet(path).count()
+    jobs.weekly_reports(spark, small, target)
+    stored = spark.read.parquet(path)
+    assert stored.count() == before + len(stats)
+    assert {r[0] for r in stored.filter("period_type = 'week'").select("period_label").collect()} == set(stats)

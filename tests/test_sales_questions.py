@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from candyfloss.operators import attribution
 from candyfloss.operators import leads as lead_ops
 from candyfloss.operators import sales as op
 from candyfloss.plans import sales as plans
@@ -62,3 +63,32 @@ def test_sales_go_to_the_latest_lead_up_to_their_day(spark):
     assert got == {
         1: (phone, 0, 0, None), 2: (phone, 0, 0, None), 3: (phone, 3, 14, NOON - timedelta(hours=12)),
         4: (phone, 1, 16, NOON + timedelta(days=3, hours=-11)), 5: (None, 0, 0, None), 6: (None, 0, 0, None)}
+
+
+def test_equal_customers_get_equal_grades(spark):
+    amounts = [1] * 7 + [20, 20, 300, 4000, 4001, 4009, 50000] + [-3]
+    rows = [(i, f"7999{i:07}", NOON + timedelta(days=i // 5), a) for i, a in enumerate(amounts)]
+    got = op.customer_segments(_sales(spark, rows + [(99, None, NOON, 1)])).collect()
+    assert len(got) == len(amounts)
+    for r in got:
+        assert r["monetary"] == 1 + 5 * sum(a < r["revenue"] for a in amounts) // len(amounts)
+        days = [t.date() for _, _, t, _ in rows]
+        assert r["recency"] == 1 + 5 * sum(d < r["last_purchase"] for d in days) // len(days)
+        assert r["frequency"] == 1
+    assert op.customer_segments(_sales(spark, [])).collect() == []
+
+
+def test_channels_share_what_they_brought(spark):
+    phone = "79990000000"
+    sales = _sales(spark, [(1, phone, NOON, 6), (2, phone, NOON + timedelta(days=2), 30), (3, None, NOON, 5),
+                           (4, None, NOON, 7), (5, "70000000000", NOON, 9)])
+    coded = sales.withColumn("promo_code", F.when(F.col("id").isin(2, 4), "SWEET"))
+    leads = spark.createDataFrame(
+        [("8 999 000-00-00", "vk", NOON + timedelta(hours=5)), (phone, "vk", NOON), (phone, "", NOON),
+         (phone, "site", NOON + timedelta(days=1)), (phone, "late", NOON + timedelta(days=3))],
+        "phone string, channel_code string, created_at timestamp")
+    campaigns = spark.createDataFrame([(8, 1, "SWEET"), (9, 2, "SWEET")], "id bigint, channel_id bigint, promo_code string")
+    channels = spark.createDataFrame([(1, "mail"), (2, "other")], "id bigint, code string")
+    got = {r["channel_code"]: (r["sales"], r["revenue"])
+           for r in attribution.channel_credit(coded, leads, campaigns, channels).collect()}
+    assert got == {"vk": (2, 16.0), "site": (1, 10.0), "mail": (2, 17.0), "__none__": (2, 14.0)}

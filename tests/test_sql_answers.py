@@ -40,6 +40,10 @@ CASES = [
     ("repeated_sales_imports", sales.repeated_sales_imports, False),
     ("customer_cohorts", sales.customer_cohorts, False),
     ("monthly_analysis", reports.monthly_analysis, False),
+    ("weekly_analysis", reports.weekly_analysis, False),
+    ("customer_segments", sales.customer_segments, False),
+    ("store_month_trends", sales.store_month_trends, False),
+    ("channel_credit", sales.channel_credit, False),
 ]
 
 
