@@ -24,6 +24,7 @@ from candyfloss.operators import attribution as attr
 from candyfloss.operators import daily as daily_ops
 from candyfloss.operators import imports
 from candyfloss.operators import leads as lead_ops
+from candyfloss.operators import people
 from candyfloss.operators import replay as replay_ops
 from candyfloss.plans import daily as daily_plans
 from candyfloss.plans import reports as report_plans
@@ -328,6 +329,18 @@ def fold_attribution(spark: SparkSession, location: str, target: str) -> dict[st
     }
 
 
+def unify_customers(spark: SparkSession, location: str, target: str) -> dict[str, str]:
+    """Write the person behind every phone (``customer_people``) and each person's leads,
+    orders and revenue (``customer_totals``)."""
+    _check(location, target)
+    pin_utc(spark)
+    t = Tables(spark, location)
+    persons = people.people(people.lead_contacts(t.leads, t.lead_posts), t.shop_sales)
+    path = _write(persons, target, "customer_people")
+    totals = people.unify_customers(spark.read.parquet(path), t.leads, t.shop_sales)
+    return {"customer_people": path, "customer_totals": _write(totals, target, "customer_totals")}
+
+
 def seed_channels(spark: SparkSession, location: str, target: str, seed=None) -> dict[str, str]:
     """Write ``channels`` with every standard channel present; running it on
     its own output changes nothing."""
@@ -385,5 +398,5 @@ def weekly_reports(spark: SparkSession, location: str, target: str) -> dict[str,
 
 __all__ = ["fold_attribution", "import_sales", "import_sales_folder", "ingest_leads", "monthly_reports", "nightly_refresh",
            "refresh_daily",
-           "replay_admin", "seed_channels", "stream_admin", "stream_daily", "stream_leads", "stream_sales", "validate",
+           "replay_admin", "seed_channels", "stream_admin", "stream_daily", "stream_leads", "stream_sales", "unify_customers", "validate",
            "weekly_reports"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candyfloss.operators import leads as op
 from candyfloss.operators import listing
+from candyfloss.operators import people
 from candyfloss.operators.overview import report_period
 from candyfloss.session import pin_utc
 from candyfloss.sources.tables import Tables
@@ -58,3 +59,10 @@ def lead_purchases(spark: SparkSession, location: str) -> DataFrame:
     pin_utc(spark)
     t = Tables(spark, location)
     return op.lead_purchases(t.leads, t.shop_sales)
+
+
+def unify_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Every person with its phones, leads, orders and revenue, whatever phone they came by."""
+    t = _tables(spark, location)
+    persons = people.people(people.lead_contacts(t.leads, t.lead_posts), t.shop_sales)
+    return people.unify_customers(persons, t.leads, t.shop_sales)
