@@ -42,9 +42,11 @@ def report_period(start: str | None = None, end: str | None = None,
 
     def bound(text, default: dt.date) -> str:
         try:
-            return dt.datetime.strptime(str(text), "%Y-%m-%d").date().isoformat()
+            day = dt.datetime.strptime(str(text), "%Y-%m-%d").date().isoformat()
         except ValueError:
             return default.isoformat()
+        # A date without its leading zeros is none.
+        return day if day == str(text) else default.isoformat()
 
     return bound(start, today.replace(day=1)), bound(end, today)
 

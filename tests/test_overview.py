@@ -44,4 +44,5 @@ def test_each_missing_or_malformed_bound_takes_its_own_default():
     assert report_period(today=today) == ("2025-03-01", "2025-03-17")
     assert report_period("2024-05-02", None, today) == ("2024-05-02", "2025-03-17")
     assert report_period("yesterday", "2025-02-30", today) == ("2025-03-01", "2025-03-17")
+    assert report_period("2024-5-2", "2026-1-31", today) == ("2025-03-01", "2025-03-17")
     assert report_period(None, "2026-01-31", today) == ("2025-03-01", "2026-01-31")
