@@ -24,7 +24,7 @@ from candyfloss.operators import attribution as attr
 from candyfloss.operators import daily as daily_ops
 from candyfloss.operators import imports
 from candyfloss.operators import leads as lead_ops
-from candyfloss.operators import people
+from candyfloss.operators import people, repairs
 from candyfloss.operators import replay as replay_ops
 from candyfloss.plans import daily as daily_plans
 from candyfloss.plans import reports as report_plans
@@ -316,19 +316,51 @@ def fold_attribution(spark: SparkSession, location: str, target: str) -> dict[st
     _check(location, target)
     pin_utc(spark)
     t = Tables(spark, location)
-    sales, earlier = t.shop_sales, table_path(location, "folded_sales")
-    highest = sales.agg(F.max("id").alias("highest_id"))
-    if path_exists(spark, earlier):
-        folded = spark.read.parquet(earlier)
-        sales = sales.filter(F.col("id") > F.coalesce(folded.agg(F.max("highest_id")).scalar(), F.lit(-1)))
-        highest = highest.unionByName(folded)
+    sales, highest = t.shop_sales, t.shop_sales.agg(F.max("id").alias("highest_id"))
+    folded = _highest_folded(spark, location)
+    if folded is not None:
+        sales = sales.filter(F.col("id") > folded)
+        highest = highest.select(F.greatest("highest_id", F.lit(folded)).alias("highest_id"))
     state = attr.merge_attribution(t.customer_attribution, sales, t.campaigns)
     return {
         "customer_attribution": _write(_stored(state, "customer_attribution"), target, "customer_attribution"),
-        "folded_sales": _write(highest.agg(F.max("highest_id").alias("highest_id")), target, "folded_sales"),
+        "folded_sales": _write(highest, target, "folded_sales"),
     }
 
 
+def _highest_folded(spark: SparkSession, location: str) -> int | None:
+    """The highest sale id in the stored first-touch state, None if no sale was folded into it."""
+    path = table_path(location, "folded_sales")
+    return spark.read.parquet(path).agg(F.max("highest_id")).first()[0] if path_exists(spark, path) else None
+
+
+def repair_sales_history(spark: SparkSession, location: str, target: str, min_lines: int = 5) -> dict[str, str]:
+    """Undo second imports of the same sales file.
+
+    Writes ``shop_sales`` without the sales that repeat at least ``min_lines`` earlier ones in
+    a row, those sales as ``removed_sales``, and ``customer_attribution`` with all remaining
+    sales in it.  What an earlier fold had added for removed sales is taken back.
+    """
+    _check(location, target)
+    pin_utc(spark)
+    t = Tables(spark, location)
+    again = repairs.imported_again(t.shop_sales, min_lines)
+    out = {"removed_sales": _write(_stored(t.shop_sales.join(again, "id", "left_semi"), "shop_sales"),
+                                   target, "removed_sales")}
+    removed = spark.read.schema(schema_of("shop_sales")).parquet(out["removed_sales"])
+    out["shop_sales"] = _write(_stored(t.shop_sales.join(removed.select("id"), "id", "left_anti"), "shop_sales"),
+                               target, "shop_sales")
+    kept = new = spark.read.schema(schema_of("shop_sales")).parquet(out["shop_sales"])
+    state, folded = t.customer_attribution, _highest_folded(spark, location)
+    if folded is not None:
+        in_state = F.col("id") <= folded
+        state, new = repairs.take_back(state, removed.filter(in_state), kept.filter(in_state)), kept.filter(~in_state)
+    state = attr.merge_attribution(state, new, t.campaigns)
+    out["customer_attribution"] = _write(_stored(state, "customer_attribution"), target, "customer_attribution")
+    highest = t.shop_sales.agg(F.greatest(F.max("id"), F.lit(folded).cast("bigint")).alias("highest_id"))
+    return out | {"folded_sales": _write(highest, target, "folded_sales")}
+
+
 def unify_customers(spark: SparkSession, location: str, target: str) -> dict[str, str]:
     """Write the person behind every phone (``customer_people``) and each person's leads,
     orders and revenue (``customer_totals``)."""
@@ -398,5 +430,5 @@ def weekly_reports(spark: SparkSession, location: str, target: str) -> dict[str,
 
 __all__ = ["fold_attribution", "import_sales", "import_sales_folder", "ingest_leads", "monthly_reports", "nightly_refresh",
            "refresh_daily",
-           "replay_admin", "seed_channels", "stream_admin", "stream_daily", "stream_leads", "stream_sales", "unify_customers", "validate",
+           "repair_sales_history", "replay_admin", "seed_channels", "stream_admin", "stream_daily", "stream_leads", "stream_sales", "unify_customers", "validate",
            "weekly_reports"]

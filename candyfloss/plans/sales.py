@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candyfloss.operators import attribution as attr
 from candyfloss.operators import listing
 from candyfloss.operators import sales as op
+from candyfloss.operators.replay import code_holders
 from candyfloss.session import pin_utc
 from candyfloss.sources.tables import Tables
 
@@ -115,3 +116,10 @@ def channel_credit(spark: SparkSession, location: str) -> DataFrame:
     """Revenue shared among all channels that had reached the customer before each sale."""
     t = _tables(spark, location)
     return attr.channel_credit(t.shop_sales, t.leads, t.campaigns, t.channels)
+
+
+def sales_by_code_holder(spark: SparkSession, location: str) -> DataFrame:
+    """Orders and revenue per promo code and the campaign that had it when each sale was made."""
+    t = _tables(spark, location)
+    holders = code_holders(t.change_requests, t.campaigns, t.channels, t.customer_attribution)
+    return attr.sales_by_code_holder(t.shop_sales, holders)

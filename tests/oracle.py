@@ -32,7 +32,8 @@ def duckdb_rows(location: str, sql: str) -> list[tuple]:
     for t in TABLES:
         path = os.path.join(location, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     rows = con.execute(sql).fetchall()
     con.close()
     return rows

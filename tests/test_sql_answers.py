@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from candyfloss.plans import campaigns, leads, overview, reference_sql, reports, sales
+from candyfloss.plans import campaigns, leads, overview, reference_sql, repairs, reports, sales
 
 from oracle import PERIOD, assert_same_rows, duckdb_rows, whole_period
 
@@ -44,6 +44,7 @@ CASES = [
     ("customer_segments", sales.customer_segments, False),
     ("store_month_trends", sales.store_month_trends, False),
     ("channel_credit", sales.channel_credit, False),
+    ("repair_sales_history", repairs.repair_sales_history, False),
 ]
 
 
