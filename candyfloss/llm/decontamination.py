@@ -9,8 +9,9 @@ n neighbouring pieces, the passage may have n - 1 errors there, or else the othe
 pieces show the match.
 
 Texts and items are compared in lower case, with single blanks in place of anything
-but letters and digits.  Null texts match nothing, and items that are null or have no
-letter or digit are left out.
+but letters and digits.  Null texts match nothing.  Items that are null or shorter than
+``least_chars`` in this form are left out: a few common words stand in many texts that
+have nothing to do with the benchmark.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 # ASCII bytes other than letters and digits become blanks.
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
+# About seven words; whatever is shorter turns up by chance.
+_LEAST_CHARS = 40
+
 _MATCHES = ArrayType(StructType([
     StructField("item", IntegerType()), StructField("edits", IntegerType()),
     StructField("passage", StringType()),
@@ -153,8 +157,13 @@ def benchmark_matches(text: Column, items: list[str], error_share: float) -> Col
     return match(text)
 
 
+def _length(item: str) -> int:
+    """Characters of an item as it is compared, without the blanks around it."""
+    return len(plain(item).strip(" ").encode("latin-1").decode("utf-8", "replace"))
+
+
 def _item_blocks(
-    benchmark: DataFrame, item_id: str, text: str, most_bytes: int
+    benchmark: DataFrame, item_id: str, text: str, most_bytes: int, least_chars: int
 ) -> Iterator[list[tuple]]:
     """The usable items as (id, text), in blocks of about ``most_bytes`` that fit a task's memory."""
     items = benchmark.select(F.col(item_id).alias("id"), F.col(text).alias("text")).where(
@@ -164,7 +173,7 @@ def _item_blocks(
     blocks = 1 + total // most_bytes
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        usable = [(r["id"], r["text"]) for r in rows if plain(r["text"])]
+        usable = [(r["id"], r["text"]) for r in rows if _length(r["text"]) >= max(1, least_chars)]
         if usable:
             yield usable
 
@@ -178,6 +187,7 @@ def find_contamination(
     item_id: str = "item_id",
     item_text: str = "text",
     block_bytes: int = 2 << 20,
+    least_chars: int = _LEAST_CHARS,
 ) -> DataFrame:
     """(doc_id, item_id, edits, passage) for each document and item found in it.
 
@@ -188,7 +198,7 @@ def find_contamination(
         F.lit(None).cast(benchmark.schema[item_id].dataType).alias("item_id"),
         F.lit(0).alias("edits"), F.lit("").alias("passage"),
     )
-    for items in _item_blocks(benchmark, item_id, item_text, block_bytes):
+    for items in _item_blocks(benchmark, item_id, item_text, block_bytes, least_chars):
         ids = F.array(*[F.lit(i) for i, _ in items])
         matches = docs.select(
             F.col(doc_id).alias("doc_id"),
@@ -208,9 +218,10 @@ def drop_contaminated(
     item_id: str = "item_id",
     item_text: str = "text",
     block_bytes: int = 2 << 20,
+    least_chars: int = _LEAST_CHARS,
 ) -> DataFrame:
     """The documents that hold no passage of any item, unchanged."""
-    for items in _item_blocks(benchmark, item_id, item_text, block_bytes):
+    for items in _item_blocks(benchmark, item_id, item_text, block_bytes, least_chars):
         matches = benchmark_matches(docs[text], [t for _, t in items], error_share)
         docs = docs.where(F.size(matches) == 0)
     return docs

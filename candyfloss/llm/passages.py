@@ -31,7 +31,11 @@ _WINDOWS_AT_ONCE = 1_000_000
 # Text bytes whose windows are compared in one task.
 _BUCKET_BYTES = 32 << 20
 _LEAST_BUCKETS = 32
+# A task that sent its million windows to more buckets than this would make tiny rows.
+_BUCKETS_AT_ONCE = 8192
+_LEAST_GROUPS = 1024
 
+_SENT = "bucket int, hashes binary, owners binary, ids binary, doc_id long"
 _FOUND = "doc_id long, hashes binary"
 
 
@@ -86,32 +90,42 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def repeated_windows(
-    docs: DataFrame, width: int = 13, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """(doc_id, hashes): the windows of each document that a smaller id also holds.
+class _Outbox:
+    """Gathers windows and sends them off by bucket, about a million at a time.
 
-    A task sends each hash once for about a million windows, with the smallest id it
-    saw, so a passage in a large part of all documents is no burden for the task that
-    compares it.  What is already known to be repeated goes along by document.
+    Each hash goes once, with the smallest id that holds it here.  Which windows are
+    thereby known to be repeated goes along by document, in rows without ``owners``.
     """
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = max(_LEAST_BUCKETS, size // _BUCKET_BYTES)
 
-    def send(hashes: list[np.ndarray], ids: list[int]) -> Iterator[pd.DataFrame]:
-        owners = np.repeat(np.array(ids, np.int64), [len(h) for h in hashes])
-        values, owners, first = _firsts(np.concatenate(hashes), owners)
+    def __init__(self, buckets: int):
+        self.buckets = buckets
+        self.hashes: list[np.ndarray] = []
+        self.ids: list[np.ndarray] = []
+        self.held = 0
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray) -> Iterator[pd.DataFrame]:
+        self.hashes.append(hashes)
+        self.ids.append(ids)
+        self.held += len(hashes)
+        if self.held >= _WINDOWS_AT_ONCE:
+            yield from self.send()
+
+    def send(self) -> Iterator[pd.DataFrame]:
+        if not self.held:
+            return
+        values, owners, first = _firsts(np.concatenate(self.hashes), np.concatenate(self.ids))
+        self.__init__(self.buckets)
         repeats = _by_document(values[~first], owners[~first])
         if len(repeats):
             yield pd.DataFrame({
-                "bucket": (repeats["doc_id"] % buckets).astype("int32"),
+                "bucket": (repeats["doc_id"] % self.buckets).astype("int32"),
                 "hashes": repeats["hashes"], "owners": None, "ids": None, "doc_id": repeats["doc_id"],
             })
         first &= np.r_[True, values[1:] != values[:-1]]
         values, owners = values[first], owners[first]
         known, places = np.unique(owners, return_inverse=True)
         # Ascending hashes fall into ascending buckets.
-        bucket = (values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        bucket = (values >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
         present, cuts = np.unique(bucket, return_index=True)
         rows = []
         for value, chosen in zip(present, np.split(np.arange(len(values)), cuts[1:])):
@@ -120,42 +134,64 @@ def repeated_windows(
             rows.append((int(value), _pack(values[chosen]), own.astype(kind).tobytes(), known[held].tobytes(), None))
         yield pd.DataFrame(rows, columns=["bucket", "hashes", "owners", "ids", "doc_id"])
 
+
+def _received(row) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and ids of a row that an outbox sent."""
+    held = np.frombuffer(row.ids, np.int64)
+    kind = np.uint16 if len(held) < 1 << 16 else np.uint32
+    return _unpack(row.hashes), held[np.frombuffer(row.owners, kind)]
+
+
+def repeated_windows(
+    docs: DataFrame, width: int = 13, doc_id: str = "doc_id", text: str = "text",
+    bucket_bytes: int = _BUCKET_BYTES,
+) -> DataFrame:
+    """(doc_id, hashes): the windows of each document that a smaller id also holds.
+
+    A task sends each hash once for about a million windows, with the smallest id it
+    saw, so a passage in a large part of all documents is no burden for the task that
+    compares it.  A bucket holds the windows of about ``bucket_bytes`` of text.  Where that
+    makes many thousands of buckets, windows are sent twice, first to groups of buckets.
+    """
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(_LEAST_BUCKETS, size // bucket_bytes)
+    groups = max(_LEAST_GROUPS, buckets // _LEAST_GROUPS) if buckets > _BUCKETS_AT_ONCE else None
+
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, ids, held = [], [], 0
+        outbox = _Outbox(groups or buckets)
         for batch in batches:
             for own_id, value in zip(batch["doc_id"], batch["text"]):
-                own = window_hashes(_words(value), width)
-                if len(own):
-                    hashes.append(own)
-                    ids.append(own_id)
-                    held += len(own)
-                if held >= _WINDOWS_AT_ONCE:
-                    yield from send(hashes, ids)
-                    hashes, ids, held = [], [], 0
-        if held:
-            yield from send(hashes, ids)
+                hashes = window_hashes(_words(value), width)
+                if len(hashes):
+                    yield from outbox.add(hashes, np.full(len(hashes), own_id, np.int64))
+        yield from outbox.send()
+
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        outbox = _Outbox(buckets)
+        for batch in batches:
+            known = batch["owners"].isna()
+            yield batch[known].assign(bucket=batch["doc_id"][known].astype("int64") % buckets)
+            for row in batch[~known].itertuples():
+                yield from outbox.add(*_received(row))
+        yield from outbox.send()
 
     def compare(bucket: pd.DataFrame) -> pd.DataFrame:
         known = bucket["owners"].isna()
         found = [bucket.loc[known, ["doc_id", "hashes"]]]
-        hashes, ids = [], []
-        for row in bucket[~known].itertuples():
-            hashes.append(_unpack(row.hashes))
-            held = np.frombuffer(row.ids, np.int64)
-            kind = np.uint16 if len(held) < 1 << 16 else np.uint32
-            ids.append(held[np.frombuffer(row.owners, kind)])
-        if hashes:
-            values, owners, first = _firsts(np.concatenate(hashes), np.concatenate(ids))
+        received = [_received(row) for row in bucket[~known].itertuples()]
+        if received:
+            values, owners, first = _firsts(*map(np.concatenate, zip(*received)))
             found.append(_by_document(values[~first], owners[~first]))
         return pd.concat(found, ignore_index=True).astype({"doc_id": "int64"})
 
-    return (
+    sent = (
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
         .where(F.col("doc_id").isNotNull())
-        .mapInPandas(gather, "bucket int, hashes binary, owners binary, ids binary, doc_id long")
-        .groupBy("bucket")
-        .applyInPandas(compare, _FOUND)
+        .mapInPandas(gather, _SENT)
     )
+    if groups:
+        sent = sent.repartition(groups, "bucket").mapInPandas(divide, _SENT)
+    return sent.groupBy("bucket").applyInPandas(compare, _FOUND)
 
 
 def remove_repeated_passages(

@@ -36,9 +36,17 @@ def test_tables(spark, documents):
     benchmark = spark.createDataFrame([(1, ITEM), (2, None), (3, "?!"), (None, "Été ou hiver")], "item_id long, text string")
     docs = documents([(1, ITEM.upper().replace(" ", "\n ")), (2, "clean"), (3, None), (4, ""), (5, "un été, ou hiver")])
     for block_bytes in (1 << 20, 20):
-        found = find_contamination(docs, benchmark, block_bytes=block_bytes)
+        found = find_contamination(docs, benchmark, block_bytes=block_bytes, least_chars=10)
         assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found.collect()} == {(1, 1, 0), (5, None, 0)}
-        kept = drop_contaminated(docs, benchmark, block_bytes=block_bytes)
+        kept = drop_contaminated(docs, benchmark, block_bytes=block_bytes, least_chars=10)
         assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4]
     assert find_contamination(docs, benchmark.limit(0)).collect() == []
     assert find_contamination(documents([]), benchmark).collect() == []
+
+
+def test_common_words_are_no_benchmark(spark, documents):
+    benchmark = spark.createDataFrame([(1, "the"), (2, "What is this?"), (3, ITEM)], "item_id long, text string")
+    docs = documents([(1, "What is this? It is the moon."), (2, "so " * 200_000 + ITEM), (2, "so " * 200_000 + ITEM)])
+    found = find_contamination(docs, benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(2, 3, 0)] * 2
+    assert [r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()] == [1]

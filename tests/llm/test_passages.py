@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from candyfloss.llm import passages
 from candyfloss.llm.passages import remove_repeated_passages
 
 
@@ -39,6 +40,20 @@ def test_against_word_by_word_removal(documents):
         assert sorted(got) == sorted(expected(rows, width))
 
 
+def test_windows_may_go_through_groups_of_buckets(documents, monkeypatch):
+    pick = random.Random(4)
+    rows = [(i, " ".join(pick.choice("abcd") for _ in range(pick.randrange(60)))) for i in range(-20, 40)]
+
+    def found():
+        windows = passages.repeated_windows(documents(rows), 4, bucket_bytes=40)
+        return {(r["doc_id"], r["hashes"][i:i + 8]) for r in windows.collect() for i in range(0, len(r["hashes"]), 8)}
+
+    straight = found()
+    monkeypatch.setattr(passages, "_BUCKETS_AT_ONCE", 8)
+    monkeypatch.setattr(passages, "_LEAST_GROUPS", 4)
+    assert straight == found() and len(straight) > 100
+
+
 def test_intervals_are_maximal_and_ids_may_be_missing(documents):
     words = [f"w{i}" for i in range(30)]
     docs = documents([(1, " ".join(words)), (2, "x " + " ".join(words[5:25]) + " y"), (None, " ".join(words))])
